@@ -42,13 +42,13 @@ def is_three_part(fqn: Column) -> Column:
     return (
         fqn.isNotNull()
         & (F.size(parts) == 3)
-        & (F.length(F.element_at(parts, 1)) > 0)
-        & (F.length(F.element_at(parts, 2)) > 0)
-        & (F.length(F.element_at(parts, 3)) > 0)
+        & (F.length(F.try_element_at(parts, F.lit(1))) > 0)
+        & (F.length(F.try_element_at(parts, F.lit(2))) > 0)
+        & (F.length(F.try_element_at(parts, F.lit(3))) > 0)
     )
 
 
 def fqn_part(fqn: Column, index: int) -> Column:
     """Part ``index`` (1-based) of a three-part name, NULL unless it has three parts."""
     parts = F.split(fqn, r"\.", -1)
-    return F.when(F.size(parts) == 3, F.element_at(parts, index))
+    return F.when(F.size(parts) == 3, F.try_element_at(parts, F.lit(index)))

@@ -45,8 +45,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def expand_to_fixpoint(seed: DataFrame, step, purpose: str, max_levels: int = 64) -> DataFrame:
     """Grow a relation level by level until a level adds nothing.
 
-    ``seed`` is level 1; ``step(frontier, known)`` returns the rows of the next
-    level given the previous level and everything found so far. Each level is
+    ``seed`` is level 1; ``step(frontier, known, level)`` returns the rows of
+    level ``level`` given the previous level and everything found so far. Each level is
     written as a partition ``level=k`` of a table in the shared folder, which
     cuts lineage and lets a retried task re-read finished levels instead of
     recomputing them. The result carries an integer ``level`` column.
@@ -57,7 +57,7 @@ def expand_to_fixpoint(seed: DataFrame, step, purpose: str, max_levels: int = 64
     for level in range(2, max_levels + 1):
         frontier = spark.read.parquet(f"{work}/level={level - 1}")
         known = spark.read.parquet(work)
-        nxt = step(frontier, known.drop("level"))
+        nxt = step(frontier, known.drop("level"), level)
         path = f"{work}/level={level}"
         nxt.write.parquet(path)
         if spark.read.parquet(path).isEmpty():
