@@ -133,6 +133,20 @@ def _segments(pattern: str, wildcard: str):
             start = None
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch input over all cores before a Python stage.
+
+    Large inputs arrive in many file splits and are left alone; a small input
+    stored as one file would otherwise run the whole Python stage in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _bounded_names(names: DataFrame, column: str, limit: int) -> list[str] | None:
     """The distinct names, or None when there are more than ``limit`` of them."""
     distinct = names.select(column).filter(F.col(column).isNotNull() & (F.length(column) > 0)).distinct()
@@ -156,7 +170,7 @@ def match_full_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequ
         return _match_by_ngrams(log, names, text_col, keep)
     if not listed:
         return log.sparkSession.createDataFrame([], schema)
-    src = log.select(*keep, text_col) if text_col not in keep else log.select(*keep)
+    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
     return src.mapInPandas(_substring_matcher(listed, text_col, keep, schema), schema)
 
 
@@ -169,7 +183,7 @@ def match_bare_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequ
         raise ValueError(f"more than {max_broadcast_names} distinct bare names; raise max_broadcast_names")
     if not listed:
         return log.sparkSession.createDataFrame([], schema)
-    src = log.select(*keep, text_col) if text_col not in keep else log.select(*keep)
+    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
     return src.mapInPandas(_wildcard_matcher(listed, text_col, keep, schema), schema)
 
 

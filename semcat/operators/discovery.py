@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from semcat.functions.names import VIEW_PARTS, view_fqn
 from semcat.operators.domains import chosen_domain_rows
+from semcat.session import cut_lineage
 
 GRAM = 3
 
@@ -118,6 +119,8 @@ def top_per_question(scored: DataFrame, k: int) -> DataFrame:
 def discover_views(questions: DataFrame, documents: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` views per question by the number of its tokens (repeats count) found in the document."""
     qt = question_tokens(questions)
+    # the documents feed the gram index, the verification and the output; build them once
+    documents = cut_lineage(documents.select("view_fqn", "domain", "document"))
     docs = documents.select(F.col("view_fqn").alias("doc_id"), F.col("document").alias("text"))
     hits = contained_tokens(qt.select("token"), docs).withColumnRenamed("doc_id", "view_fqn")
     linked = qt.join(hits, "token")
@@ -147,7 +150,7 @@ def discover_views_by_field(questions: DataFrame, registry: DataFrame, columns:
     col_docs = (col_rows.join(heads.select("view_fqn"), "view_fqn")
                 .groupBy("view_fqn").agg(F.array_join(F.collect_set("t"), "\n").alias("text"))
                 .select(F.concat(F.col("view_fqn"), F.lit("|k")).alias("doc_id"), "text"))
-    docs = comment.unionByName(col_docs)
+    docs = cut_lineage(comment.unionByName(col_docs))
     qt = (questions.filter(F.col("intent_text").isNotNull())
           .select("question_id", F.explode(F.array_distinct(
               F.regexp_extract_all(F.lower("intent_text"), F.lit(r"(?U)\w+"), 0))).alias("token")))
