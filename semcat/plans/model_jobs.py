@@ -138,6 +138,7 @@ def verify_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VERIFY_PRIMARY_KEYS_SQL = """
+WITH k AS (
 SELECT 'customer' AS table_name, ['c_custkey'] AS key_columns, count(*) AS row_count,
        count(DISTINCT c_custkey) AS distinct_keys, count(*) FILTER (WHERE c_custkey IS NULL) AS null_keys
 FROM customer
@@ -148,6 +149,8 @@ UNION ALL SELECT 'lineitem', ['l_orderkey'], count(*), count(DISTINCT l_orderkey
 UNION ALL SELECT 'lineitem', ['l_orderkey', 'l_linenumber'], count(*),
        count(DISTINCT (l_orderkey, l_linenumber)) FILTER (WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL),
        count(*) FILTER (WHERE l_orderkey IS NULL OR l_linenumber IS NULL) FROM lineitem
+)
+SELECT *, null_keys = 0 AND distinct_keys = row_count AS is_unique FROM k
 """
 
 
