@@ -43,10 +43,8 @@ def _substring_matcher(names: list[str], text_col: str, keep: Sequence[str], out
             automaton.add_word(name, i)
         automaton.make_automaton()
         for pdf in batches:
-            rows = {c: [] for c in keep}
-            view_idx, whole = [], []
-            texts = pdf[text_col].tolist()
-            for r, text in enumerate(texts):
+            row_idx, view_idx, whole = [], [], []
+            for r, text in enumerate(pdf[text_col].tolist()):
                 if not isinstance(text, str):
                     continue
                 found: dict[int, bool] = {}
@@ -54,11 +52,12 @@ def _substring_matcher(names: list[str], text_col: str, keep: Sequence[str], out
                     start = end - len(names[i]) + 1
                     found[i] = found.get(i, False) or _whole(text, start, end + 1)
                 for i, w in found.items():
+                    row_idx.append(r)
                     view_idx.append(i)
                     whole.append(w)
-                    for c in keep:
-                        rows[c].append(pdf[c].iat[r])
-            out = pd.DataFrame({**rows, "view_fqn": [names[i] for i in view_idx], "whole_name": whole})
+            out = pdf.iloc[row_idx][list(keep)].reset_index(drop=True)
+            out["view_fqn"] = pd.Series([names[i] for i in view_idx], dtype="object")
+            out["whole_name"] = pd.Series(whole, dtype="bool")
             yield out[[f.name for f in out_schema.fields]]
 
     return run
@@ -98,8 +97,7 @@ def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_
         if by_anchor:
             automaton.make_automaton()
         for pdf in batches:
-            rows = {c: [] for c in keep}
-            view_idx = []
+            row_idx, view_idx = [], []
             for r, text in enumerate(pdf[text_col].tolist()):
                 if not isinstance(text, str):
                     continue
@@ -113,11 +111,11 @@ def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_
                             off, seg = anchors[i]
                             if fits(text, end - len(seg) + 1 - off, lowered[i]):
                                 hit.add(i)
-                for i in hit:
+                for i in sorted(hit):
+                    row_idx.append(r)
                     view_idx.append(i)
-                    for c in keep:
-                        rows[c].append(pdf[c].iat[r])
-            out = pd.DataFrame({**rows, "view_key": [names[i] for i in view_idx]})
+            out = pdf.iloc[row_idx][list(keep)].reset_index(drop=True)
+            out["view_key"] = pd.Series([names[i] for i in view_idx], dtype="object")
             yield out[[f.name for f in out_schema.fields]]
 
     return run
