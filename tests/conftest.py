@@ -50,3 +50,8 @@ def sf0001(data_root):
 def rows_as_tuples(df, columns=None):
     cols = columns or df.columns
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return f"{data_root}/sf0.1"
