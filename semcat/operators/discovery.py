@@ -5,7 +5,9 @@ texts. Scores count question tokens that occur in a document as substrings.
 
 Testing every token against every document would be a cross product of the
 question log with the catalog. Instead, which tokens occur in which documents
-is decided once per *distinct* token with a q-gram index:
+is decided once per *distinct* token: each task scans its documents with an
+Aho-Corasick automaton over the distinct tokens (shipped to tasks only below a
+size bound). Beyond the bound, a q-gram index does the same as joins:
 
 * every document is cut into its distinct 1- to q-grams, and each gram's
   document frequency is counted;
@@ -20,14 +22,18 @@ per question come from a per-question window with a group limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS, view_fqn
+from semcat.operators.attribution import spread_for_python
 from semcat.operators.domains import chosen_domain_rows
 from semcat.session import cut_lineage
 
 GRAM = 3
+MAX_BROADCAST_TOKENS = 200_000
 
 
 def token_grams(df: DataFrame, text_col: str, q: int = GRAM) -> DataFrame:
@@ -38,12 +44,53 @@ def token_grams(df: DataFrame, text_col: str, q: int = GRAM) -> DataFrame:
     return df.withColumn("_gram", F.explode(F.array_distinct(F.flatten(F.expr(f"array({exprs})")))))
 
 
-def contained_tokens(tokens: DataFrame, docs: DataFrame, q: int = GRAM) -> DataFrame:
-    """(token, doc_id) for every token that occurs as a substring of the document text.
+def contained_tokens(tokens: DataFrame, docs: DataFrame, q: int = GRAM,
+                     max_broadcast_tokens: int = MAX_BROADCAST_TOKENS) -> DataFrame:
+    """(token, doc_id) for every distinct token that occurs as a substring of the document text.
 
-    ``tokens`` has a ``token`` column (distinct); ``docs`` has ``doc_id`` and
-    ``text``. Exact: candidates are verified against the text.
+    ``tokens`` has a ``token`` column; ``docs`` has ``doc_id`` and ``text``.
+    While the distinct tokens number at most ``max_broadcast_tokens``, every
+    task scans its documents once with an automaton over all tokens; beyond
+    that bound the q-gram index join is used.
     """
+    listed = _bounded_tokens(tokens, max_broadcast_tokens)
+    if listed is None:
+        return contained_tokens_by_grams(tokens, docs, q)
+    schema = T.StructType([T.StructField("token", T.StringType()), docs.schema["doc_id"]])
+    if not listed:
+        return docs.sparkSession.createDataFrame([], schema)
+    src = spread_for_python(docs.select("doc_id", "text").filter(F.col("text").isNotNull()))
+    return src.mapInPandas(_token_matcher(listed), schema)
+
+
+def _bounded_tokens(tokens: DataFrame, limit: int):
+    distinct = tokens.select("token").filter(F.length("token") > 0).distinct()
+    head = distinct.limit(limit + 1).collect()
+    return None if len(head) > limit else sorted(r[0] for r in head)
+
+
+def _token_matcher(tokens: list[str]):
+    def run(batches):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, tok in enumerate(tokens):
+            automaton.add_word(tok, i)
+        automaton.make_automaton()
+        for pdf in batches:
+            out_tok, out_doc = [], []
+            for doc_id, text in zip(pdf["doc_id"].tolist(), pdf["text"].tolist()):
+                for i in sorted({i for _, i in automaton.iter(text)}):
+                    out_tok.append(tokens[i])
+                    out_doc.append(doc_id)
+            yield pd.DataFrame({"token": pd.Series(out_tok, dtype="object"),
+                                "doc_id": pd.Series(out_doc, dtype=pdf["doc_id"].dtype)})
+
+    return run
+
+
+def contained_tokens_by_grams(tokens: DataFrame, docs: DataFrame, q: int = GRAM) -> DataFrame:
+    """The q-gram index form of ``contained_tokens``, for vocabularies too large to ship to tasks."""
     doc_grams = token_grams(docs.select("doc_id", "text").filter(F.col("text").isNotNull()), "text", q) \
         .select("doc_id", "_gram").filter(F.length("_gram") > 0)
     df = doc_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))

@@ -34,12 +34,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably so later stages and retries do not replay its lineage."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialize ``df`` once as a table in the shared folder and continue from it.
+
+    Later stages and retried tasks read the written files instead of replaying
+    the lineage; unlike an RDD checkpoint, the input is computed only once.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def expand_to_fixpoint(seed: DataFrame, step, purpose: str, max_levels: int = 64) -> DataFrame:

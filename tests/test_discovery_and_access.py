@@ -70,8 +70,11 @@ def test_contained_tokens_is_exact(spark):
     # made-up documents and tokens, including tokens shorter than the gram size
     docs = spark.createDataFrame([("a", "abcdef revenue"), ("b", "xyz rev"), ("c", None)], "doc_id string, text string")
     toks = spark.createDataFrame([("rev",), ("revenue",), ("ab",), ("zz",), ("f r",), ("x",)], "token string")
-    got = {(r.token, r.doc_id) for r in discovery.contained_tokens(toks, docs).collect()}
-    assert got == {("rev", "a"), ("rev", "b"), ("revenue", "a"), ("ab", "a"), ("f r", "a"), ("x", "b")}
+    want = {("rev", "a"), ("rev", "b"), ("revenue", "a"), ("ab", "a"), ("f r", "a"), ("x", "b")}
+    assert {(r.token, r.doc_id) for r in discovery.contained_tokens(toks, docs).collect()} == want
+    assert {(r.token, r.doc_id) for r in discovery.contained_tokens_by_grams(toks, docs).collect()} == want
+    assert {(r.token, r.doc_id) for r in discovery.contained_tokens(toks, docs, max_broadcast_tokens=2).collect()} \
+        == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
