@@ -88,7 +88,8 @@ def attach_descriptions(model_replies: DataFrame, view_columns: DataFrame) -> Da
         .withColumn("source_table_u", F.upper("source_table")).withColumn("name_l", F.lower("column_name"))
     entries = description_replies(model_replies)
     return (targets.join(entries, ["view_fqn", "source_table_u", "name_l"], "left")
-            .select(*VIEW_PARTS, "source_table", "column_name", "description"))
+            .select(*VIEW_PARTS, F.col("source_table_u").alias("source_table"), "column_name", "description")
+            .distinct())
 
 
 def effective_descriptions(view_columns: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def resolve_domain_responses(replies: DataFrame, heuristic: DataFrame) -> DataFr
         F.when(use_ai, F.coalesce(obj["domain"], F.lit("Other")))
         .otherwise(F.coalesce(F.col("_h_domain"), F.lit("Other"))).alias("domain"),
         F.when(use_ai, F.coalesce(obj["sub_domain"], F.lit(""))).otherwise(F.lit("")).alias("sub_domain"),
-        F.when(use_ai, F.coalesce(obj["confidence"].cast("double"), F.lit(0.5)))
+        F.when(use_ai, F.coalesce(obj["confidence"].try_cast("double"), F.lit(0.5)))
         .otherwise(F.coalesce(F.col("_h_conf"), F.lit(0.3))).alias("confidence"),
         F.when(has_obj, "ai").otherwise("heuristic").alias("method"))
 
@@ -283,11 +283,12 @@ def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout
     weights = counts.select(
         "token", "label",
         (F.log((F.col("n") + smoothing) / denom_of[F.col("label")]) - unseen_of[F.col("label")]).alias("w"))
-    targets = (tokens.select("view_fqn").distinct()
-               .join(labelled.filter(~F.col("held_out")).select("view_fqn"), "view_fqn", "left_anti")
-               .join(labelled.select("view_fqn", "held_out"), "view_fqn", "left")
-               .select("view_fqn", F.coalesce("held_out", F.lit(False)).alias("held_out")))
-    n_tokens = tokens.groupBy("view_fqn").agg(F.count(F.lit(1)).alias("k"))
+    unlabelled = (tokens.select("view_fqn").distinct()
+                  .join(labelled.select("view_fqn"), "view_fqn", "left_anti")
+                  .withColumn("held_out", F.lit(False)))
+    targets = unlabelled.unionByName(labelled.filter("held_out").select("view_fqn", "held_out"))
+    n_tokens = targets.join(tokens.groupBy("view_fqn").agg(F.count(F.lit(1)).alias("k")), "view_fqn", "left") \
+        .select("view_fqn", F.coalesce("k", F.lit(0)).alias("k"))
     evidence = tokens.join(targets.select("view_fqn"), "view_fqn").join(weights, "token") \
         .groupBy("view_fqn", "label").agg(F.sum("w").alias("w"))
     label_rows = F.array(*[F.struct(F.lit(lab).alias("label"), F.lit(p).alias("log_prior"),

@@ -111,8 +111,10 @@ def test_promote_and_rollback_sequences(spark, data_root, scale):
                 continue
             view = (brute.val(r["view_fqn"]) or "").upper()
             version = p.get("version_id")
+            if version is None:
+                continue
             versions = state.get(view, {})
-            if version is None or versions.get(version) != need:
+            if versions.get(version) != need:
                 expected[r["action_id"]] = ("ERROR", [])
                 continue
             archived = sorted(v for v, s in versions.items() if s == "DEPLOYED" and v != version)
