@@ -167,17 +167,37 @@ def resolve_domain_responses(replies: DataFrame, heuristic: DataFrame) -> DataFr
         F.when(has_obj, "ai").otherwise("heuristic").alias("method"))
 
 
-def store_domain_suggestions(domains: DataFrame, suggestions: DataFrame, created_at: dt.datetime) -> DataFrame:
-    """New domain table: a suggested view's unconfirmed rows give way to one new suggestion row.
-
-    Confirmed rows and views without a suggestion are kept as they are. New
-    rows get ids above every existing id, numbered in view order.
+def store_domain_suggestions(domains: DataFrame, suggestions: DataFrame, created_at: dt.datetime,
+                             mode: str = "replace") -> DataFrame:
+    """New domain table after storing one suggestion per suggested view.
+
+    ``replace``: a suggested view's unconfirmed rows give way to one new
+    suggestion row; confirmed rows and views without a suggestion are kept.
+    ``upsert``: a suggested view's existing rows take the new suggestion in
+    place (domain, sub-domain, confidence), keeping ids and confirmations; a
+    view with no row gets a new one. New rows get ids above every existing
+    id, numbered in view order.
     """
     suggested = suggestions.select("view_fqn").distinct().withColumn("_suggested", F.lit(True))
     flagged = domains.withColumn("view_fqn", view_fqn()).join(suggested, "view_fqn", "left")
-    kept = flagged.filter(F.col("_suggested").isNull() | F.col("human_confirmed_domain").isNotNull())
+    if mode == "replace":
+        kept = flagged.filter(F.col("_suggested").isNull() | F.col("human_confirmed_domain").isNotNull())
+        to_add = suggestions
+    elif mode == "upsert":
+        s = suggestions.select("view_fqn", F.col("domain").alias("_d"), F.col("sub_domain").alias("_sd"),
+                               F.col("confidence").alias("_c"))
+        j = flagged.join(s, "view_fqn", "left")
+        hit = F.col("_d").isNotNull()
+        kept = j.select(*[F.when(hit, F.col("_d")).otherwise(F.col(c)).alias(c) if c in ("domain_name",
+                                                                                       "ai_suggested_domain")
+                          else F.when(hit, F.col("_sd")).otherwise(F.col(c)).alias(c) if c == "sub_domain"
+                          else F.when(hit, F.col("_c")).otherwise(F.col(c)).alias(c) if c == "ai_confidence_score"
+                          else F.col(c) for c in flagged.columns])
+        to_add = suggestions.join(domains.select(view_fqn().alias("view_fqn")).distinct(), "view_fqn", "left_anti")
+    else:
+        raise ValueError(f"unknown mode {mode!r}; use 'replace' or 'upsert'")
     start = domains.agg(F.max("domain_id")).first()[0] or 0
-    new = dense_sequence(suggestions, ["view_fqn"], "domain_id", start)
+    new = dense_sequence(to_add, ["view_fqn"], "domain_id", start)
     v = F.col("view_fqn")
     new_rows = new.select(
         F.col("domain_id").cast("bigint"), F.col("domain").alias("domain_name"), "sub_domain",

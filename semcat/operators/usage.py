@@ -54,9 +54,25 @@ def scan_query_log(log: DataFrame, start: dt.datetime | None = None, end: dt.dat
     return out
 
 
-def attribute_queries(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per (query_id, deployed view) whose full name occurs in the upper-cased text."""
+DOTTED_NAME = r"(?<![A-Z0-9_$.])[A-Z0-9_$]+\.[A-Z0-9_$]+\.[A-Z0-9_$]+(?![A-Z0-9_$])"
+
+
+def attribute_queries(log: DataFrame, registry: DataFrame, match: str = "substring") -> DataFrame:
+    """One row per (query_id, deployed view) named in the upper-cased text.
+
+    ``substring`` links every view whose full name occurs anywhere (so V_1
+    also matches inside V_10). ``token`` extracts whole dotted three-part
+    names from the text and equi-joins them with the views, which drops
+    prefix matches and needs no name list on the tasks.
+    """
     views = deployed_view_names(registry)
+    if match == "token":
+        names = F.array_distinct(F.regexp_extract_all(F.upper("query_text"), F.lit(DOTTED_NAME), 0))
+        found = log.select(*LOG_KEEP, F.explode(names).alias("view_fqn"))
+        linked = found.join(views.select("view_fqn"), "view_fqn").withColumn("whole_name", F.lit(True))
+        return linked.select(*LOG_KEEP, "view_fqn", "whole_name").dropDuplicates(["query_id", "view_fqn"])
+    if match != "substring":
+        raise ValueError(f"unknown match {match!r}; use 'substring' or 'token'")
     src = log.select(*LOG_KEEP, F.upper("query_text").alias("_text"))
     linked = match_full_names(src, views, "_text", LOG_KEEP)
     return linked.dropDuplicates(["query_id", "view_fqn"])

@@ -172,3 +172,13 @@ def test_dense_sequence_numbers_in_order(spark):
     df = spark.range(0, 500).withColumn("k", (F.col("id") * 37) % 500).repartition(7)
     rows = dense_sequence(df, ["k"], "n", 10).collect()
     assert sorted((r.k, r.n) for r in rows) == [(k, k + 11) for k in range(500)]
+
+
+def test_store_domain_suggestions_upsert_keeps_ids(spark, sf001):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("view_domains", "model_replies", "view_columns")}
+    sugg = domains.resolve_domain_responses(t["model_replies"], domains.suggest_domains(t["view_columns"]))
+    table = domains.store_domain_suggestions(t["view_domains"], sugg, dt.datetime(2026, 11, 1), mode="upsert")
+    old_ids = {r.domain_id for r in t["view_domains"].select("domain_id").collect()}
+    new_ids = {r.domain_id for r in table.select("domain_id").collect()}
+    assert old_ids <= new_ids
+    assert table.count() == t["view_domains"].count() + (len(new_ids) - len(old_ids))

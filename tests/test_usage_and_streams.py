@@ -172,3 +172,13 @@ def test_stream_job_on_stored_log(spark, sf0001, tmp_path):
     batch = usage.as_usage_rows(usage.usage_counts(usage.attribute_queries(log, reg)), reg)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert got.filter(F.col("query_count") <= 0).count() == 0
+
+
+def test_token_attribution_drops_prefix_matches(spark):
+    log = _log(spark, [
+        ("q1", "2026-10-30 10:00:00", "u1", "select * from a.b.v_10 where x", "SUCCESS"),
+        ("q2", "2026-10-30 11:00:00", "u2", "join A.B.V_1 on x.B.V_1", "FAIL"),
+        ("q3", "2026-10-30 12:00:00", "u1", "from XA.B.V_1", None),
+    ])
+    got = {(r.query_id, r.view_fqn) for r in usage.attribute_queries(log, _registry(spark), match="token").collect()}
+    assert got == {("q1", "A.B.V_10"), ("q2", "A.B.V_1")}
