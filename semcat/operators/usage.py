@@ -57,7 +57,8 @@ def scan_query_log(log: DataFrame, start: dt.datetime | None = None, end: dt.dat
 DOTTED_NAME = r"(?<![A-Z0-9_$.])[A-Z0-9_$]+\.[A-Z0-9_$]+\.[A-Z0-9_$]+(?![A-Z0-9_$])"
 
 
-def attribute_queries(log: DataFrame, registry: DataFrame, match: str = "substring") -> DataFrame:
+def attribute_queries(log: DataFrame, registry: DataFrame, match: str = "substring",
+                      keep: tuple[str, ...] = LOG_KEEP) -> DataFrame:
     """One row per (query_id, deployed view) named in the upper-cased text.
 
     ``substring`` links every view whose full name occurs anywhere (so V_1
@@ -68,13 +69,13 @@ def attribute_queries(log: DataFrame, registry: DataFrame, match: str = "substri
     views = deployed_view_names(registry)
     if match == "token":
         names = F.array_distinct(F.regexp_extract_all(F.upper("query_text"), F.lit(DOTTED_NAME), 0))
-        found = log.select(*LOG_KEEP, F.explode(names).alias("view_fqn"))
+        found = log.select(*keep, F.explode(names).alias("view_fqn"))
         linked = found.join(views.select("view_fqn"), "view_fqn").withColumn("whole_name", F.lit(True))
-        return linked.select(*LOG_KEEP, "view_fqn", "whole_name").dropDuplicates(["query_id", "view_fqn"])
+        return linked.select(*keep, "view_fqn", "whole_name").dropDuplicates(["query_id", "view_fqn"])
     if match != "substring":
         raise ValueError(f"unknown match {match!r}; use 'substring' or 'token'")
-    src = log.select(*LOG_KEEP, F.upper("query_text").alias("_text"))
-    linked = match_full_names(src, views, "_text", LOG_KEEP)
+    src = log.select(*keep, F.upper("query_text").alias("_text"))
+    linked = match_full_names(src, views, "_text", keep)
     return linked.dropDuplicates(["query_id", "view_fqn"])
 
 
@@ -241,3 +242,13 @@ def stale_views(log: DataFrame, registry: DataFrame, as_of: dt.datetime, days: i
     return (views.join(last, "view_fqn", "left")
             .filter(F.col("last_query_at").isNull() | (F.col("last_query_at") < cutoff))
             .select("view_fqn", "last_query_at"))
+
+
+def usage_by_role(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Queries and distinct users per deployed view, day and role over the whole log."""
+    linked = attribute_queries(log, registry, keep=(*LOG_KEEP, "role_name"))
+    counts = linked.groupBy("view_fqn", F.to_date("start_time").alias("query_date"), "role_name").agg(
+        F.count(F.lit(1)).alias("query_count"), F.count_distinct("user_name").alias("unique_users"))
+    views = deployed_view_names(registry)
+    return counts.join(views, "view_fqn").select(*VIEW_PARTS, "query_date", "role_name", "query_count",
+                                                 "unique_users")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS
-from semcat.operators import catalog, usage
+from semcat.operators import catalog, scorecard, usage
 from semcat.session import new_work_dir
 from semcat.sources.sinks import write_table
 from semcat.sources.tables import Tables, table_path
@@ -215,3 +215,27 @@ def ingest_query_log(spark: SparkSession, folder: str, target: str | None = None
     write_table(spread, f"{target}/clean", partition_by=["query_date"])
     write_table(quarantine, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/clean").select(*QUERY_LOG_SCHEMA.fieldNames(), "query_date")
+
+
+def usage_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Queries and distinct users per deployed view, day and role over the whole log."""
+    log, reg = _log_and_registry(spark, folder)
+    return usage.usage_by_role(log, reg)
+
+
+USAGE_BY_ROLE_SQL = f"""
+WITH {_VIEWS_CTE},
+l AS (SELECT DISTINCT query_id, start_time, user_name, role_name, query_text FROM query_log),
+m AS (SELECT DISTINCT l.query_id, v.c, v.s, v.n, l.start_time, l.user_name, l.role_name
+      FROM l JOIN v ON contains(upper(l.query_text), v.fqn))
+SELECT c AS view_catalog, s AS view_schema, n AS view_name, CAST(start_time AS DATE) AS query_date, role_name,
+       count(*) AS query_count, count(DISTINCT user_name) AS unique_users
+FROM m GROUP BY c, s, n, CAST(start_time AS DATE), role_name
+"""
+
+
+def view_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One health row per deployed view over the thirty days before the end of the log."""
+    t = Tables(spark, folder)
+    return scorecard.view_health_scorecard(t.query_log, t.view_registry, t.feedback, t.test_results,
+                                           t.access_requests, t.view_domains, END_OF_LOG, 30)
