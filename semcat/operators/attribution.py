@@ -16,6 +16,7 @@ of text n-grams with name prefixes, verified per candidate.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Sequence
 
 import pandas as pd
@@ -27,6 +28,29 @@ MAX_BROADCAST_NAMES = 200_000
 WORD_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_")
 
 
+_AUTOMATA: dict[str, object] = {}
+
+
+def name_automaton(names: Sequence[str], key: str):
+    """Aho-Corasick automaton over ``names`` (value = index), built once per Python worker and key."""
+    automaton = _AUTOMATA.get(key)
+    if automaton is None:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, name in enumerate(names):
+            automaton.add_word(name, i)
+        automaton.make_automaton()
+        if len(_AUTOMATA) > 8:
+            _AUTOMATA.clear()
+        _AUTOMATA[key] = automaton
+    return automaton
+
+
+def _digest(names: Sequence[str]) -> str:
+    return hashlib.sha1("\x00".join(names).encode("utf-8")).hexdigest()
+
+
 def _whole(text: str, start: int, end: int) -> bool:
     """Occurrence [start, end) is not glued to a name character (or a dot before it)."""
     before_ok = start == 0 or (text[start - 1] not in WORD_CHARS and text[start - 1] != ".")
@@ -35,13 +59,10 @@ def _whole(text: str, start: int, end: int) -> bool:
 
 
 def _substring_matcher(names: list[str], text_col: str, keep: Sequence[str], out_schema: T.StructType):
-    def run(batches):
-        import ahocorasick
+    key = _digest(names)
 
-        automaton = ahocorasick.Automaton()
-        for i, name in enumerate(names):
-            automaton.add_word(name, i)
-        automaton.make_automaton()
+    def run(batches):
+        automaton = name_automaton(names, key)
         for pdf in batches:
             row_idx, view_idx, whole = [], [], []
             for r, text in enumerate(pdf[text_col].tolist()):

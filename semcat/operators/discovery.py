@@ -22,13 +22,15 @@ per question come from a per-question window with a group limit.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS, view_fqn
-from semcat.operators.attribution import spread_for_python
+from semcat.operators.attribution import name_automaton, spread_for_python
 from semcat.operators.domains import chosen_domain_rows
 from semcat.session import cut_lineage
 
@@ -70,13 +72,10 @@ def _bounded_tokens(tokens: DataFrame, limit: int):
 
 
 def _token_matcher(tokens: list[str]):
-    def run(batches):
-        import ahocorasick
+    key = "tokens:" + hashlib.sha1("\x00".join(tokens).encode("utf-8")).hexdigest()
 
-        automaton = ahocorasick.Automaton()
-        for i, tok in enumerate(tokens):
-            automaton.add_word(tok, i)
-        automaton.make_automaton()
+    def run(batches):
+        automaton = name_automaton(tokens, key)
         for pdf in batches:
             out_tok, out_doc = [], []
             for doc_id, text in zip(pdf["doc_id"].tolist(), pdf["text"].tolist()):
