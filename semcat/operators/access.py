@@ -24,7 +24,7 @@ from semcat.functions import rules
 from semcat.functions.names import VIEW_PARTS, is_three_part, view_fqn
 from semcat.functions.text import blank_to_null, mask_text
 from semcat.operators.sequence import dense_sequence
-from semcat.session import expand_to_fixpoint
+from semcat.session import broadcast_if_small, cut_lineage, expand_to_fixpoint
 
 PUBLIC = "PUBLIC"
 
@@ -77,7 +77,8 @@ def user_roles(grants: DataFrame, users: DataFrame | None = None, upper_users: b
         direct = direct.join(users, "user_name", "left_semi")
     seeds = (direct.withColumn("depth", F.lit(1))
              .unionByName(users.select("user_name", F.lit(PUBLIC).alias("role"), F.lit(0).alias("depth"))))
-    closure = role_closure(grants)
+    # every user seeds PUBLIC, so the role key is hot: the small closure is broadcast when its size allows
+    closure = broadcast_if_small(cut_lineage(role_closure(grants), "role-closure-all"))
     reached = seeds.join(closure, "role").select(
         "user_name", F.col("ancestor").alias("role_name"), (F.col("depth") + F.col("distance")).alias("depth"))
     return reached.groupBy("user_name", "role_name").agg(F.min("depth").cast("int").alias("depth"))
@@ -169,8 +170,10 @@ def request_access(requests: DataFrame, actions: DataFrame, domains: DataFrame)
              .groupBy(F.upper("requestor_user").alias("user_name"), view_fqn().alias("view_fqn"))
              .agg(F.min("request_id").alias("_open_id")))
     valid = a.filter("_valid").join(open_, ["user_name", "view_fqn"], "left")
-    first = Window.partitionBy("user_name", "view_fqn").orderBy("acted_at", "action_id")
-    valid = valid.withColumn("_rank", F.row_number().over(first))
+    # the first action per (user, view) by a min aggregate, which pre-aggregates a hot pair map-side
+    firsts = valid.groupBy("user_name", "view_fqn").agg(F.min(F.struct("acted_at", "action_id")).alias("_first"))
+    valid = valid.join(firsts, ["user_name", "view_fqn"]).withColumn(
+        "_rank", F.when(F.col("action_id") == F.col("_first.action_id"), 1).otherwise(2)).drop("_first")
     creates = valid.filter(F.col("_open_id").isNull() & (F.col("_rank") == 1))
     numbered = dense_sequence(creates.select("action_id", "acted_at", "user_name", "view_fqn"),
                               ["acted_at", "action_id"], "_new_id", _max_id(requests, "request_id"))
@@ -227,11 +230,12 @@ def _review_events(requests: DataFrame, approvals: DataFrame | None, denials: Da
         events = events.unionByName(f)
     state = requests.select("request_id", F.col("status").alias("_status"), view_fqn().alias("view_fqn"))
     events = events.join(state, "request_id", "left")
-    order = Window.partitionBy("request_id").orderBy("acted_at", "action_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.coalesce(F.sum(F.col("_effective").cast("int")).over(before), F.lit(0))
-    events = events.withColumn("_prior", prior)
-    usable = (F.col("_status") == "PENDING") & (F.col("_prior") == 0)
+    # the first effective review of each request decides it; a min aggregate finds it without a per-request sort
+    order = F.struct("acted_at", "action_id")
+    decisive = events.groupBy("request_id").agg(F.min(F.when(F.col("_effective"), order)).alias("_decisive"))
+    events = events.join(decisive, "request_id", "left")
+    not_after = F.col("_decisive").isNull() | (order <= F.col("_decisive"))
+    usable = (F.col("_status") == "PENDING") & not_after
     outcome = (F.when(~F.coalesce(usable, F.lit(False)), "ERROR")
                .when(F.col("kind") == "DENY", "DENIED")
                .when(F.col("_effective"), "APPROVED")

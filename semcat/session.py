@@ -34,6 +34,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (counted), else unchanged.
+
+    Beyond the bound the join stays a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Materialize ``df`` once as a table in the shared folder and continue from it.
 
