@@ -42,6 +42,7 @@ def role_closure(grants: DataFrame) -> DataFrame:
              .filter((F.col("granted_on") == "ROLE") & (F.col("grantee_type") == "ROLE"))
              .select(F.col("grantee_name").alias("role"), F.col("name").alias("ancestor")).distinct()
              .filter(F.col("role") != F.col("ancestor")))
+    edges = broadcast_if_small(cut_lineage(edges, "role-edges"))
 
     def extend(frontier, known, level):
         return (frontier.alias("f").join(edges.alias("e"), F.col("f.ancestor") == F.col("e.role"))
