@@ -170,3 +170,90 @@ def process_access_actions(spark: SparkSession, folder: str, target: str | None
     requested = req_outcomes.select("action_id", F.lit("REQUEST_ACCESS").alias("action_type"), "request_id",
                                     "outcome", F.lit(None).cast("string").alias("granted_role"))
     return requested.unionByName(reviews)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_FQN = "upper(view_catalog || '.' || view_schema || '.' || view_name)"
+
+EFFECTIVE_ROLES_SQL = """
+WITH RECURSIVE g AS (SELECT DISTINCT * FROM privilege_grants WHERE deleted_on IS NULL AND granted_on = 'ROLE'),
+users AS (SELECT DISTINCT grantee_name AS u FROM g WHERE grantee_type = 'USER'),
+edges AS (SELECT DISTINCT grantee_name AS child, name AS parent FROM g
+          WHERE grantee_type = 'ROLE' AND grantee_name <> name),
+r(u, role, depth) AS (
+  SELECT u, 'PUBLIC', 0 FROM users
+  UNION ALL SELECT grantee_name, name, 1 FROM g WHERE grantee_type = 'USER'
+  UNION ALL SELECT r.u, e.parent, r.depth + 1 FROM r JOIN edges e ON r.role = e.child WHERE r.depth < 16)
+SELECT u AS user_name, role AS role_name, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY 1, 2
+"""
+
+CURRENT_ENTITLEMENTS_SQL = f"""
+WITH RECURSIVE g AS (SELECT DISTINCT * FROM privilege_grants WHERE deleted_on IS NULL),
+users AS (SELECT DISTINCT grantee_name AS u FROM g WHERE granted_on = 'ROLE' AND grantee_type = 'USER'),
+edges AS (SELECT DISTINCT grantee_name AS child, name AS parent FROM g
+          WHERE granted_on = 'ROLE' AND grantee_type = 'ROLE' AND grantee_name <> name),
+r(u, role) AS (
+  SELECT u, 'PUBLIC' FROM users
+  UNION SELECT grantee_name, name FROM g WHERE granted_on = 'ROLE' AND grantee_type = 'USER'
+  UNION SELECT r.u, e.parent FROM r JOIN edges e ON r.role = e.child),
+vg AS (SELECT DISTINCT grantee_name AS role, upper(name) AS view_fqn FROM g
+       WHERE granted_on = 'VIEW' AND privilege IN ('SELECT', 'OWNERSHIP', 'REFERENCES', 'USAGE'))
+SELECT vg.view_fqn, r.u AS user_name, list_sort(list(DISTINCT r.role)) AS via_roles
+FROM r JOIN vg ON vg.role = r.role GROUP BY 1, 2
+"""
+
+CHECK_ENTITLEMENTS_SQL = f"""
+WITH RECURSIVE pairs AS (SELECT DISTINCT upper(user_name) AS user_name, upper(view_fqn) AS view_fqn
+                         FROM questions WHERE view_fqn IS NOT NULL),
+pu AS (SELECT DISTINCT user_name FROM pairs),
+g AS (SELECT DISTINCT * FROM privilege_grants WHERE deleted_on IS NULL),
+edges AS (SELECT DISTINCT grantee_name AS child, name AS parent FROM g
+          WHERE granted_on = 'ROLE' AND grantee_type = 'ROLE' AND grantee_name <> name),
+r(u, role) AS (
+  SELECT user_name, 'PUBLIC' FROM pu
+  UNION SELECT pu.user_name, g.name FROM g JOIN pu ON upper(g.grantee_name) = pu.user_name
+        WHERE g.granted_on = 'ROLE' AND g.grantee_type = 'USER'
+  UNION SELECT r.u, e.parent FROM r JOIN edges e ON r.role = e.child),
+rc AS (SELECT u, CAST(count(*) AS INTEGER) AS role_count FROM r GROUP BY 1),
+vg AS (SELECT DISTINCT grantee_name AS role, upper(name) AS view_fqn FROM g
+       WHERE granted_on = 'VIEW' AND privilege IN ('SELECT', 'OWNERSHIP', 'REFERENCES', 'USAGE')),
+ent AS (SELECT p.user_name, p.view_fqn, list_sort(list(DISTINCT r.role)) AS granted
+        FROM pairs p JOIN r ON r.u = p.user_name JOIN vg ON vg.role = r.role AND vg.view_fqn = p.view_fqn
+        GROUP BY 1, 2),
+reg AS (SELECT DISTINCT {_FQN} AS view_fqn FROM view_registry),
+pend AS (SELECT DISTINCT upper(requestor_user) AS user_name, {_FQN} AS view_fqn FROM access_requests
+         WHERE status = 'PENDING'),
+j AS (SELECT p.user_name, p.view_fqn, string_split(p.view_fqn, '.') AS parts, reg.view_fqn IS NOT NULL AS registered,
+             ent.granted, pend.user_name IS NOT NULL AS pending, rc.role_count
+      FROM pairs p LEFT JOIN reg ON reg.view_fqn = p.view_fqn
+      LEFT JOIN ent ON ent.user_name = p.user_name AND ent.view_fqn = p.view_fqn
+      LEFT JOIN pend ON pend.user_name = p.user_name AND pend.view_fqn = p.view_fqn
+      LEFT JOIN rc ON rc.u = p.user_name),
+k AS (SELECT *, len(parts) = 3 AND parts[1] <> '' AND parts[2] <> '' AND parts[3] <> '' AND registered AS valid FROM j)
+SELECT user_name, view_fqn,
+       CASE WHEN NOT valid THEN 'ERROR' WHEN granted IS NOT NULL THEN 'ENTITLED'
+            WHEN pending THEN 'REQUEST_PENDING' ELSE 'NOT_ENTITLED' END AS status,
+       CASE WHEN valid THEN coalesce(granted, CAST([] AS VARCHAR[])) ELSE CAST([] AS VARCHAR[]) END AS granted_roles,
+       coalesce(role_count, 1) AS role_count
+FROM k
+"""
+
+VIEW_ACCESS_SUMMARY_SQL = f"""
+SELECT view_fqn, count(*) AS users, count(*) FILTER (WHERE status = 'ENTITLED') AS entitled,
+       count(*) FILTER (WHERE status = 'REQUEST_PENDING') AS pending,
+       count(*) FILTER (WHERE status = 'NOT_ENTITLED') AS not_entitled,
+       count(*) FILTER (WHERE status = 'ERROR') AS error
+FROM ({CHECK_ENTITLEMENTS_SQL}) e GROUP BY view_fqn
+"""
+
+STEWARD_REVIEW_BACKLOG_SQL = f"""
+WITH reg AS (SELECT DISTINCT {_FQN} AS view_fqn FROM view_registry),
+s AS (SELECT {_FQN} AS view_fqn, max(steward_user) AS steward_user FROM view_domains GROUP BY 1),
+o AS (SELECT a.*, {_FQN.replace('view_', 'a.view_')} AS fqn FROM access_requests a WHERE a.status = 'PENDING')
+SELECT coalesce(CASE WHEN reg.view_fqn IS NOT NULL THEN s.steward_user END, 'UNASSIGNED') AS steward_user,
+       count(*) AS pending_requests, count(DISTINCT o.fqn) AS views, count(DISTINCT o.requestor_user) AS requestors,
+       min(o.requested_at) AS oldest_requested_at
+FROM o LEFT JOIN reg ON reg.view_fqn = o.fqn LEFT JOIN s ON s.view_fqn = o.fqn
+GROUP BY 1
+"""

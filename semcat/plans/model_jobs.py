@@ -256,3 +256,95 @@ def ingest_catalog_actions(spark: SparkSession, folder: str, target: str | None
     write_table(bad, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/parsed")
 
+
+
+# ------------------------------------------------------------ reference SQL for the inference jobs
+
+def _any_sql(expr: str, words) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{w}')" for w in words) + ")"
+
+
+def _latest_inventory_sql() -> str:
+    return """
+mx AS (SELECT upper(view_catalog) AS c, upper(view_schema) AS s, upper(view_name) AS n, max(version_id) AS v
+       FROM view_columns GROUP BY 1, 2, 3),
+inv AS (SELECT DISTINCT upper(vc.view_catalog) AS view_catalog, upper(vc.view_schema) AS view_schema,
+               upper(vc.view_name) AS view_name, vc.version_id, vc.source_table, vc.column_name, vc.data_type,
+               vc.ordinal_position, vc.is_primary_key
+        FROM view_columns vc JOIN mx ON upper(vc.view_catalog) = mx.c AND upper(vc.view_schema) = mx.s
+                                     AND upper(vc.view_name) = mx.n AND vc.version_id = mx.v)"""
+
+
+def _classify_sql() -> str:
+    from semcat.functions import rules
+
+    n, t = "lower(column_name)", "upper(data_type)"
+    key = (f"(coalesce(is_primary_key, false) OR ends_with({n}, '_id') OR ends_with({n}, '_key') "
+           f"OR ends_with({n}, 'key'))")
+    time = _any_sql(t, rules.TIME_TYPE_WORDS)
+    return f"""
+WITH {_latest_inventory_sql()}
+SELECT DISTINCT view_catalog, view_schema, view_name, source_table, column_name,
+       CASE WHEN {key} THEN 'DIMENSION' WHEN {time} THEN 'DIMENSION'
+            WHEN {_any_sql(t, rules.STRING_TYPE_WORDS)} THEN 'DIMENSION'
+            WHEN {_any_sql(t, rules.NUMBER_TYPE_WORDS)} THEN
+                 CASE WHEN {_any_sql(n, rules.METRIC_KEYWORDS)} THEN 'METRIC' ELSE 'FACT' END
+            ELSE 'DIMENSION' END AS semantic_role,
+       (NOT {key}) AND {time} AS is_time_dimension
+FROM inv
+"""
+
+
+def _classify_by_type_sql() -> str:
+    from semcat.functions import rules
+
+    n, t = "upper(column_name)", "upper(data_type)"
+    time = f"({_any_sql(n, rules.NAME_TIME_WORDS)} OR {_any_sql(t, rules.NAME_TIME_TYPE_WORDS)})"
+    return f"""
+WITH {_latest_inventory_sql()}
+SELECT DISTINCT view_catalog, view_schema, view_name, source_table, upper(column_name) AS column_name,
+       CASE WHEN {time} THEN 'DIMENSION' WHEN {_any_sql(n, rules.NAME_KEY_WORDS)} THEN 'DIMENSION'
+            WHEN {_any_sql(t, rules.NAME_NUMBER_TYPE_WORDS)} THEN 'METRIC' ELSE 'DIMENSION' END AS semantic_role,
+       {time} AS is_time_dimension
+FROM inv
+"""
+
+
+CLASSIFY_COLUMNS_SQL = _classify_sql()
+CLASSIFY_COLUMNS_BY_TYPE_SQL = _classify_by_type_sql()
+
+INFER_PRIMARY_KEYS_SQL = f"""
+WITH {_latest_inventory_sql()},
+named AS (SELECT view_catalog, view_schema, view_name, source_table, column_name,
+                 row_number() OVER (PARTITION BY view_catalog, view_schema, view_name, source_table
+                                    ORDER BY ordinal_position, column_name) AS rn
+          FROM inv WHERE ends_with(upper(column_name), 'KEY') AND contains(upper(data_type), 'NUMBER')),
+tables AS (SELECT view_catalog, view_schema, view_name, source_table,
+                  list(column_name ORDER BY ordinal_position, column_name) FILTER (WHERE is_primary_key) AS declared
+           FROM inv GROUP BY 1, 2, 3, 4)
+SELECT t.view_catalog, t.view_schema, t.view_name, t.source_table,
+       CASE WHEN len(coalesce(t.declared, [])) > 0 THEN t.declared WHEN nm.column_name IS NOT NULL
+            THEN [nm.column_name] ELSE CAST([] AS VARCHAR[]) END AS key_columns,
+       CASE WHEN len(coalesce(t.declared, [])) > 0 THEN 'DECLARED' WHEN nm.column_name IS NOT NULL THEN 'NAME'
+            ELSE 'NONE' END AS method
+FROM tables t LEFT JOIN named nm ON nm.rn = 1 AND t.view_catalog = nm.view_catalog AND t.view_schema = nm.view_schema
+     AND t.view_name = nm.view_name AND t.source_table = nm.source_table
+"""
+
+SUMMARIZE_MEMBERS_SQL = """
+WITH mx AS (SELECT upper(view_catalog) AS c, upper(view_schema) AS s, upper(view_name) AS n, max(version_id) AS v
+            FROM view_columns GROUP BY 1, 2, 3),
+r AS (SELECT mx.c, mx.s, mx.n, vc.source_table, lower(vc.column_name) AS name, vc.semantic_role
+      FROM view_columns vc JOIN mx ON upper(vc.view_catalog) = mx.c AND upper(vc.view_schema) = mx.s
+                                   AND upper(vc.view_name) = mx.n AND vc.version_id = mx.v),
+g AS (SELECT c, s, n,
+             coalesce(list_sort(list(DISTINCT name) FILTER (WHERE semantic_role = 'DIMENSION')), []) AS dimensions,
+             coalesce(list_sort(list(DISTINCT name) FILTER (WHERE semantic_role = 'METRIC')), []) AS metrics,
+             coalesce(list_sort(list(DISTINCT name) FILTER (WHERE semantic_role = 'FACT')), []) AS facts,
+             CAST(count(DISTINCT upper(source_table)) AS INTEGER) AS table_count
+      FROM r GROUP BY 1, 2, 3)
+SELECT c AS view_catalog, s AS view_schema, n AS view_name, dimensions, metrics, facts,
+       CAST(len(dimensions) AS INTEGER) AS dimension_count, CAST(len(metrics) AS INTEGER) AS metric_count,
+       CAST(len(facts) AS INTEGER) AS fact_count, table_count
+FROM g
+"""
