@@ -239,3 +239,40 @@ def view_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scorecard.view_health_scorecard(t.query_log, t.view_registry, t.feedback, t.test_results,
                                            t.access_requests, t.view_domains, END_OF_LOG, 30)
+
+
+USAGE_TREND_SQL = f"""
+SELECT query_date, CAST(sum(query_count) AS BIGINT) AS total_queries, CAST(sum(unique_users) AS BIGINT) AS total_users,
+       CAST(sum(answered_count) AS BIGINT) AS total_answered
+FROM ({REFRESH_USAGE_JOB_SQL}) u GROUP BY query_date
+"""
+
+USAGE_HISTORY_SQL = f"""
+SELECT view_catalog || '.' || view_schema || '.' || view_name AS view_fqn, query_date, query_count, unique_users,
+       answered_count, unanswered_count, avg_human_score
+FROM ({REFRESH_USAGE_JOB_SQL}) u ORDER BY query_date DESC, view_fqn ASC
+"""
+
+CATALOG_HEALTH_SQL = f"""
+SELECT 'view_registry' AS table_name, count(*) AS row_count FROM view_registry
+UNION ALL SELECT 'view_columns', count(*) FROM view_columns
+UNION ALL SELECT 'view_relationships', count(*) FROM view_relationships
+UNION ALL SELECT 'test_results', count(*) FROM test_results
+UNION ALL SELECT 'feedback', count(*) FROM feedback
+UNION ALL SELECT 'view_domains', count(*) FROM view_domains
+UNION ALL SELECT 'access_requests', count(*) FROM access_requests
+UNION ALL SELECT 'usage', count(*) FROM ({REFRESH_USAGE_JOB_SQL}) u
+"""
+
+USAGE_WITH_RATINGS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM feedback),
+r AS (SELECT upper(view_catalog) AS c, upper(view_schema) AS s, upper(view_name) AS n,
+             CAST(recorded_at AS DATE) AS d,
+             avg(CAST(human_score AS DOUBLE)) FILTER (WHERE human_score BETWEEN 1.0 AND 5.0) AS avg_human_score,
+             count(human_score) FILTER (WHERE human_score BETWEEN 1.0 AND 5.0) AS rated_count
+      FROM f GROUP BY 1, 2, 3, 4)
+SELECT u.view_catalog, u.view_schema, u.view_name, u.query_date, u.query_count, u.unique_users, u.answered_count,
+       u.unanswered_count, r.avg_human_score, coalesce(r.rated_count, 0) AS rated_count
+FROM ({DAILY_USAGE_SQL}) u LEFT JOIN r ON r.c = u.view_catalog AND r.s = u.view_schema AND r.n = u.view_name
+                                      AND r.d = u.query_date
+"""
