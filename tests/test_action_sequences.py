@@ -7,6 +7,7 @@ import pytest
 from semcat.plans import access_jobs as aj
 from semcat.plans import discovery_jobs as dj
 from semcat.plans import lifecycle_jobs as lj
+from semcat.plans import model_jobs as mj
 from tests import brute
 
 
@@ -168,3 +169,33 @@ def test_confirm_domains_sequence(spark, data_root, scale):
     got = {r.domain_id: (r.human_confirmed_domain, r.confirmed_by, r.steward_user)
            for r in dj.confirm_domains(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_edits_sequence(spark, data_root, scale, tmp_path):
+    folder = f"{data_root}/{scale}"
+    cols = brute.read(folder, "view_columns")
+    rows = []
+    for _, r in cols.iterrows():
+        rows.append({"key": (brute.fqn(r), int(r["version_id"]), r["source_table"], r["column_name"]),
+                     "match": (brute.fqn(r), r["source_table"].upper(), r["column_name"].lower()),
+                     "hd": brute.val(r["human_description"]), "role": r["semantic_role"], "changed": False,
+                     "by": brute.val(r["last_edited_by"])})
+    for r, p in _actions(folder, "EDIT_COLUMN"):
+        if p is None:
+            continue
+        m = ((brute.val(r["view_fqn"]) or "").upper(), (p.get("source_table") or "").upper(),
+             (p.get("column_name") or "").lower())
+        for row in rows:
+            if row["match"] != m:
+                continue
+            hd = p.get("human_description") if p.get("human_description") is not None else row["hd"]
+            role = p.get("semantic_role") if p.get("semantic_role") is not None else row["role"]
+            if (hd or "") != (row["hd"] or "") or role != row["role"]:
+                row.update(hd=hd, role=role, changed=True, by=r["actor"])
+    expected = {row["key"]: (row["hd"], row["role"], row["changed"], row["by"]) for row in rows}
+    got = {}
+    for r in mj.apply_column_edits(spark, folder, str(tmp_path / "cols")).collect():
+        got[(f"{r.view_catalog}.{r.view_schema}.{r.view_name}", r.version_id, r.source_table, r.column_name)] = \
+            (r.human_description, r.semantic_role, r.changed, r.last_edited_by)
+    assert got == expected

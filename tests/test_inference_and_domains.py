@@ -182,3 +182,55 @@ def test_store_domain_suggestions_upsert_keeps_ids(spark, sf001):
     new_ids = {r.domain_id for r in table.select("domain_id").collect()}
     assert old_ids <= new_ids
     assert table.count() == t["view_domains"].count() + (len(new_ids) - len(old_ids))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_attach_descriptions_matches_rules(spark, data_root, scale):
+    import json
+
+    folder = f"{data_root}/{scale}"
+    rep = brute.read(folder, "model_replies")
+    best = {}
+    for _, r in rep.iterrows():
+        if r["kind"] != "DESCRIBE" or r["http_status"] != 200:
+            continue
+        try:
+            body = json.loads(r["body"])
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(body, dict):
+            continue
+        k = (r["view_fqn"].upper(), (brute.val(r["source_table"]) or "").upper())
+        rank = (r["received_at"], r["reply_id"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, body)
+    entries = {}
+    for k, (_, body) in best.items():
+        payload = body.get("columns")
+        if payload is None:
+            payload = body.get("column_descriptions")
+        found = {}
+        if isinstance(payload, dict):
+            for name, v in payload.items():
+                d = v.get("description") if isinstance(v, dict) else v
+                found.setdefault(name.lower(), d if d is None or isinstance(d, str) else json.dumps(d))
+        elif isinstance(payload, list):
+            for item in payload:
+                if isinstance(item, dict):
+                    name = item.get("name") if item.get("name") is not None else item.get("column_name")
+                    d = item.get("description") if item.get("description") is not None else item.get("comment")
+                    if name is not None:
+                        found.setdefault(str(name).lower(), d)
+        entries[k] = found
+    cols = brute.read(folder, "view_columns")
+    cols["fqn"] = cols.apply(brute.fqn, axis=1)
+    top = cols.groupby("fqn")["version_id"].transform("max")
+    latest = cols[cols["version_id"] == top]
+    expected = {}
+    for _, r in latest.iterrows():
+        k = (r["fqn"], r["source_table"].upper())
+        expected[(r["fqn"], r["source_table"].upper(), r["column_name"])] = \
+            entries.get(k, {}).get(r["column_name"].lower())
+    got = {(f"{r.view_catalog}.{r.view_schema}.{r.view_name}", r.source_table, r.column_name): r.description
+           for r in mj.attach_descriptions(spark, folder).collect()}
+    assert got == expected
