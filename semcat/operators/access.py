@@ -379,5 +379,6 @@ def gated_result(result: DataFrame, entitlements: DataFrame, view: str) -> DataF
     """
     entitled = (entitlements.filter((F.col("status") == "ENTITLED") & (F.col("view_fqn") == view.upper()))
                 .select(F.upper("user_name").alias("user_name"), "view_fqn").distinct())
-    keyed = result.withColumn("view_fqn", F.lit(view.upper()))
-    return keyed.join(entitled, "view_fqn").select("user_name", *result.columns)
+    # one join key for all rows: broadcast the result when it is small, else every user lands in one task
+    keyed = broadcast_if_small(result.withColumn("view_fqn", F.lit(view.upper())), 100_000)
+    return entitled.join(keyed, "view_fqn").select("user_name", *result.columns)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from semcat.session import cut_lineage
+
 MAX_BROADCAST_NAMES = 200_000
 WORD_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_")
 
@@ -216,7 +218,8 @@ def _match_by_ngrams(log: DataFrame, names: DataFrame, text_col: str, keep: Sequ
     nm = names.select("view_fqn").filter(F.length("view_fqn") > 0).distinct()
     g = min(8, nm.agg(F.min(F.length("view_fqn"))).first()[0])
     keyed = nm.withColumn("_gram", F.substring("view_fqn", 1, g))
-    rows = log.select(*keep, text_col).withColumn("_rid", F.monotonically_increasing_id())
+    # row ids are generated once and written, so both branches below see the same numbering after a retry
+    rows = cut_lineage(log.select(*keep, text_col).withColumn("_rid", F.monotonically_increasing_id()), "log-rows")
     grams = rows.select("_rid", F.posexplode(F.expr(
         f"transform(sequence(1, greatest(length({text_col}) - {g} + 1, 1)), i -> substr({text_col}, i, {g}))"
     )).alias("_pos", "_gram"))

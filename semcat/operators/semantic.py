@@ -415,3 +415,37 @@ def order_and_limit(result: DataFrame, keys: Sequence[str], descending: bool = T
         return top
     ranked = top.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))
     return ranked.select(rank_column, *result.columns).orderBy(rank_column)
+
+
+def view_from_catalog(tables: Mapping[str, DataFrame], relationships: DataFrame, view_fqn: str,
+                      version_id: int | None = None) -> SemanticView:
+    """The semantic view of one catalogued version, bound to ``tables`` by alias.
+
+    A table's alias is the last part of its three-part name, lower-cased.
+    Only the edges of this one view version are read to the driver (a
+    definition, not data); edges between the same two tables form one
+    composite key, in column order.
+    """
+    fqn = F.upper(F.concat_ws(".", "view_catalog", "view_schema", "view_name"))
+    rel = relationships.filter(fqn == view_fqn.upper())
+    if version_id is None:
+        top = rel.agg(F.max("version_id")).first()[0]
+        if top is None:
+            raise SemanticError(f"no relationships recorded for {view_fqn}")
+        version_id = top
+    rows = (rel.filter(F.col("version_id") == version_id)
+            .select("from_table", "from_column", "to_table", "to_column", "join_type").distinct()
+            .orderBy("from_table", "to_table", "from_column").collect())
+
+    def alias(name: str) -> str:
+        return name.rsplit(".", 1)[-1].lower()
+
+    grouped: dict[tuple[str, str], list] = {}
+    for r in rows:
+        grouped.setdefault((alias(r.from_table), alias(r.to_table)), []).append(r)
+    edges = []
+    for (child, parent), rs in grouped.items():
+        join = "inner" if any((r.join_type or "").upper() == "INNER" for r in rs) else "left"
+        edges.append(Relationship.of(child, tuple(r.from_column for r in rs), parent,
+                                     tuple(r.to_column for r in rs), join))
+    return SemanticView(tables=dict(tables), relationships=tuple(edges), name=view_fqn.upper())

@@ -78,14 +78,19 @@ def test_unreachable_dimension_is_an_error(spark, sf001):
 
 
 def test_two_paths_to_one_table_is_an_error(spark):
-    a = spark.createDataFrame([(1, 1, 1, 2.0)], "k long, p1 long, p2 long, v double")
-    p = spark.createDataFrame([(1, 1, "x")], "pk long, n long, name string")
-    b = spark.createDataFrame([(1, 1)], "bk long, n long")
-    view = sq.SemanticView({"a": a, "p": p, "b": b}, (
-        sq.Relationship.of("a", "p1", "p", "pk"), sq.Relationship.of("a", "p2", "b", "bk"),
-        sq.Relationship.of("p", "n", "b", "bk")))
-    # b is one hop from a directly, so it is not ambiguous; name on p is fine
-    assert sq.query(view, ["name"], ["v_sum"]).count() == 1
+    # made-up diamond: a reaches x through p and through q, both two hops
+    a = spark.createDataFrame([(1, 1, 2.0)], "p1 long, q1 long, v double")
+    p = spark.createDataFrame([(1, 7)], "pk long, px long")
+    q = spark.createDataFrame([(1, 7)], "qk long, qx long")
+    x = spark.createDataFrame([(7, "seven")], "xk long, label string")
+    view = sq.SemanticView({"a": a, "p": p, "q": q, "x": x}, (
+        sq.Relationship.of("a", "p1", "p", "pk"), sq.Relationship.of("a", "q1", "q", "qk"),
+        sq.Relationship.of("p", "px", "x", "xk"), sq.Relationship.of("q", "qx", "x", "xk")))
+    with pytest.raises(sq.SemanticError):
+        sq.query(view, ["label"], ["v_sum"])
+    # a shorter direct edge makes the path unique again
+    direct = sq.SemanticView(view.tables, view.relationships + (sq.Relationship.of("a", "p1", "x", "xk"),))
+    assert direct.join_tree("a", ["x"])[0].child == "a"
 
 
 def test_csv_round_trip(spark, sf001, tmp_path):
@@ -95,3 +100,17 @@ def test_csv_round_trip(spark, sf001, tmp_path):
     header = open(next(p for p in (tmp_path / "out").iterdir() if p.name.endswith(".csv"))).readline()
     assert header.strip() == "c_mktsegment,o_totalprice_sum"
     assert back.agg(F.sum("o_totalprice_sum")).first()[0] == pytest.approx(3758439620.06)
+
+
+def test_view_from_catalog_answers_like_the_declared_view(spark, sf001):
+    # made-up catalog rows describing the sample model's two joins
+    rels = spark.createDataFrame([
+        ("DEMO", "SALES", "ORDERS_SV", 1, "DB.RAW.ORDERS", "o_custkey", "DB.RAW.CUSTOMER", "c_custkey", None),
+        ("DEMO", "SALES", "ORDERS_SV", 1, "DB.RAW.LINEITEM", "l_orderkey", "DB.RAW.ORDERS", "o_orderkey", "LEFT"),
+    ], "view_catalog string, view_schema string, view_name string, version_id long, from_table string, "
+       "from_column string, to_table string, to_column string, join_type string")
+    declared = om.sales_view(spark, sf001)
+    view = sq.view_from_catalog(declared.tables, rels, "demo.sales.orders_sv")
+    a = {r[0]: r[1] for r in sq.query(view, ["c_mktsegment"], ["l_quantity_sum"]).collect()}
+    b = {r[0]: r[1] for r in sq.query(declared, ["c_mktsegment"], ["l_quantity_sum"]).collect()}
+    assert a == pytest.approx(b)
