@@ -254,7 +254,12 @@ TOKEN_SPLIT = r"[^a-z0-9]+"
 
 
 def view_tokens(view_columns: DataFrame) -> DataFrame:
-    """(view_fqn, token) features: words of the view name and of its latest tables and columns, plus keyword hits."""
+    """(view_fqn, token) features of each view's name and latest tables and columns.
+
+    Tokens are the words of those names, ``kw:<keyword>`` for every domain
+    keyword they contain, and ``rule:<domain>``, the keyword rule's choice on
+    the same names (``rule:Other`` when no keyword hits).
+    """
     latest = latest_version_per_view(view_columns.select(*VIEW_PARTS, "version_id", "source_table", "column_name"))
     fqn = F.concat_ws(".", *VIEW_PARTS)
     texts = (latest.select(fqn.alias("view_fqn"), F.lower("source_table").alias("t"))
@@ -262,19 +267,37 @@ def view_tokens(view_columns: DataFrame) -> DataFrame:
              .unionByName(latest.select(fqn.alias("view_fqn"), F.lower(fqn).alias("t"))).distinct())
     words = texts.select("view_fqn", F.explode(F.split("t", TOKEN_SPLIT)).alias("token")) \
         .filter(F.length("token") > 1)
-    kw = texts.select("view_fqn", F.explode(_keyword_hits(F.col("t"), rules.DOMAIN_KEYWORDS)).alias("h")) \
-        .select("view_fqn", F.concat(F.lit("kw:"), F.lower("h.domain")).alias("token"))
-    return words.unionByName(kw).distinct()
+    hits = (texts.select("view_fqn", F.explode(_keyword_hits(F.col("t"), rules.DOMAIN_KEYWORDS)).alias("h"))
+            .select("view_fqn", "h.rank", "h.domain", "h.keyword").distinct())
+    kw = hits.select("view_fqn", F.concat(F.lit("kw:"), F.col("keyword")).alias("token"))
+    per_domain = hits.groupBy("view_fqn", "rank", "domain").agg(F.count(F.lit(1)).alias("score"))
+    rule = per_domain.groupBy("view_fqn").agg(
+        F.max_by("domain", F.struct(F.col("score"), -F.col("rank"))).alias("_d"))
+    views = texts.select("view_fqn").distinct()
+    rule = views.join(rule, "view_fqn", "left").select(
+        "view_fqn", F.concat(F.lit("rule:"), F.coalesce("_d", F.lit("Other"))).alias("token"))
+    words = words.distinct()
+    # words shared by most views (database, schema and id fragments) carry no domain signal
+    n_views = views.count()
+    common = words.groupBy("token").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 0.5 * n_views)
+    words = words.join(common.select("token"), "token", "left_anti").select("view_fqn", "token")
+    return words.unionByName(kw).unionByName(rule).distinct()
 
 
 def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout_every: int = 5,
-                            smoothing: float = 1.0) -> DataFrame:
+                            smoothing: float = 1.0, rule_prior: float = 50.0) -> DataFrame:
     """Multinomial naive Bayes over name tokens, trained on steward-confirmed domains.
 
-    Labelled views ranked ``holdout_every``, 2x, ... by name are held out and
-    never trained on. Training and scoring are grouped counts and joins on
-    the token, so the model is a (token, domain) table, never collected.
-    Output: one row per unlabelled view with columns, plus each held-out view.
+    The eight keyword-rule domains are the classes. The keyword rule's choice
+    is a feature whose agreement with the class starts with ``rule_prior``
+    pseudo-counts, and every class starts with one pseudo-view: with few
+    confirmed labels the model follows the keyword rule, and as labels
+    accumulate it learns where the rule goes wrong from the other tokens and
+    from how often each rule choice meets each confirmed domain. Labelled views ranked ``holdout_every``,
+    2x, ... by name are held out and never trained on. Training and scoring
+    are grouped counts and joins on the token, so the model is a (token,
+    domain) table, never collected. Output: one row per unlabelled view with
+    columns, plus each held-out view.
     """
     allowed = [d for d, _ in rules.DOMAIN_KEYWORDS]
     conf = domains.filter(F.col("human_confirmed_domain").isNotNull()).groupBy(view_fqn().alias("view_fqn")).agg(
@@ -283,21 +306,20 @@ def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout
     labelled = ranked.withColumn("held_out", (F.col("_rank") % holdout_every) == 0).drop("_rank")
     tokens = view_tokens(view_columns)
     train = labelled.filter(~F.col("held_out") & F.col("label").isin(*allowed))
-    tt = tokens.join(train, "view_fqn")
-    counts = tt.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
-    # per-label statistics: at most one row per allowed domain, so they travel as literals
-    stats = (train.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-             .join(counts.groupBy("label").agg(F.sum("n").alias("label_tokens")), "label", "left").collect())
+    learned = tokens.join(train, "view_fqn").groupBy("token", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    spark = domains.sparkSession
+    prior_rows = [(f"rule:{d}", d, float(rule_prior)) for d in allowed]
+    prior = spark.createDataFrame(prior_rows, "token string, label string, n double")
+    counts = learned.unionByName(prior).groupBy("token", "label").agg(F.sum("n").alias("n"))
+    # per-class statistics: one row per allowed domain, so they travel as literals
+    docs = {r["label"]: r["docs"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("docs")).collect()}
+    mass = {r["label"]: r["m"] for r in counts.groupBy("label").agg(F.sum("n").alias("m")).collect()}
     vocab = counts.select("token").distinct().count()
-    all_docs = sum(r["docs"] for r in stats)
-    if not stats:
-        return tokens.select("view_fqn").distinct().select(
-            "view_fqn", F.lit(None).cast("string").alias("predicted_domain"),
-            F.lit(None).cast("double").alias("confidence"), F.lit(False).alias("held_out")).limit(0)
+    all_docs = sum(docs.values()) + len(allowed)
     info = []
-    for r in stats:
-        denom = (r["label_tokens"] or 0) + smoothing * vocab
-        info.append((r["label"], math.log(r["docs"] / all_docs), math.log(smoothing / denom), denom))
+    for lab in allowed:
+        denom = mass.get(lab, 0.0) + smoothing * vocab
+        info.append((lab, math.log((docs.get(lab, 0) + 1) / all_docs), math.log(smoothing / denom), denom))
     denom_of = F.create_map(*[x for lab, _, _, d in info for x in (F.lit(lab), F.lit(float(d)))])
     unseen_of = F.create_map(*[x for lab, _, u, _ in info for x in (F.lit(lab), F.lit(u))])
     weights = counts.select(
@@ -313,13 +335,14 @@ def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout
         .groupBy("view_fqn", "label").agg(F.sum("w").alias("w"))
     label_rows = F.array(*[F.struct(F.lit(lab).alias("label"), F.lit(p).alias("log_prior"),
                                     F.lit(u).alias("log_unseen")) for lab, p, u, _ in info])
-    base = targets.join(n_tokens, "view_fqn").select("view_fqn", "held_out", "k",
-                                                     F.inline(label_rows))
+    base = targets.join(n_tokens, "view_fqn").select("view_fqn", "held_out", "k", F.inline(label_rows))
     scored = base.join(evidence, ["view_fqn", "label"], "left").select(
         "view_fqn", "held_out", "label",
         (F.col("log_prior") + F.col("k") * F.col("log_unseen") + F.coalesce("w", F.lit(0.0))).alias("score"))
+    rank_of = F.create_map(*[x for rank, (d, _) in enumerate(rules.DOMAIN_KEYWORDS, start=1)
+                             for x in (F.lit(d), F.lit(-rank))])
     best = scored.groupBy("view_fqn", "held_out").agg(
-        F.max_by("label", F.struct("score", "label")).alias("predicted_domain"),
+        F.max_by("label", F.struct("score", rank_of[F.col("label")])).alias("predicted_domain"),
         F.max("score").alias("_top"),
         F.collect_list("score").alias("_all"))
     norm = F.aggregate(F.col("_all"), F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_top")))

@@ -150,8 +150,9 @@ def test_store_domain_suggestions_keeps_confirmed_rows(spark, sf001):
     assert ids == list(range(top + 1, top + 1 + len(ids)))
 
 
-def test_learned_classifier_beats_keyword_rule_on_held_out_views(spark, sf01):
-    folder = sf01
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_learned_classifier_beats_keyword_rule_on_held_out_views(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
     pred = dj.learn_domain_classifier(spark, folder)
     held = {r.view_fqn: r.predicted_domain for r in pred.filter("held_out").collect()}
     dom = brute.read(folder, "view_domains")
