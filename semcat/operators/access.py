@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from semcat.functions import rules
+from semcat.functions.clock import ntz
 from semcat.functions.names import VIEW_PARTS, is_three_part, view_fqn
 from semcat.functions.text import blank_to_null, mask_text
 from semcat.operators.sequence import dense_sequence
@@ -311,11 +312,11 @@ def review_queue(requests: DataFrame, limit: int = 50) -> DataFrame:
 
 def expire_requests(requests: DataFrame, as_of: dt.datetime, hours: int = 48) -> tuple[DataFrame, DataFrame]:
     """(expired rows, new table): PENDING requests older than ``hours`` become EXPIRED."""
-    cutoff = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    cutoff = ntz(as_of - dt.timedelta(hours=hours))
     stale = (F.col("status") == "PENDING") & (F.col("requested_at") < cutoff)
     expired = requests.filter(stale).select(
         "request_id", "requested_at", F.lit("EXPIRED").alias("status"),
-        F.lit(as_of).cast("timestamp_ntz").alias("expired_at"))
+        ntz(as_of).alias("expired_at"))
     table = requests.withColumn("status", F.when(stale, F.lit("EXPIRED")).otherwise(F.col("status")))
     return expired, table
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semcat.functions import rules
+from semcat.functions.clock import ntz
 from semcat.functions.names import VIEW_PARTS, fqn_part, view_fqn
 from semcat.operators.catalog import latest_version_per_view
 from semcat.operators.sequence import dense_sequence
@@ -204,7 +205,7 @@ def store_domain_suggestions(domains: DataFrame, suggestions: DataFrame, created
         fqn_part(v, 1).alias("view_catalog"), fqn_part(v, 2).alias("view_schema"), fqn_part(v, 3).alias("view_name"),
         F.col("domain").alias("ai_suggested_domain"), F.col("confidence").alias("ai_confidence_score"),
         F.lit(None).cast("string").alias("human_confirmed_domain"), F.lit(None).cast("string").alias("steward_user"),
-        F.lit(created_at).cast("timestamp_ntz").alias("created_at"))
+        ntz(created_at).alias("created_at"))
     cols = new_rows.columns
     return kept.select(*cols).unionByName(new_rows)
 

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from semcat.functions.clock import day, ntz
 from semcat.functions.names import VIEW_PARTS
 from semcat.operators.attribution import match_bare_names, match_full_names
 from semcat.operators.catalog import deployed_view_names
@@ -35,7 +36,7 @@ LOG_KEEP = ("query_id", "start_time", "user_name", "execution_status")
 
 def ts(value: dt.datetime) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def lookback_start(as_of: dt.datetime, days: int = 7) -> dt.datetime:
@@ -116,7 +117,7 @@ def refresh_usage(usage: DataFrame, registry: DataFrame, log: DataFrame, run_at:
     fresh = daily_usage(log, registry, run_at, days)
     views = deployed_view_names(registry).select(*VIEW_PARTS).withColumn("_deployed", F.lit(True))
     flagged = usage.join(views, list(VIEW_PARTS), "left")
-    replaced = F.coalesce(F.col("_deployed"), F.lit(False)) & (F.col("query_date") >= F.lit(start.date()))
+    replaced = F.coalesce(F.col("_deployed"), F.lit(False)) & (F.col("query_date") >= day(start.date()))
     kept = flagged.filter(~replaced).drop("_deployed")
     return kept.select(*USAGE_COLUMNS).unionByName(fresh.select(*USAGE_COLUMNS))
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from semcat.functions.clock import ntz
 from semcat.operators import semantic as sq
 from semcat.sources.tables import Tables, table_path
 from semcat.sources.sinks import export_csv
@@ -276,7 +277,7 @@ def revenue_by_segment_in_quarter(spark: SparkSession, folder: str,
     """Revenue by segment for the quarter holding ``as_of``; the period filters orders first."""
     start, end = quarter_bounds(as_of)
     od = F.col("o_orderdate")
-    period = [(od >= F.lit(start).cast("timestamp_ntz")) & (od < F.lit(end).cast("timestamp_ntz"))]
+    period = [(od >= ntz(start)) & (od < ntz(end))]
     return sq.query(sales_view(spark, folder), ["c_mktsegment"], ["o_totalprice_sum"],
                     filters={"orders": period})
 

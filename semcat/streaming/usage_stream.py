@@ -4,7 +4,7 @@ The hourly re-poll of a trailing window becomes a stream whose lateness bound
 is the look-back: rows up to ``lateness`` behind the latest event time seen are
 still counted; older ones are dropped once their day's state is evicted.
 
-Plan: event-time watermark on ``start_time`` -> re-deliveries dropped with
+Plan: event-time watermark on the day of ``start_time`` -> re-deliveries dropped with
 ``dropDuplicatesWithinWatermark(query_id)`` (state bounded by the watermark)
 -> attribution to views (the batch job's Aho-Corasick matcher, a stateless map)
 -> per (view, day) aggregate in update mode. Distinct users are kept exactly as
@@ -35,19 +35,20 @@ KEY = (*VIEW_PARTS, "query_date")
 def usage_updates(log_stream: DataFrame, registry: DataFrame, lateness: str = "8 days") -> DataFrame:
     """Streaming (view, day) usage counts in update mode; ``log_stream`` is a streaming query log."""
     views = deployed_view_names(registry)
-    events = (log_stream.withColumn("_event", F.col("start_time").cast("timestamp"))
-              .withWatermark("_event", lateness)
+    # the event time is the calendar day of the zone-less start time, so days never shift with the session zone
+    events = (log_stream.withColumn("_day", F.to_date("start_time").cast("timestamp"))
+              .withWatermark("_day", lateness)
               .dropDuplicatesWithinWatermark(["query_id"]))
-    src = events.select(*LOG_KEEP, "_event", F.upper("query_text").alias("_text"))
-    linked = match_full_names(src, views, "_text", (*LOG_KEEP, "_event"))
+    src = events.select(*LOG_KEEP, "_day", F.upper("query_text").alias("_text"))
+    linked = match_full_names(src, views, "_text", (*LOG_KEEP, "_day"))
     status = F.col("execution_status")
-    counts = linked.groupBy(F.window("_event", "1 day").alias("_day"), "view_fqn").agg(
+    counts = linked.groupBy("_day", "view_fqn").agg(
         F.count(F.lit(1)).alias("query_count"),
         F.size(F.collect_set("user_name")).cast("long").alias("unique_users"),
         F.count_if(status == "SUCCESS").alias("answered_count"),
         F.count_if(status.isNotNull() & (status != "SUCCESS")).alias("unanswered_count"),
     )
-    return counts.select("view_fqn", F.to_date(F.col("_day.start")).alias("query_date"), "query_count",
+    return counts.select("view_fqn", F.to_date("_day").alias("query_date"), "query_count",
                          "unique_users", "answered_count", "unanswered_count")
 
 

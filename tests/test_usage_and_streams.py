@@ -182,3 +182,30 @@ def test_token_attribution_drops_prefix_matches(spark):
     ])
     got = {(r.query_id, r.view_fqn) for r in usage.attribute_queries(log, _registry(spark), match="token").collect()}
     assert got == {("q1", "A.B.V_10"), ("q2", "A.B.V_1")}
+
+
+def test_usage_stream_days_do_not_depend_on_session_zone(spark, sf0001, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sj.stream_daily_usage(spark, sf0001, str(tmp_path / "w"))
+        log = spark.read.parquet(f"{sf0001}/query_log.parquet")
+        reg = spark.read.parquet(f"{sf0001}/view_registry.parquet")
+        batch = usage.as_usage_rows(usage.usage_counts(usage.attribute_queries(log, reg)), reg)
+        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_clock_parameters_do_not_depend_on_session_zone(spark, sf001):
+    from semcat.plans import access_jobs as aj
+
+    utc = sorted(map(tuple, uj.daily_usage(spark, sf001).collect()))
+    expired_utc = sorted(map(tuple, aj.expire_requests(spark, sf001).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert sorted(map(tuple, uj.daily_usage(spark, sf001).collect())) == utc
+        assert sorted(map(tuple, aj.expire_requests(spark, sf001).collect())) == expired_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
