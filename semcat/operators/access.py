@@ -325,8 +325,7 @@ def request_review_times(requests: DataFrame) -> DataFrame:
     """Review speed per sensitivity level against the 48-hour review time."""
     reviewed = requests.filter(F.col("status").isin("APPROVED", "DENIED") & F.col("reviewed_at").isNotNull())
     level = F.coalesce(blank_to_null(F.upper(F.trim("sensitivity_level"))), F.lit("MEDIUM"))
-    hours = (F.unix_micros(F.col("reviewed_at").cast("timestamp"))
-             - F.unix_micros(F.col("requested_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("reviewed_at")) / F.lit(3_600_000_000.0)
     return reviewed.withColumn("_h", hours).groupBy(level.alias("level")).agg(
         F.count(F.lit(1)).alias("reviewed"), F.count_if(F.col("status") == "APPROVED").alias("approved"),
         F.count_if(F.col("_h") <= 48).alias("within_48h"),
