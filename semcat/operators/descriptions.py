@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from semcat.functions import rules
 from semcat.functions.names import VIEW_PARTS, upper_parts
 from semcat.operators.catalog import latest_version_per_view
+from semcat.sources.actions import STRICT_JSON
 
 COLUMN_KEY = (*VIEW_PARTS, "version_id", "source_table", "column_name")
 
@@ -57,7 +58,7 @@ def description_replies(model_replies: DataFrame) -> DataFrame:
     name to text or to ``{description}``, or a list of objects with
     ``name``/``column_name`` and ``description``/``comment``.
     """
-    top = F.from_json(F.col("body"), "map<string,string>")
+    top = F.from_json(F.col("body"), "map<string,string>", STRICT_JSON)
     replies = (model_replies.filter((F.col("kind") == "DESCRIBE") & (F.col("http_status") == 200))
                .withColumn("_top", top).filter(F.col("_top").isNotNull())
                .select(F.upper("view_fqn").alias("view_fqn"), F.upper("source_table").alias("source_table_u"),
