@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from semcat.operators import usage
