@@ -20,15 +20,6 @@ def view_fqn(prefix: str = "") -> Column:
     )
 
 
-def raw_fqn(prefix: str = "") -> Column:
-    """``catalog.schema.name`` from the three part columns, case kept."""
-    return F.concat(
-        F.col(f"{prefix}view_catalog"), F.lit("."),
-        F.col(f"{prefix}view_schema"), F.lit("."),
-        F.col(f"{prefix}view_name"),
-    )
-
-
 def upper_parts(df):
     """Upper-case the three view part columns in place."""
     for p in VIEW_PARTS:

@@ -26,12 +26,6 @@ def latest_version_per_view(df: DataFrame) -> DataFrame:
             .drop("_latest").distinct())
 
 
-def deployed_versions(registry: DataFrame) -> DataFrame:
-    """Upper-cased (view_fqn, version_id) of every DEPLOYED version, distinct."""
-    return (registry.filter(F.col("status") == "DEPLOYED")
-            .select(view_fqn().alias("view_fqn"), "version_id").distinct())
-
-
 def deployed_view_names(registry: DataFrame) -> DataFrame:
     """Distinct upper-cased views with at least one DEPLOYED version, with their parts."""
     return (registry.filter(F.col("status") == "DEPLOYED")

@@ -10,7 +10,7 @@ from semcat.operators import usage
 from semcat.plans import stream_jobs as sj
 from semcat.plans import usage_jobs as uj
 from semcat.streaming.routing_stream import read_routes, start_routing_stream
-from semcat.streaming.usage_stream import read_usage_sink, start_usage_stream
+from semcat.streaming.usage_stream import compact_usage_sink, read_usage_sink, start_usage_stream
 
 LOG_SCHEMA = ("query_id string, start_time timestamp_ntz, end_time timestamp_ntz, user_name string, "
               "role_name string, query_text string, execution_status string, rows_produced bigint")
@@ -166,6 +166,8 @@ def test_route_stream_matches_batch_after_restart(spark, sf0001, tmp_path):
 
 def test_stream_job_on_stored_log(spark, sf0001, tmp_path):
     got = sj.stream_daily_usage(spark, sf0001, str(tmp_path / "w"))
+    compact = compact_usage_sink(spark, str(tmp_path / "w" / "sink"), str(tmp_path / "compact"))
+    assert spark.read.parquet(compact).count() == got.count()
     log = spark.read.parquet(f"{sf0001}/query_log.parquet")
     reg = spark.read.parquet(f"{sf0001}/view_registry.parquet")
     batch = usage.as_usage_rows(usage.usage_counts(usage.attribute_queries(log, reg)), reg)
