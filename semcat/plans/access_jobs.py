@@ -172,7 +172,7 @@ def process_access_actions(spark: SparkSession, folder: str, target: str | None
     return requested.unionByName(reviews)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ the same results in plain SQL
 
 _FQN = "upper(view_catalog || '.' || view_schema || '.' || view_name)"
 

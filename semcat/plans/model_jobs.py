@@ -258,7 +258,7 @@ def ingest_catalog_actions(spark: SparkSession, folder: str, target: str | None
 
 
 
-# ------------------------------------------------------------ reference SQL for the inference jobs
+# ------------------------------------------------------------ the same results in plain SQL
 
 def _any_sql(expr: str, words) -> str:
     return "(" + " OR ".join(f"contains({expr}, '{w}')" for w in words) + ")"

@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_matches_plain_sql(spark, sf001, job, sql, ordered):
     assert_matches(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
