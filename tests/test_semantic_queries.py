@@ -114,3 +114,30 @@ def test_view_from_catalog_answers_like_the_declared_view(spark, sf001):
     a = {r[0]: r[1] for r in sq.query(view, ["c_mktsegment"], ["l_quantity_sum"]).collect()}
     b = {r[0]: r[1] for r in sq.query(declared, ["c_mktsegment"], ["l_quantity_sum"]).collect()}
     assert a == pytest.approx(b)
+
+
+def test_inner_relationship_drops_unmatched_rows_and_avg_ignores_nulls(spark):
+    # made-up rows: line 3 has no matching part, one price is NULL
+    lines = spark.createDataFrame([(1, 10.0), (2, None), (3, 7.0), (1, 4.0)], "pk long, price double")
+    parts = spark.createDataFrame([(1, "B1"), (2, "B2")], "p_partkey long, brand string")
+    view = sq.SemanticView({"lines": lines, "parts": parts},
+                           (sq.Relationship.of("lines", "pk", "parts", "p_partkey", "inner"),))
+    got = {r.brand: (r.price_sum, r.price_avg) for r in sq.query(view, ["brand"], ["price_sum", "price_avg"]).collect()}
+    assert got == {"B1": (14.0, 7.0), "B2": (None, None)}
+
+
+def test_quarter_bounds_cross_the_year():
+    import datetime as dt
+
+    assert om.quarter_bounds(dt.datetime(1996, 12, 31, 23, 59, 59)) == (dt.datetime(1996, 10, 1),
+                                                                         dt.datetime(1997, 1, 1))
+    assert om.quarter_bounds(dt.datetime(2000, 2, 29)) == (dt.datetime(2000, 1, 1), dt.datetime(2000, 4, 1))
+    assert om.quarter_bounds(dt.datetime(2000, 7, 1)) == (dt.datetime(2000, 7, 1), dt.datetime(2000, 10, 1))
+
+
+def test_result_filter_and_ranked_limit(spark, sf001):
+    view = om.sales_view(spark, sf001)
+    top = sq.query(view, ["c_mktsegment"], ["o_totalprice_sum"], where="o_totalprice_sum > 0",
+                   order_by=["o_totalprice_sum"], limit=2).collect()
+    assert [r["rank"] for r in top] == [1, 2]
+    assert top[0].o_totalprice_sum >= top[1].o_totalprice_sum
