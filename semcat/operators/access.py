@@ -80,7 +80,7 @@ def user_roles(grants: DataFrame, users: DataFrame | None = None, upper_users: b
     seeds = (direct.withColumn("depth", F.lit(1))
              .unionByName(users.select("user_name", F.lit(PUBLIC).alias("role"), F.lit(0).alias("depth"))))
     # every user seeds PUBLIC, so the role key is hot: the small closure is broadcast when its size allows
-    closure = broadcast_if_small(cut_lineage(role_closure(grants), "role-closure-all"))
+    closure = broadcast_if_small(role_closure(grants))
     reached = seeds.join(closure, "role").select(
         "user_name", F.col("ancestor").alias("role_name"), (F.col("depth") + F.col("distance")).alias("depth"))
     return reached.groupBy("user_name", "role_name").agg(F.min("depth").cast("int").alias("depth"))
