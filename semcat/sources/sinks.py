@@ -26,3 +26,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> str:
+    """Store ``df`` as an external catalog table bucketed and sorted by its join keys.
+
+    Tables bucketed by the same keys into the same number of buckets join
+    without a shuffle, and an aggregation by those keys (the semantic query's
+    pre-aggregation of a fact table by its foreign key) needs none either.
+    Bind it afterwards with ``spark.table(table)`` or ``scan_source(table)``.
+    """
+    (df.write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return table

@@ -141,3 +141,27 @@ def test_result_filter_and_ranked_limit(spark, sf001):
                    order_by=["o_totalprice_sum"], limit=2).collect()
     assert [r["rank"] for r in top] == [1, 2]
     assert top[0].o_totalprice_sum >= top[1].o_totalprice_sum
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf001, tmp_path):
+    from semcat.sources.sinks import write_bucketed
+    from semcat.sources.tables import scan_source
+
+    line_table = f"lines_{tmp_path.name}".replace("-", "_")
+    order_table = f"orders_{tmp_path.name}".replace("-", "_")
+    write_bucketed(spark.read.parquet(f"{sf001}/lineitem.parquet"), line_table, ["l_orderkey"], 8,
+                   str(tmp_path / "lines"))
+    write_bucketed(spark.read.parquet(f"{sf001}/orders.parquet"), order_table, ["o_orderkey"], 8,
+                   str(tmp_path / "orders"))
+    view = sq.SemanticView({"lineitem": scan_source(spark, line_table), "orders": scan_source(spark, order_table)},
+                           (sq.Relationship.of("lineitem", "l_orderkey", "orders", "o_orderkey"),))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sq.query(view, ["o_orderpriority"], ["l_quantity_sum"])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1  # only the final, already-reduced aggregation by priority
+        flat = sq.query(om.sales_view(spark, sf001), ["o_orderpriority"], ["l_quantity_sum"])
+        assert {r[0]: r[1] for r in df.collect()} == pytest.approx({r[0]: r[1] for r in flat.collect()})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
