@@ -9,6 +9,8 @@ Words that come again are remembered.
 from __future__ import annotations
 
 import json
+import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED = 400_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+SPLIT_LATIN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^ \t-\r{LATIN}0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+REMEMBERED = 500_000
 BLOCK_CHARS = 2_000_000
 NO_RANK = np.iinfo(np.int64).max
 
@@ -36,6 +40,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class Numbered(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class BytePairs:
     """The vocabulary, merge rules and special tokens of a tokenizer file's text (JSON)."""
 
@@ -46,9 +58,6 @@ class BytePairs:
         content = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         content |= {i: token.encode() for token, i in special.items()}
         pieces = [content.get(i, b"") for i in range(max(content) + 1)]
-        self.piece_lengths = np.array([len(p) for p in pieces])
-        self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
-        self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self.size = len(pieces)
         self.of_byte = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"]]
@@ -59,36 +68,38 @@ class BytePairs:
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.pattern = regex.compile(SPLIT)
+        self.only_latin, self.latin_pattern = re.compile(rf"[\x00-\x1b -~{LATIN}]*"), re.compile(SPLIT_LATIN)
+        self.pieces = pieces
         self.forget()
 
     def forget(self) -> None:
-        self.known = {token: k for k, token in enumerate(self.special)}
+        self.known = Numbered({token: k for k, token in enumerate(self.special)})
         self.tokens = np.array(list(self.special.values()), np.int64)
         self.starts, self.lengths = np.arange(len(self.special)), np.ones(len(self.special), np.int64)
 
     def words(self, text: str) -> list[str]:
+        """The text cut into the pieces that are merged separately; Latin texts take a faster, equal pattern."""
+        pattern = self.latin_pattern if self.only_latin.fullmatch(text) else self.pattern
         if self.special_pattern and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-            return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self.pattern.findall(part))]
-        return self.pattern.findall(text)
-
-    def pair_ranks(self, symbols: np.ndarray, of: np.ndarray) -> np.ndarray:
-        """The rank of the pair that begins at each symbol; ``NO_RANK`` at word ends and for unknown pairs."""
-        out = np.full(len(symbols), NO_RANK)
-        keys = symbols[:-1] * self.size + symbols[1:]
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        known = (self.pair_keys[at] == keys) & (of[:-1] == of[1:])
-        out[:-1][known] = self.ranks[at[known]]
-        return out
+            return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else pattern.findall(part))]
+        return pattern.findall(text)
+
+    def pair_ranks(self, symbols: np.ndarray, of: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The ranks of the pairs that begin at positions ``at``; ``NO_RANK`` at word ends and for unknown pairs."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] * self.size + symbols[after]
+        place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        known = (self.pair_keys[place] == keys) & (of[at] == of[after]) & (after > at)
+        return np.where(known, self.ranks[place], NO_RANK)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' tokens in one array, and how many each word has."""
         lengths = np.array([len(w) for w in words])
         symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         of = np.repeat(np.arange(len(words)), lengths)
-        done = []
+        done, ranks = [], self.pair_ranks(symbols, of, np.arange(len(symbols)))
         while len(symbols):
-            ranks = self.pair_ranks(symbols, of)
             starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
             sizes = np.diff(np.append(starts, len(of)))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
@@ -98,11 +109,15 @@ class BytePairs:
             new_run = np.append(True, np.diff(chosen) > 1)[:len(chosen)]
             run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(chosen)), 0))
             chosen = chosen[(np.arange(len(chosen)) - run_start) % 2 == 0]
-            symbols = symbols.copy()
             symbols[chosen] = self.merged[ranks[chosen]]
             stay = ~finished
             stay[chosen + 1] = False
-            symbols, of = symbols[stay], of[stay]
+            place = np.cumsum(stay) - 1
+            symbols, of, ranks = symbols[stay], of[stay], ranks[stay]
+            touched = np.zeros(len(symbols), bool)
+            touched[place[chosen]] = touched[np.maximum(place[chosen] - 1, 0)] = True
+            changed = np.flatnonzero(touched)
+            ranks[changed] = self.pair_ranks(symbols, of, changed)
         of, symbols = (np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         return symbols[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(words))
 
@@ -112,24 +127,22 @@ class BytePairs:
             self.forget()
         split = [self.words(t) for t in texts]
         words = [w for ws in split for w in ws]
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            tokens, lengths = self.merge([w.encode() for w in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        before = len(self.known)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self.known) > before:
+            tokens, lengths = self.merge([w.encode() for w in islice(self.known, before, None)])
             self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.tokens = np.concatenate([self.tokens, tokens])
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sizes = np.concatenate([[0], np.cumsum(self.lengths[at])])
         ends = sizes[np.cumsum([len(ws) for ws in split])] if split else sizes[:0]
         return self.tokens[ragged(self.starts[at], self.lengths[at])], np.diff(ends, prepend=0)
 
     def decode(self, tokens: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ``counts`` tokens; bytes that are not UTF-8 become U+FFFD."""
-        lengths = self.piece_lengths[tokens]
-        flat = self.piece_bytes[ragged(self.piece_starts[tokens], lengths)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)] if len(counts) else np.zeros(0, np.int64)
-        return [flat[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        ends = np.cumsum(counts).tolist()
+        pieces = [self.pieces[i] for i in tokens.tolist()]
+        return [b"".join(pieces[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends[:-1]], ends)]
 
 
 def byte_pair_columns(spark: SparkSession, tokenizer_file: str):

@@ -108,13 +108,12 @@ def common_lines(lines: DataFrame, index: DataFrame, min_documents: int = MIN_DO
 
 def mark_common_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> tuple[DataFrame, Column]:
-    """The documents with one more column, and an expression for (text, n_lines, n_dropped) without common lines."""
+    """The documents joined with their common lines, and an expression for (text, n_lines, n_dropped) without these."""
     lines = cut_lineage(documents.select(F.col(id_col).alias("id"), F.explode(_distinct_hashes(min_length)(F.col(text_col))).alias("hash")),
                         "lines")
-    found = (common_lines(lines, build_line_index(lines), min_documents).groupBy("id").agg(F.collect_set("hash").alias("_common_lines"))
-             .withColumnRenamed("id", "_lines_of"))
-    joined = documents.join(found, documents[id_col].eqNullSafe(found["_lines_of"]), "left").drop("_lines_of")
-    return joined, _without(min_length)(F.col(text_col), F.col("_common_lines"))
+    found = (common_lines(lines, build_line_index(lines), min_documents).groupBy("id").agg(F.collect_set("hash").alias("common")))
+    joined = documents.join(found, documents[id_col].eqNullSafe(found["id"]), "left")
+    return joined, _without(min_length)(documents[text_col], found["common"])
 
 
 def drop_common_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -127,10 +126,10 @@ def drop_common_lines(documents: DataFrame, id_col: str = "doc_id", text_col: st
     columns are ignored.
     """
     joined, result = mark_common_lines(documents, id_col, text_col, min_documents, min_length)
-    return joined.select(id_col, result.alias("_result")).select(id_col, "_result.*")
+    return joined.select(documents[id_col], result.alias("_result")).select(id_col, "_result.*")
 
 
 def replace_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all other columns unchanged, with the common lines gone from their texts."""
     joined, result = mark_common_lines(documents, id_col, text_col)
-    return joined.withColumn(text_col, result["text"]).select(documents.columns)
+    return joined.select([result["text"].alias(c) if c == text_col else documents[c] for c in documents.columns])

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from semcat.llm.fitting import fit_logistic
 from semcat.llm.texts import id_remainder, labelled_sample, text_blocks
 from semcat.session import cut_lineage
 
@@ -146,20 +147,6 @@ def passage_differences(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the last coefficient is the intercept."""
-    a = np.column_stack([x, np.ones(len(x))])
-    beta = np.zeros(a.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(a @ beta, -30, 30)))
-        gradient = a.T @ (p - y) + 1e-2 * beta
-        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(len(beta)), gradient)
-        beta = beta - np.clip(step, -20, 20)
-        if np.abs(step).max() < 1e-8:
-            break
-    return beta
-
-
 def toxicity_scorer(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS):
     """Train both models and return a column function from a text to its probability of being toxic.
