@@ -349,13 +349,17 @@ def mask_for_caller(df: DataFrame, caller: str, caller_roles: Sequence[str], sen
     """Rows of ``df`` as ``caller`` sees them: sensitive columns masked unless an exempt role is held.
 
     Text is masked character-wise (letters to X/x, digits to n); other types
-    become NULL.
+    become NULL. Column names match in any letter case; an unknown one is an
+    error, so that a misspelt policy never leaves a column readable.
     """
+    hidden = {name.lower() for name in sensitive}
+    if unknown := hidden - {name.lower() for name in df.columns}:
+        raise ValueError(f"no such columns to mask: {sorted(unknown)}")
     exempt = bool(set(caller_roles) & set(exempt_roles))
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if f.name in sensitive and not exempt:
+        if f.name.lower() in hidden and not exempt:
             c = mask_text(c) if f.dataType.simpleString() == "string" else F.lit(None).cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(F.lit(caller).alias("caller"), *cols)

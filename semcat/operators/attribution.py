@@ -9,24 +9,22 @@ Spark has no multi-pattern substring join; as a theta join it would compare
 every log row with every view. Instead each task scans its texts once with an
 Aho-Corasick automaton over all view names (pyahocorasick, in C), inside
 ``mapInPandas`` so rows move in Arrow batches. The name list is the catalog's
-view list: it is counted first and shipped to tasks only below
-``max_broadcast_names``; beyond that, the match runs as a distributed equi-join
-of text n-grams with name prefixes, verified per candidate.
+view list; a very long one is split into lists of ``NAMES_PER_PASS`` names, and
+the texts are scanned once per list.
 """
 
 from __future__ import annotations
 
 import hashlib
-from typing import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from semcat.session import cut_lineage
-
-MAX_BROADCAST_NAMES = 200_000
+NAMES_PER_PASS = 200_000
 WORD_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_")
 
 
@@ -168,67 +166,38 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
-def _bounded_names(names: DataFrame, column: str, limit: int) -> list[str] | None:
-    """The distinct names, or None when there are more than ``limit`` of them."""
+def _name_lists(names: DataFrame, column: str, per_list: int) -> Iterator[list[str]]:
+    """The distinct names in sorted lists of about ``per_list``, so that a task never holds a larger automaton."""
     distinct = names.select(column).filter(F.col(column).isNotNull() & (F.length(column) > 0)).distinct()
-    head = distinct.limit(limit + 1).collect()
-    if len(head) > limit:
-        return None
-    return sorted(r[0] for r in head)
+    lists = -(-distinct.count() // per_list)
+    for k in range(lists):
+        yield sorted(r[0] for r in distinct.filter(F.pmod(F.xxhash64(column), F.lit(lists)) == k).toLocalIterator())
+
+
+def _match_lists(log: DataFrame, names: DataFrame, column: str, text_col: str, keep: Sequence[str],
+                 schema: T.StructType, matcher, per_list: int) -> DataFrame:
+    """Matches of every list of names together; names match independently of each other."""
+    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
+    found = [src.mapInPandas(matcher(listed, text_col, keep, schema), schema)
+             for listed in _name_lists(names, column, per_list) if listed]
+    return reduce(DataFrame.unionByName, found) if found else log.sparkSession.createDataFrame([], schema)
 
 
 def match_full_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequence[str],
-                     max_broadcast_names: int = MAX_BROADCAST_NAMES) -> DataFrame:
+                     names_per_pass: int = NAMES_PER_PASS) -> DataFrame:
     """(keep..., view_fqn, whole_name) for every name occurring in ``text_col``.
 
     ``names`` has a ``view_fqn`` column; ``text_col`` should already be
-    upper-cased if the match is meant to ignore case.
+    upper-cased if the match is meant to ignore case. Texts are scanned once per
+    ``names_per_pass`` names.
     """
     schema = T.StructType([log.schema[c] for c in keep]
                           + [T.StructField("view_fqn", T.StringType()), T.StructField("whole_name", T.BooleanType())])
-    listed = _bounded_names(names, "view_fqn", max_broadcast_names)
-    if listed is None:
-        return _match_by_ngrams(log, names, text_col, keep)
-    if not listed:
-        return log.sparkSession.createDataFrame([], schema)
-    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
-    return src.mapInPandas(_substring_matcher(listed, text_col, keep, schema), schema)
+    return _match_lists(log, names, "view_fqn", text_col, keep, schema, _substring_matcher, names_per_pass)
 
 
 def match_bare_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequence[str],
-                     max_broadcast_names: int = MAX_BROADCAST_NAMES) -> DataFrame:
+                     names_per_pass: int = NAMES_PER_PASS) -> DataFrame:
     """(keep..., view_key) for every name matching ``text_col`` like ILIKE '%name%'."""
     schema = T.StructType([log.schema[c] for c in keep] + [T.StructField("view_key", T.StringType())])
-    listed = _bounded_names(names, "view_key", max_broadcast_names)
-    if listed is None:
-        raise ValueError(f"more than {max_broadcast_names} distinct bare names; raise max_broadcast_names")
-    if not listed:
-        return log.sparkSession.createDataFrame([], schema)
-    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
-    return src.mapInPandas(_wildcard_matcher(listed, text_col, keep, schema), schema)
-
-
-def _match_by_ngrams(log: DataFrame, names: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
-    """Exact substring match as an equi-join, for name lists too large to ship to every task.
-
-    Every text position yields its g-gram (g = the shortest name length, at
-    most 8); each name is keyed by its first g characters. Candidate (row,
-    position, name) triples from the equi-join are verified against the text.
-    """
-    nm = names.select("view_fqn").filter(F.length("view_fqn") > 0).distinct()
-    g = min(8, nm.agg(F.min(F.length("view_fqn"))).first()[0])
-    keyed = nm.withColumn("_gram", F.substring("view_fqn", 1, g))
-    # row ids are generated once and written, so both branches below see the same numbering after a retry
-    rows = cut_lineage(log.select(*keep, text_col).withColumn("_rid", F.monotonically_increasing_id()), "log-rows")
-    grams = rows.select("_rid", F.posexplode(F.expr(
-        f"transform(sequence(1, greatest(length({text_col}) - {g} + 1, 1)), i -> substr({text_col}, i, {g}))"
-    )).alias("_pos", "_gram"))
-    cand = grams.join(keyed, "_gram")
-    checked = cand.join(rows, "_rid").filter(
-        F.expr(f"substr({text_col}, _pos + 1, length(view_fqn)) = view_fqn"))
-    word = "[A-Za-z0-9_]"
-    before = F.expr(f"_pos = 0 OR NOT substr({text_col}, _pos, 1) RLIKE '^({word}|\\\\.)$'")
-    after = F.expr(f"NOT substr({text_col}, _pos + 1 + length(view_fqn), 1) RLIKE '^{word}$'")
-    return (checked.withColumn("_w", before & after)
-            .groupBy("_rid", *keep, "view_fqn").agg(F.bool_or("_w").alias("whole_name"))
-            .select(*keep, "view_fqn", "whole_name"))
+    return _match_lists(log, names, "view_key", text_col, keep, schema, _wildcard_matcher, names_per_pass)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semcat.functions import rules
@@ -122,19 +122,21 @@ def apply_column_edits(view_columns: DataFrame, edits: DataFrame) -> DataFrame:
     keys = ["_fqn", "_table_u", "_col_l"]
     row_key = [*COLUMN_KEY]
     hit = target.select(*row_key, *keys, "human_description", "semantic_role").distinct().join(e, keys)
-    order = Window.partitionBy(*row_key).orderBy("acted_at", "action_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    prev_hd = F.coalesce(F.last("_e_hd", ignorenulls=True).over(before), F.col("human_description"))
-    prev_role = F.coalesce(F.last("_e_role", ignorenulls=True).over(before), F.col("semantic_role"))
-    hit = hit.withColumn("_prev_hd", prev_hd).withColumn("_prev_role", prev_role)
-    new_hd = F.coalesce(F.col("_e_hd"), F.col("_prev_hd"))
-    new_role = F.coalesce(F.col("_e_role"), F.col("_prev_role"))
-    changes = (F.coalesce(new_hd, F.lit("")) != F.coalesce(F.col("_prev_hd"), F.lit(""))) | \
-        ~new_role.eqNullSafe(F.col("_prev_role"))
-    hit = hit.withColumn("_changes", changes).withColumn("_new_hd", new_hd).withColumn("_new_role", new_role)
-    last_change = hit.filter("_changes").groupBy(*row_key).agg(
-        F.max_by(F.struct("_new_hd", "_new_role", "actor", "acted_at"),
-                 F.struct("acted_at", "action_id")).alias("_c"))
+    # an edit that changes nothing leaves no trace, so the edits of a column are applied one after the other
+    steps = hit.groupBy(*row_key, "human_description", "semantic_role").agg(F.sort_array(F.collect_list(
+        F.struct("acted_at", "action_id", "actor", "_e_hd", "_e_role"))).alias("_steps"))
+    none = lambda c: F.lit(None).cast(hit.schema[c].dataType)
+    start = F.struct(F.col("human_description").alias("_new_hd"), F.col("semantic_role").alias("_new_role"),
+                     none("actor").alias("actor"), none("acted_at").alias("acted_at"))
+
+    def edit(now, step):
+        text, role = F.coalesce(step["_e_hd"], now["_new_hd"]), F.coalesce(step["_e_role"], now["_new_role"])
+        changes = (F.coalesce(text, F.lit("")) != F.coalesce(now["_new_hd"], F.lit(""))) | ~role.eqNullSafe(now["_new_role"])
+        return F.when(changes, F.struct(text.alias("_new_hd"), role.alias("_new_role"), step["actor"].alias("actor"),
+                                        step["acted_at"].alias("acted_at"))).otherwise(now)
+
+    last_change = (steps.select(*row_key, F.aggregate("_steps", start, edit).alias("_c"))
+                   .where(F.col("_c.acted_at").isNotNull()))
     out = cols.join(last_change, row_key, "left")
     changed = F.col("_c").isNotNull()
     return out.select(

@@ -206,8 +206,7 @@ def store_domain_suggestions(domains: DataFrame, suggestions: DataFrame, created
         F.col("domain").alias("ai_suggested_domain"), F.col("confidence").alias("ai_confidence_score"),
         F.lit(None).cast("string").alias("human_confirmed_domain"), F.lit(None).cast("string").alias("steward_user"),
         ntz(created_at).alias("created_at"))
-    cols = new_rows.columns
-    return kept.select(*cols).unionByName(new_rows)
+    return kept.select(*domains.columns).unionByName(new_rows, allowMissingColumns=True)
 
 
 def confirm_domains(domains: DataFrame, confirmations: DataFrame) -> DataFrame:

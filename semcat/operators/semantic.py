@@ -234,7 +234,7 @@ def _table_frame(view: SemanticView, table: str, members: list[Member], keys: se
 def _plan_table_group(view: SemanticView, root: str, dims: list[Member], metrics: list[Member],
                       filters: Mapping[str, Sequence[Column]]) -> DataFrame:
     """Aggregate the metrics of one table by the dimensions, joining parents eagerly pre-aggregated."""
-    tree = view.join_tree(root, [d.table for d in dims])
+    tree = view.join_tree(root, [*(d.table for d in dims), *filters])
     keys_of: dict[str, set[str]] = {root: set()}
     for rel in tree:
         keys_of.setdefault(rel.child, set()).update(c for c, _ in rel.pairs)
@@ -267,7 +267,7 @@ def _plan_table_group(view: SemanticView, root: str, dims: list[Member], metrics
     cur = root_df
     resolved = [f"m::{d.name}" for d in root_members]
     first = True
-    for rel in tree:
+    for i, rel in enumerate(tree):
         pending = [c for c in cur.columns if "__" in c and not c.startswith("m::")]
         group_cols = list(dict.fromkeys(resolved + pending))
         if metrics:
@@ -278,12 +278,11 @@ def _plan_table_group(view: SemanticView, root: str, dims: list[Member], metrics
         parent_members = [d for d in dims if d.table == rel.parent]
         parent_df = _table_frame(view, rel.parent, parent_members, keys_of[rel.parent], filters)
         cond = [cur[_col_name(rel.child, c)] == parent_df[_col_name(rel.parent, p)] for c, p in rel.pairs]
-        how = "inner" if rel.join_type == "inner" else "left"
+        how = "inner" if rel.join_type == "inner" or filters.get(rel.parent) else "left"
         cur = cur.join(parent_df, on=cond, how=how)
-        drop = [_col_name(rel.child, c) for c, _ in rel.pairs]
-        drop += [_col_name(rel.parent, p) for _, p in rel.pairs
-                 if not any(r.child == rel.parent and _col_name(rel.parent, p) == _col_name(r.child, c2)
-                            for r in tree for c2, _ in r.pairs)]
+        later = {_col_name(r.child, c) for r in tree[i + 1:] for c, _ in r.pairs}
+        used = [_col_name(t, c) for pair in rel.pairs for t, c in zip((rel.child, rel.parent), pair)]
+        drop = [c for c in used if c not in later]
         cur = cur.drop(*drop)
         resolved += [f"m::{d.name}" for d in parent_members]
 
@@ -317,7 +316,8 @@ def query(view: SemanticView, dimensions: Sequence[str] = (), metrics: Sequence[
 
     ``filters`` maps a table alias to row predicates applied to that table
     before any join or aggregation (a period filter on an unselected
-    dimension). ``where`` is applied to the aggregated result and sees only
+    dimension). Rows of child tables whose parent fails the predicate are left
+    out, so every metric's table must be the filtered one or below it. ``where`` is applied to the aggregated result and sees only
     selected members, so on a metric it acts as HAVING.
     """
     if not dimensions and not metrics:
@@ -351,11 +351,12 @@ def _combine(parts: list[DataFrame], dims: list[str], metrics: list[str]) -> Dat
     (which treats NULL keys as equal) is a null-safe full outer join done
     with a single shuffle of already-aggregated rows.
     """
+    types = {f.name: f.dataType for p in parts for f in p.schema}
     aligned = []
     for p in parts:
         cols = [F.col(d) for d in dims]
         for m in metrics:
-            cols.append(F.col(m) if m in p.columns else F.lit(None).cast("double").alias(m))
+            cols.append(F.col(m) if m in p.columns else F.lit(None).cast(types[m]).alias(m))
         aligned.append(p.select(*cols))
     union = aligned[0]
     for p in aligned[1:]:

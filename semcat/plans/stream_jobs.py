@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from semcat.operators import discovery
 from semcat.session import new_work_dir
-from semcat.sources.tables import Tables
+from semcat.sources.tables import Tables, table_path
 from semcat.streaming.routing_stream import read_routes, start_routing_stream
 from semcat.streaming.usage_stream import read_usage_sink, start_usage_stream
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A file stream over the stored table ``name`` of ``folder``, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+    """A file stream over the stored table ``name`` of ``folder``, one file per micro-batch.
+
+    The table may be one file or a folder of them; only a pattern path accepts both.
+    """
+    pattern = table_path(folder, f"[{name[0]}]{name[1:]}")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pattern)
 
 
 def stream_daily_usage(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

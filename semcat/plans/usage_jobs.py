@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS
 from semcat.operators import catalog, scorecard, usage
-from semcat.session import new_work_dir
+from semcat.session import cut_lineage, new_work_dir
 from semcat.sources.sinks import write_table
 from semcat.sources.tables import Tables, table_path
 
@@ -96,21 +96,17 @@ def refresh_usage_job(spark: SparkSession, folder: str, target: str | None = Non
     """Run the usage refresh twice from an empty table and write the resulting usage table."""
     log, reg = _log_and_registry(spark, folder)
     target = target or new_work_dir(spark, "usage")
-    table = usage.empty_usage(spark)
-    for i, run_at in enumerate((FIRST_REFRESH, END_OF_LOG)):
-        table = usage.refresh_usage(table, reg, log, run_at)
-        path = f"{target}/run={i}"
-        write_table(table, path)
-        table = spark.read.parquet(path)
-    return table
+    first = cut_lineage(usage.refresh_usage(usage.empty_usage(spark), reg, log, FIRST_REFRESH), "usage-first-run")
+    write_table(usage.refresh_usage(first, reg, log, END_OF_LOG), target)
+    return spark.read.parquet(target)
 
 
 REFRESH_USAGE_JOB_SQL = DAILY_USAGE_SQL.replace(
     "start_time >= TIMESTAMP '2026-10-24 00:00:00'", "start_time >= TIMESTAMP '2026-10-17 00:00:00'")
 
 
-def merge_usage_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Bare-name usage over 168 hours upserted into the usage table from an earlier run."""
+def merge_usage_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bare-name usage over 168 hours upserted into the usage table from an earlier run, written as the new table."""
     log, reg = _log_and_registry(spark, folder)
     week = dt.timedelta(hours=168)
     existing = usage.usage_by_name(log, reg, MERGE_EXISTING_AT - week, MERGE_EXISTING_AT, full_counts=True)
@@ -118,7 +114,9 @@ def merge_usage_job(spark: SparkSession, folder: str) -> DataFrame:
                                "query_count", "unique_users", "answered_count", "unanswered_count",
                                F.lit(None).cast("double").alias("avg_human_score"))
     fresh = usage.usage_by_name(log, reg, NEXT_DAY - week, NEXT_DAY)
-    return usage.merge_usage(existing, fresh)
+    target = target or new_work_dir(spark, "usage")
+    write_table(usage.merge_usage(existing, fresh), target)
+    return spark.read.parquet(target)
 
 
 def daily_usage_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +57,7 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def expand_to_fixpoint(seed: DataFrame, step, purpose: str, max_levels: int = 64) -> DataFrame:
+def expand_to_fixpoint(seed: DataFrame, step, purpose: str) -> DataFrame:
     """Grow a relation level by level until a level adds nothing.
 
     ``seed`` is level 1; ``step(frontier, known, level)`` returns the rows of
@@ -68,12 +69,11 @@ def expand_to_fixpoint(seed: DataFrame, step, purpose: str, max_levels: int = 64
     spark = seed.sparkSession
     work = new_work_dir(spark, purpose)
     seed.write.parquet(f"{work}/level=1")
-    for level in range(2, max_levels + 1):
+    for level in count(2):
         frontier = spark.read.parquet(f"{work}/level={level - 1}")
         known = spark.read.parquet(work)
         nxt = step(frontier, known.drop("level"), level)
         path = f"{work}/level={level}"
         nxt.write.parquet(path)
         if spark.read.parquet(path).isEmpty():
-            break
-    return spark.read.parquet(work)
+            return spark.read.parquet(work)

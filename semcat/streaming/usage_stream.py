@@ -4,7 +4,7 @@ The hourly re-poll of a trailing window becomes a stream whose lateness bound
 is the look-back: rows up to ``lateness`` behind the latest event time seen are
 still counted; older ones are dropped once their day's state is evicted.
 
-Plan: event-time watermark on the day of ``start_time`` -> re-deliveries dropped with
+Plan: event-time watermark on ``start_time`` -> re-deliveries dropped with
 ``dropDuplicatesWithinWatermark(query_id)`` (state bounded by the watermark)
 -> attribution to views (the batch job's Aho-Corasick matcher, a stateless map)
 -> per (view, day) aggregate in update mode. Distinct users are kept exactly as
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from semcat.functions.names import VIEW_PARTS
 from semcat.operators.attribution import match_full_names
 from semcat.operators.catalog import deployed_view_names
-from semcat.operators.usage import LOG_KEEP, USAGE_COLUMNS
+from semcat.operators.usage import LOG_KEEP, USAGE_COLUMNS, empty_usage
 
 KEY = (*VIEW_PARTS, "query_date")
 
@@ -35,20 +35,22 @@ KEY = (*VIEW_PARTS, "query_date")
 def usage_updates(log_stream: DataFrame, registry: DataFrame, lateness: str = "8 days") -> DataFrame:
     """Streaming (view, day) usage counts in update mode; ``log_stream`` is a streaming query log."""
     views = deployed_view_names(registry)
-    # the event time is the calendar day of the zone-less start time, so days never shift with the session zone
-    events = (log_stream.withColumn("_day", F.to_date("start_time").cast("timestamp"))
-              .withWatermark("_day", lateness)
+    # the zone-less start time is read as UTC, so days never shift with the session zone
+    start, day = F.col("start_time"), F.lit(86400)
+    seconds = F.unix_date(F.to_date(start)) * day.cast("long") + F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start)
+    events = (log_stream.withColumn("_at", F.timestamp_seconds(seconds))
+              .withWatermark("_at", lateness)
               .dropDuplicatesWithinWatermark(["query_id"]))
-    src = events.select(*LOG_KEEP, "_day", F.upper("query_text").alias("_text"))
-    linked = match_full_names(src, views, "_text", (*LOG_KEEP, "_day"))
+    src = events.select(*LOG_KEEP, "_at", F.upper("query_text").alias("_text"))
+    linked = match_full_names(src, views, "_text", (*LOG_KEEP, "_at"))
     status = F.col("execution_status")
-    counts = linked.groupBy("_day", "view_fqn").agg(
+    counts = linked.groupBy(F.window("_at", "1 day").alias("_day"), "view_fqn").agg(
         F.count(F.lit(1)).alias("query_count"),
         F.size(F.collect_set("user_name")).cast("long").alias("unique_users"),
         F.count_if(status == "SUCCESS").alias("answered_count"),
         F.count_if(status.isNotNull() & (status != "SUCCESS")).alias("unanswered_count"),
     )
-    return counts.select("view_fqn", F.to_date("_day").alias("query_date"), "query_count",
+    return counts.select("view_fqn", F.date_from_unix_date((F.unix_seconds("_day.start") / day).cast("int")).alias("query_date"), "query_count",
                          "unique_users", "answered_count", "unanswered_count")
 
 
@@ -56,6 +58,8 @@ def start_usage_stream(log_stream: DataFrame, registry: DataFrame, sink: str, ch
                        lateness: str = "8 days", trigger: dict | None = None) -> StreamingQuery:
     """Run the usage stream into ``sink`` with its progress in ``checkpoint``."""
     views = deployed_view_names(registry).select("view_fqn", *VIEW_PARTS)
+    # a first, empty batch, so that the table can be read before any row arrives
+    empty_usage(log_stream.sparkSession).write.mode("overwrite").parquet(f"{sink}/batch_id=-1")
     updates = usage_updates(log_stream, registry, lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -165,3 +165,29 @@ def test_bucketed_tables_join_without_shuffle(spark, sf001, tmp_path):
         assert {r[0]: r[1] for r in df.collect()} == pytest.approx({r[0]: r[1] for r in flat.collect()})
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_period_on_a_parent_table_limits_every_metric(spark):
+    """Lines of orders outside the period do not count, with or without a parent dimension or metric."""
+    from pyspark.sql import functions as F
+
+    from semcat.operators import semantic as sq
+
+    orders = spark.createDataFrame([(1, "A", 10, 1), (2, "B", 20, 5), (3, "A", 40, 5)], "ok long, seg string, price int, month int")
+    lines = spark.createDataFrame([(1, 1), (1, 2), (2, 4), (3, 8), (None, 16)], "lk long, qty int")
+    view = sq.SemanticView({"orders": orders, "lines": lines}, (sq.Relationship.of("lines", "lk", "orders", "ok"),))
+    period = {"orders": [F.col("month") == 5]}
+    assert sq.query(view, [], ["qty_sum"], filters=period).first()[0] == 12
+    rows = {tuple(r) for r in sq.query(view, ["seg"], ["qty_sum", "price_sum"], filters=period).collect()}
+    assert rows == {("A", 8, 40), ("B", 4, 20)}
+
+
+def test_two_joins_can_share_a_key_column(spark):
+    from semcat.operators import semantic as sq
+
+    facts = spark.createDataFrame([(1, 5), (2, 7)], "k long, v int")
+    one = spark.createDataFrame([(1, "x"), (2, "y")], "ak long, a string")
+    two = spark.createDataFrame([(1, "p"), (2, "p")], "bk long, b string")
+    view = sq.SemanticView({"f": facts, "one": one, "two": two}, (
+        sq.Relationship.of("f", "k", "one", "ak"), sq.Relationship.of("f", "k", "two", "bk")))
+    assert {tuple(r) for r in sq.query(view, ["a", "b"], ["v_sum"]).collect()} == {("x", "p", 5), ("y", "p", 7)}
