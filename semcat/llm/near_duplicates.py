@@ -138,6 +138,8 @@ def near_links(prints: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     if threshold > THRESHOLD:
         raise ValueError(f"the anchors find differences of at most {THRESHOLD} bits")
     schema = "anchor long, print long"
+    # each print becomes well over a hundred rows, so even a small table is dealt to many tasks first
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     homes = prints.mapInArrow(_anchors(False), schema).select("anchor").distinct()
     met = prints.mapInArrow(_anchors(True), schema).join(homes, "anchor", "left_semi")
     return met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(threshold), "a long, b long").distinct()
