@@ -17,6 +17,8 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,9 +194,14 @@ def request_access(requests: DataFrame, actions: DataFrame, domains: DataFrame)
         "action_id", F.lit("ERROR").alias("outcome"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("string").alias("steward_user"))
     outcomes = ok.unionByName(errors)
+    return outcomes, _pending_rows(resolved.filter(created).withColumnRenamed("_new_id", "request_id"))
+
+
+def _pending_rows(created: DataFrame) -> DataFrame:
+    """Request-table rows of newly created requests."""
     parts = F.split(F.col("view_fqn"), r"\.", -1)
-    new_rows = resolved.filter(created).select(
-        F.col("_new_id").alias("request_id"), F.col("user_name").alias("requestor_user"),
+    return created.select(
+        "request_id", F.col("user_name").alias("requestor_user"),
         F.element_at(parts, 1).alias("view_catalog"), F.element_at(parts, 2).alias("view_schema"),
         F.element_at(parts, 3).alias("view_name"), "justification",
         F.coalesce(blank_to_null(F.col("sensitivity_level")), F.lit("MEDIUM")).alias("sensitivity_level"),
@@ -202,7 +209,6 @@ def request_access(requests: DataFrame, actions: DataFrame, domains: DataFrame)
         F.lit(None).cast("string").alias("reviewed_by"), F.lit(None).cast("timestamp_ntz").alias("reviewed_at"),
         F.lit(None).cast("string").alias("reviewer_notes"), F.lit(False).alias("grant_executed"),
         F.lit(None).cast("string").alias("granted_role"))
-    return outcomes, new_rows
 
 
 def known_roles(grants: DataFrame) -> DataFrame:
@@ -212,9 +218,8 @@ def known_roles(grants: DataFrame) -> DataFrame:
     return named.unionByName(holders).distinct()
 
 
-def _review_events(requests: DataFrame, approvals: DataFrame | None, denials: DataFrame | None,
-                   grants: DataFrame) -> DataFrame:
-    """All review actions with their request's state and whether an approval could grant."""
+def _reviews(approvals: DataFrame | None, denials: DataFrame | None, grants: DataFrame) -> DataFrame:
+    """All review actions, and whether each could decide a request (an approval needs a known role)."""
     frames = []
     roles = known_roles(grants).withColumn("_role_ok", F.lit(True))
     if approvals is not None:
@@ -230,14 +235,28 @@ def _review_events(requests: DataFrame, approvals: DataFrame | None, denials: Da
     events = frames[0]
     for f in frames[1:]:
         events = events.unionByName(f)
+    return events
+
+
+def _review_events(requests: DataFrame, events: DataFrame, opened: DataFrame | None = None) -> DataFrame:
+    """Reviews with their request's state and their outcome.
+
+    ``opened`` (request_id, opened) tells when requests of the same batch came
+    to be, as (acted_at, action_id); earlier reviews of them are errors.
+    """
     state = requests.select("request_id", F.col("status").alias("_status"), view_fqn().alias("view_fqn"))
     events = events.join(state, "request_id", "left")
     # the first effective review of each request decides it; a min aggregate finds it without a per-request sort
     order = F.struct("acted_at", "action_id")
+    exists = F.lit(True)
+    if opened is not None:
+        events = events.join(opened, "request_id", "left")
+        exists = F.col("opened").isNull() | (order > F.col("opened"))
+    events = events.withColumn("_exists", exists).withColumn("_effective", F.col("_effective") & F.col("_exists"))
     decisive = events.groupBy("request_id").agg(F.min(F.when(F.col("_effective"), order)).alias("_decisive"))
     events = events.join(decisive, "request_id", "left")
     not_after = F.col("_decisive").isNull() | (order <= F.col("_decisive"))
-    usable = (F.col("_status") == "PENDING") & not_after
+    usable = (F.col("_status") == "PENDING") & F.col("_exists") & not_after
     outcome = (F.when(~F.coalesce(usable, F.lit(False)), "ERROR")
                .when(F.col("kind") == "DENY", "DENIED")
                .when(F.col("_effective"), "APPROVED")
@@ -278,7 +297,7 @@ def apply_reviews(requests: DataFrame, grants: DataFrame, events: DataFrame) ->
 
 def approve_access(requests: DataFrame, grants: DataFrame, approvals: DataFrame):
     """(outcomes, new requests, new grants) for APPROVE actions."""
-    events = _review_events(requests, approvals, None, grants)
+    events = _review_events(requests, _reviews(approvals, None, grants))
     outcomes = events.select("action_id", "request_id", "outcome",
                              F.when(F.col("outcome") == "APPROVED", F.col("role")).alias("granted_role"))
     new_requests, new_grants = apply_reviews(requests, grants, events)
@@ -287,16 +306,73 @@ def approve_access(requests: DataFrame, grants: DataFrame, approvals: DataFrame)
 
 def deny_access(requests: DataFrame, grants: DataFrame, denials: DataFrame):
     """(outcomes, new requests) for DENY actions."""
-    events = _review_events(requests, None, denials, grants)
+    events = _review_events(requests, _reviews(None, denials, grants))
     new_requests, _ = apply_reviews(requests, grants, events)
     return events.select("action_id", "request_id", "outcome"), new_requests
 
 
-def review_actions(requests: DataFrame, grants: DataFrame, approvals: DataFrame, denials: DataFrame):
-    """Approvals and denials together in time order: the first effective review of a request wins."""
-    events = _review_events(requests, approvals, denials, grants)
-    new_requests, new_grants = apply_reviews(requests, grants, events)
-    return events, new_requests, new_grants
+def _answer_asks(pair: pd.DataFrame) -> pd.DataFrame:
+    """Outcomes of one user's asks for one view, in time order.
+
+    Rows at place 0 are requests that were open before; ``closed`` is
+    the place in the log where a review closes the row's request, if any does.
+    """
+    pair = pair.assign(closed=pair["closed"].astype("float64").fillna(np.inf))
+    old = pair["place"] == 0
+    held = sorted(zip(pair.loc[old, "request_id"], pair.loc[old, "closed"]), reverse=True)
+    out = []
+    asks = pair[~old].sort_values("place")
+    for action, request, place, closes in asks[["action_id", "request_id", "place", "closed"]].itertuples(index=False):
+        while held and held[-1][1] < place:
+            held.pop()
+        if held:
+            out.append((action, "ALREADY_PENDING", held[-1][0]))
+        else:
+            held.append((request, closes))
+            out.append((action, "CREATED", request))
+    return pd.DataFrame(out, columns=["action_id", "outcome", "request_id"])
+
+
+def process_actions(requests: DataFrame, grants: DataFrame, asks: DataFrame, approvals: DataFrame,
+                    denials: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(outcomes, new requests, new grants) after all access actions, each seeing the effect of earlier ones.
+
+    A user whose request was decided can ask again, and a review fails when
+    its request does not exist yet. A new request's id is the greatest old id
+    plus its action's place in the log, so no id depends on another's outcome
+    and each user and view can be worked through on its own.
+    """
+    reviews = _reviews(approvals, denials, grants)
+    log = asks.select("action_id", "acted_at").unionByName(reviews.select("action_id", "acted_at"))
+    places = dense_sequence(log, ["acted_at", "action_id"], "place").select("action_id", "place")
+    a = asks.join(places, "action_id").select(
+        "action_id", "acted_at", "place", F.upper("actor").alias("user_name"), F.upper("view_fqn").alias("view_fqn"),
+        "justification", "sensitivity_level", F.coalesce(is_three_part(F.col("view_fqn")), F.lit(False)).alias("_valid"),
+        (F.col("place") + _max_id(requests, "request_id")).alias("request_id"))
+    columns = ["user_name", "view_fqn", "request_id", "action_id", "place"]
+    open_before = requests.filter(F.col("status") == "PENDING").select(
+        F.upper("requestor_user").alias("user_name"), view_fqn().alias("view_fqn"), "request_id",
+        F.lit(None).cast("bigint").alias("action_id"), F.lit(0).cast("bigint").alias("place"))
+    closing = reviews.filter("_effective").join(places, "action_id").select(
+        F.col("request_id").alias("_reviewed"), F.col("place").alias("_at"))
+    candidates = open_before.unionByName(a.filter("_valid").select(*columns))
+    candidates = (candidates.join(closing, (F.col("request_id") == F.col("_reviewed")) & (F.col("_at") > F.col("place")), "left")
+                  .groupBy(*columns).agg(F.min("_at").alias("closed")))
+    answered = cut_lineage(candidates.groupBy("user_name", "view_fqn").applyInPandas(
+        _answer_asks, "action_id bigint, outcome string, request_id bigint"), "access-asks")
+    created = a.join(answered.filter(F.col("outcome") == "CREATED").select("action_id"), "action_id")
+    opened = created.select("request_id", F.struct("acted_at", "action_id").alias("opened"))
+    all_requests = requests.unionByName(_pending_rows(created))
+    events = _review_events(all_requests, reviews, opened)
+    new_requests, new_grants = apply_reviews(all_requests, grants, events)
+    no_role = F.lit(None).cast("string").alias("granted_role")
+    kind = F.lit("REQUEST_ACCESS").alias("action_type")
+    outcomes = answered.select("action_id", kind, "request_id", "outcome", no_role).unionByName(
+        a.filter(~F.col("_valid")).select("action_id", kind, F.lit(None).cast("bigint").alias("request_id"),
+                                          F.lit("ERROR").alias("outcome"), no_role)).unionByName(
+        events.select("action_id", F.col("kind").alias("action_type"), "request_id", "outcome",
+                      F.when(F.col("outcome") == "APPROVED", F.col("role")).alias("granted_role")))
+    return outcomes, new_requests, new_grants
 
 
 # ------------------------------------------------------------ reporting

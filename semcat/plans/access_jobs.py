@@ -151,25 +151,15 @@ def deny_access(spark: SparkSession, folder: str, target: str | None = None) ->
 def process_access_actions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply request, approve and deny actions in time order; write new requests and grants.
 
-    New requests of the batch are created first, so a later approval or
-    denial in the same batch can refer to them. Returns one outcome row per
-    action.
+    Returns one outcome row per action.
     """
     t, requests, actions = _requests_and_actions(spark, folder)
-    req_outcomes, new_rows = access.request_access(requests, act.raw_actions_of(actions, "REQUEST_ACCESS"),
-                                                   t.view_domains)
-    all_requests = requests.unionByName(new_rows)
-    events, new_requests, new_grants = access.review_actions(
-        all_requests, t.privilege_grants, act.raw_actions_of(actions, "APPROVE"),
-        act.raw_actions_of(actions, "DENY"))
+    outcomes, new_requests, new_grants = access.process_actions(
+        requests, t.privilege_grants, *(act.raw_actions_of(actions, kind) for kind in ("REQUEST_ACCESS", "APPROVE", "DENY")))
     target = target or new_work_dir(spark, "access")
     write_table(new_requests, f"{target}/access_requests")
     write_table(new_grants, f"{target}/privilege_grants")
-    reviews = events.select("action_id", F.col("kind").alias("action_type"), "request_id", "outcome",
-                            F.when(F.col("outcome") == "APPROVED", F.col("role")).alias("granted_role"))
-    requested = req_outcomes.select("action_id", F.lit("REQUEST_ACCESS").alias("action_type"), "request_id",
-                                    "outcome", F.lit(None).cast("string").alias("granted_role"))
-    return requested.unionByName(reviews)
+    return outcomes
 
 
 # ------------------------------------------------------------ the same results in plain SQL

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from semcat.plans import access_jobs as aj
 from semcat.plans import discovery_jobs as dj
@@ -92,6 +93,78 @@ def test_approve_and_deny_sequences(spark, data_root, scale):
         assert got == expected, kind
 
 
+def _process_one_by_one(requests, roles, actions):
+    """Outcomes of (action_id, kind, user, view, request_id, role) in time order; ids follow the place in the log."""
+    state = {i: (user, view, status) for i, user, view, status in requests}
+    top = max(state, default=0)
+    out = {}
+    for place, (action, kind, user, view, request, role) in enumerate(actions, 1):
+        if kind == "REQUEST_ACCESS":
+            if not _three_parts(view):
+                out[action] = ("ERROR", None)
+                continue
+            pair = (user.upper(), view.upper(), "PENDING")
+            held = [i for i, s in state.items() if s == pair]
+            if not held:
+                state[top + place] = pair
+            out[action] = ("ALREADY_PENDING", min(held)) if held else ("CREATED", top + place)
+        elif state.get(request, "---")[2] != "PENDING":
+            out[action] = ("ERROR", request)
+        elif kind == "APPROVE" and role not in roles:
+            out[action] = ("GRANT_FAILED", request)
+        else:
+            out[action] = ("APPROVED" if kind == "APPROVE" else "DENIED", request)
+            state[request] = (*state[request][:2], out[action][0])
+    return out, {i: s[2] for i, s in state.items()}
+
+
+def _check_all_access_actions(spark, folder, target):
+    requests = brute.read(folder, "access_requests")
+    grants = brute.read(folder, "privilege_grants")
+    roles = set(grants.loc[grants["granted_on"] == "ROLE", "name"]) | \
+        set(grants.loc[grants["grantee_type"] == "ROLE", "grantee_name"])
+    log = [(r, p) for kind in ("REQUEST_ACCESS", "APPROVE", "DENY") for r, p in _actions(folder, kind)]
+    log.sort(key=lambda x: (x[0]["acted_at"], x[0]["action_id"]))
+    expected, states = _process_one_by_one(
+        [(r["request_id"], r["requestor_user"].upper(), brute.fqn(r), r["status"]) for _, r in requests.iterrows()],
+        roles - {""},
+        [(r["action_id"], r["action_type"], r["actor"], brute.val(r["view_fqn"]), brute.val(r["request_id"]),
+          (p or {}).get("grant_to_role")) for r, p in log])
+    got = {r.action_id: (r.outcome, r.request_id) for r in aj.process_access_actions(spark, folder, target).collect()}
+    assert got == expected
+    written = spark.read.parquet(f"{target}/access_requests").select("request_id", "status").collect()
+    assert {r.request_id: r.status for r in written} == states
+    return got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_all_access_actions_in_time_order(spark, data_root, scale, tmp_path):
+    _check_all_access_actions(spark, f"{data_root}/{scale}", str(tmp_path / "access"))
+
+
+def test_asking_again_after_a_denial_and_reviewing_too_early(spark, data_root, tmp_path):
+    """Made-up actions of one user on one view."""
+    source, folder = f"{data_root}/sf0.001", str(tmp_path)
+    for name in ("privilege_grants", "access_requests", "catalog_actions"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "access_requests":
+            table = table.limit(1).withColumns({
+                "request_id": F.lit(10).cast("long"), "requestor_user": F.lit("ANN"), "view_catalog": F.lit("A"),
+                "view_schema": F.lit("B"), "view_name": F.lit("C"), "status": F.lit("PENDING")})
+        if name == "catalog_actions":
+            rows = [(1, "DENY", 12), (2, "REQUEST_ACCESS", None), (3, "DENY", 10), (4, "REQUEST_ACCESS", None),
+                    (5, "DENY", 14), (6, "REQUEST_ACCESS", None), (7, "REQUEST_ACCESS", None), (8, "DENY", 18)]
+            rows = spark.createDataFrame(rows, "n long, kind string, request long")
+            table = table.limit(1).crossJoin(rows).withColumns({
+                "action_id": F.col("n"), "acted_at": F.expr("timestamp_ntz'2026-01-01' + make_dt_interval(int(n))"),
+                "actor": F.lit("ann"), "action_type": F.col("kind"), "view_fqn": F.lit("a.b.c"),
+                "request_id": F.col("request"), "payload": F.lit("{}")}).select(*table.columns)
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    got = _check_all_access_actions(spark, folder, str(tmp_path / "access"))
+    assert [got[i][0] for i in range(1, 9)] == [
+        "ERROR", "ALREADY_PENDING", "DENIED", "CREATED", "DENIED", "CREATED", "ALREADY_PENDING", "ERROR"]
+
+
 def _versions(folder):
     reg = brute.read(folder, "view_registry")
     state = {}
@@ -150,6 +223,12 @@ def test_register_views_numbers_versions_and_leaves_one_deployed(spark, data_roo
     reg["fqn"] = reg.apply(brute.fqn, axis=1)
     deployed = reg[(reg["status"] == "DEPLOYED") & reg["fqn"].isin(built)].drop_duplicates(["fqn", "version_id"])
     assert deployed.groupby("fqn").size().max() == 1
+    edges = spark.read.parquet(f"{target}/view_relationships").toPandas()
+    edges["key"] = list(zip(edges.apply(brute.fqn, axis=1), edges["version_id"]))
+    tables = {expected[r["action_id"]][:2]: p["tables"] for r, p in _actions(folder, "BUILD_VIEW") if p}
+    new = edges[edges["key"].isin(tables)]
+    assert len(new)
+    assert all({e.from_table, e.to_table} <= set(tables[e.key]) for e in new.itertuples())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
