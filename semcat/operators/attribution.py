@@ -6,21 +6,24 @@ form matches case-insensitively with ``_`` as a one-character wildcard, as SQL
 ``ILIKE '%name%'`` would.
 
 Spark has no multi-pattern substring join; as a theta join it would compare
-every log row with every view. Instead each task scans its texts once with an
-Aho-Corasick automaton over all view names (pyahocorasick, in C), inside
-``mapInPandas`` so rows move in Arrow batches. The name list is the catalog's
-view list; a very long one is split into lists of ``NAMES_PER_PASS`` names, and
-the texts are scanned once per list.
+every log row with every view. For full names, Spark first cuts each text down
+to the unbroken runs of name characters that are long enough to hold a name.
+Only these reach Python, where an Aho-Corasick automaton over all view names
+(pyahocorasick, in C) searches each distinct value of an Arrow batch once. This
+is one pass without a shuffle, so it also serves streams. The name list is the
+catalog's view list; a very long one is split into lists of ``NAMES_PER_PASS``
+names, and the texts are scanned once per list.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,27 +61,43 @@ def _whole(text: str, start: int, end: int) -> bool:
     return before_ok and after_ok
 
 
+def name_runs(text: Column, names: Sequence[str]) -> Column:
+    """The distinct runs of name characters in a text that could hold one of ``names``, with NUL between them.
+
+    Letters, digits, ``_`` and ``.`` always count as name characters, so the
+    characters around an occurrence that decide whether it is whole stay visible.
+    """
+    alphabet = WORD_CHARS.union(".", *names)
+    chars = "".join(f"\\x{{{ord(c):x}}}" for c in sorted(alphabet))
+    runs = F.regexp_extract_all(text, F.lit(f"[{chars}]{{{min(map(len, names))},}}"), F.lit(0))
+    return F.array_join(F.array_distinct(runs), "\0")
+
+
+def _search_batch(pdf: pd.DataFrame, text_col: str, find: Callable[[str], list]) -> tuple[list[int], list]:
+    """Row numbers and hits of a batch, one pair per hit; equal texts are searched once, null texts have no hit."""
+    texts = pdf[text_col].tolist()
+    found = {text: find(text) for text in set(texts) if isinstance(text, str)}
+    hits = [(row, hit) for row, text in enumerate(texts) for hit in found.get(text, ())]
+    return [row for row, _ in hits], [hit for _, hit in hits]
+
+
 def _substring_matcher(names: list[str], text_col: str, keep: Sequence[str], out_schema: T.StructType):
     key = _digest(names)
 
     def run(batches):
         automaton = name_automaton(names, key)
+
+        def find(text: str) -> list[tuple[int, bool]]:
+            found: dict[int, bool] = {}
+            for end, i in automaton.iter(text):
+                found[i] = found.get(i, False) or _whole(text, end - len(names[i]) + 1, end + 1)
+            return list(found.items())
+
         for pdf in batches:
-            row_idx, view_idx, whole = [], [], []
-            for r, text in enumerate(pdf[text_col].tolist()):
-                if not isinstance(text, str):
-                    continue
-                found: dict[int, bool] = {}
-                for end, i in automaton.iter(text):
-                    start = end - len(names[i]) + 1
-                    found[i] = found.get(i, False) or _whole(text, start, end + 1)
-                for i, w in found.items():
-                    row_idx.append(r)
-                    view_idx.append(i)
-                    whole.append(w)
-            out = pdf.iloc[row_idx][list(keep)].reset_index(drop=True)
-            out["view_fqn"] = pd.Series([names[i] for i in view_idx], dtype="object")
-            out["whole_name"] = pd.Series(whole, dtype="bool")
+            rows, hits = _search_batch(pdf, text_col, find)
+            out = pdf.iloc[rows][list(keep)].reset_index(drop=True)
+            out["view_fqn"] = pd.Series([names[i] for i, _ in hits], dtype="object")
+            out["whole_name"] = pd.Series([whole for _, whole in hits], dtype="bool")
             yield out[[f.name for f in out_schema.fields]]
 
     return run
@@ -88,14 +107,14 @@ def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_
                       wildcard: str = "_"):
     """Case-insensitive match where ``wildcard`` in a name matches any one character.
 
-    Each name is anchored on its longest wildcard-free segment; the automaton
-    finds anchor hits and the remaining characters are checked in place.
+    Each name is anchored on the wildcard-free segment that it shares with the
+    fewest other names (the longest of these); the automaton finds anchor hits
+    and the remaining characters are checked in place.
     """
     lowered = [n.lower() for n in names]
-    anchors = []
-    for n in lowered:
-        segs = [(i, s) for i, s in _segments(n, wildcard)]
-        anchors.append(max(segs, key=lambda x: len(x[1])) if segs else (0, ""))
+    segments = [list(_segments(n, wildcard)) for n in lowered]
+    shared = Counter(part for segs in segments for part in {s for _, s in segs})
+    anchors = [min(segs, key=lambda x: (shared[x[1]], -len(x[1])), default=(0, "")) for segs in segments]
 
     def fits(text: str, start: int, pattern: str) -> bool:
         if start < 0 or start + len(pattern) > len(text):
@@ -117,26 +136,22 @@ def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_
             automaton.add_word(seg, ids)
         if by_anchor:
             automaton.make_automaton()
+
+        def find(text: str) -> list[int]:
+            text = text.lower()
+            hit = set(i for i in free if len(text) >= len(lowered[i]))
+            if by_anchor:
+                for end, ids in automaton.iter(text):
+                    for i in ids:
+                        off, seg = anchors[i]
+                        if i not in hit and fits(text, end - len(seg) + 1 - off, lowered[i]):
+                            hit.add(i)
+            return sorted(hit)
+
         for pdf in batches:
-            row_idx, view_idx = [], []
-            for r, text in enumerate(pdf[text_col].tolist()):
-                if not isinstance(text, str):
-                    continue
-                text = text.lower()
-                hit = set(i for i in free if len(text) >= len(lowered[i]))
-                if by_anchor:
-                    for end, ids in automaton.iter(text):
-                        for i in ids:
-                            if i in hit:
-                                continue
-                            off, seg = anchors[i]
-                            if fits(text, end - len(seg) + 1 - off, lowered[i]):
-                                hit.add(i)
-                for i in sorted(hit):
-                    row_idx.append(r)
-                    view_idx.append(i)
-            out = pdf.iloc[row_idx][list(keep)].reset_index(drop=True)
-            out["view_key"] = pd.Series([names[i] for i in view_idx], dtype="object")
+            rows, hits = _search_batch(pdf, text_col, find)
+            out = pdf.iloc[rows][list(keep)].reset_index(drop=True)
+            out["view_key"] = pd.Series([names[i] for i in hits], dtype="object")
             yield out[[f.name for f in out_schema.fields]]
 
     return run
@@ -175,10 +190,15 @@ def _name_lists(names: DataFrame, column: str, per_list: int) -> Iterator[list[s
 
 
 def _match_lists(log: DataFrame, names: DataFrame, column: str, text_col: str, keep: Sequence[str],
-                 schema: T.StructType, matcher, per_list: int) -> DataFrame:
-    """Matches of every list of names together; names match independently of each other."""
-    src = spread_for_python(log.select(*keep, text_col) if text_col not in keep else log.select(*keep))
-    found = [src.mapInPandas(matcher(listed, text_col, keep, schema), schema)
+                 schema: T.StructType, matcher, per_list: int,
+                 searched: Callable[[Column, Sequence[str]], Column] = lambda text, names: text) -> DataFrame:
+    """Matches of every list of names together; names match independently of each other.
+
+    ``searched`` gives the part of a text that Python has to see for a list of names.
+    """
+    src = spread_for_python(log.select(*keep, F.col(text_col).alias("_searched")))
+    found = [src.select(*keep, searched(F.col("_searched"), listed).alias("_searched"))
+             .mapInPandas(matcher(listed, "_searched", keep, schema), schema)
              for listed in _name_lists(names, column, per_list) if listed]
     return reduce(DataFrame.unionByName, found) if found else log.sparkSession.createDataFrame([], schema)
 
@@ -193,7 +213,7 @@ def match_full_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequ
     """
     schema = T.StructType([log.schema[c] for c in keep]
                           + [T.StructField("view_fqn", T.StringType()), T.StructField("whole_name", T.BooleanType())])
-    return _match_lists(log, names, "view_fqn", text_col, keep, schema, _substring_matcher, names_per_pass)
+    return _match_lists(log, names, "view_fqn", text_col, keep, schema, _substring_matcher, names_per_pass, name_runs)
 
 
 def match_bare_names(log: DataFrame, names: DataFrame, text_col: str, keep: Sequence[str],

@@ -80,3 +80,23 @@ def catalog_health(tables: dict[str, DataFrame]) -> DataFrame:
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def orphan_columns(source_columns: DataFrame, view_columns: DataFrame, registry: DataFrame) -> DataFrame:
+    """Catalogued columns of tables that no view's current version uses.
+
+    A view's current version is its highest DEPLOYED one. ``in_source`` and
+    ``in_views`` tell which of the two column lists name the column.
+    """
+    def listed(columns: DataFrame, in_source: bool) -> DataFrame:
+        return columns.select(F.upper("source_table").alias("source_table"), F.upper("column_name").alias("column_name"),
+                              F.lit(in_source).alias("in_source"), F.lit(not in_source).alias("in_views"))
+
+    current = registry.filter("status = 'DEPLOYED'").groupBy(view_fqn().alias("view_fqn")).agg(
+        F.max("version_id").alias("version_id"))
+    used = view_columns.select(view_fqn().alias("view_fqn"), "version_id", F.upper("source_table").alias("source_table")) \
+        .join(current, ["view_fqn", "version_id"], "left_semi").select("source_table").distinct()
+    columns = listed(source_columns, True).unionByName(listed(view_columns, False))
+    return (columns.groupBy("source_table", "column_name")
+            .agg(F.bool_or("in_source").alias("in_source"), F.bool_or("in_views").alias("in_views"))
+            .join(used, "source_table", "left_anti"))

@@ -16,13 +16,15 @@ size bound). Beyond the bound, a q-gram index does the same as joins:
 * the equi-join of token keys with document grams yields few candidates,
   which are verified with ``instr``.
 
-Questions then join the (token, view) matches on the token, and the top views
-per question come from a per-question window with a group limit.
+Distinct question texts then join the (token, view) matches on the token, and
+the top views per text come from a window with a group limit. Every question
+takes the ranks of its text, so a question asked a thousand times is scored once.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -162,8 +164,22 @@ def top_per_question(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def rank_texts_once(questions: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rank`` applied to the distinct question texts, with its rows given to every question that asks them."""
+    asked = questions.filter(F.col("intent_text").isNotNull()).select(
+        "question_id", "intent_text", F.sha2("intent_text", 256).alias("_text"))
+    texts = asked.groupBy(F.col("_text").alias("question_id")).agg(F.first("intent_text").alias("intent_text"))
+    ranked = rank(texts).withColumnRenamed("question_id", "_text")
+    found = asked.select("question_id", "_text").distinct().join(ranked, "_text")
+    return found.select("question_id", *(c for c in ranked.columns if c != "_text"))
+
+
 def discover_views(questions: DataFrame, documents: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` views per question by the number of its tokens (repeats count) found in the document."""
+    return rank_texts_once(questions, lambda texts: _rank_documents(texts, documents, k))
+
+
+def _rank_documents(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     qt = question_tokens(questions)
     # the documents feed the gram index, the verification and the output; build them once
     documents = cut_lineage(documents.select("view_fqn", "domain", "document"))
@@ -187,6 +203,10 @@ def discover_views_by_field(questions: DataFrame, registry: DataFrame, columns:
     either in the comment or longer than 3 characters; it earns a comment
     point when it occurs in the comment.
     """
+    return rank_texts_once(questions, lambda texts: _rank_fields(texts, registry, columns, domains, k))
+
+
+def _rank_fields(questions: DataFrame, registry: DataFrame, columns: DataFrame, domains: DataFrame, k: int) -> DataFrame:
     heads = deployed_heads(registry)
     comment = heads.select(F.concat(F.col("view_fqn"), F.lit("|c")).alias("doc_id"),
                            F.lower(F.coalesce("notes", F.lit(""))).alias("text"))

@@ -254,11 +254,13 @@ TOKEN_SPLIT = r"[^a-z0-9]+"
 
 
 def view_tokens(view_columns: DataFrame) -> DataFrame:
-    """(view_fqn, token) features of each view's name and latest tables and columns.
+    """(view_fqn, token, weight) features of each view's name and latest tables and columns.
 
     Tokens are the words of those names, ``kw:<keyword>`` for every domain
     keyword they contain, and ``rule:<domain>``, the keyword rule's choice on
-    the same names (``rule:Other`` when no keyword hits).
+    the same names (``rule:Other`` when no keyword hits). A word weighs as much
+    as the share of views without it, since names of databases and schemas that
+    all views carry tell no domain; the other features weigh 1.
     """
     latest = latest_version_per_view(view_columns.select(*VIEW_PARTS, "version_id", "source_table", "column_name"))
     fqn = F.concat_ws(".", *VIEW_PARTS)
@@ -277,11 +279,10 @@ def view_tokens(view_columns: DataFrame) -> DataFrame:
     rule = views.join(rule, "view_fqn", "left").select(
         "view_fqn", F.concat(F.lit("rule:"), F.coalesce("_d", F.lit("Other"))).alias("token"))
     words = words.distinct()
-    # words shared by most views (database, schema and id fragments) carry no domain signal
     n_views = views.count()
-    common = words.groupBy("token").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 0.5 * n_views)
-    words = words.join(common.select("token"), "token", "left_anti").select("view_fqn", "token")
-    return words.unionByName(kw).unionByName(rule).distinct()
+    share = words.groupBy("token").agg((1 - F.count(F.lit(1)) / F.lit(max(n_views, 1))).alias("weight"))
+    return words.join(share, "token").select("view_fqn", "token", "weight").unionByName(
+        kw.unionByName(rule).distinct().withColumn("weight", F.lit(1.0)))
 
 
 def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout_every: int = 5,
@@ -306,7 +307,7 @@ def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout
     labelled = ranked.withColumn("held_out", (F.col("_rank") % holdout_every) == 0).drop("_rank")
     tokens = view_tokens(view_columns)
     train = labelled.filter(~F.col("held_out") & F.col("label").isin(*allowed))
-    learned = tokens.join(train, "view_fqn").groupBy("token", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    learned = tokens.join(train, "view_fqn").groupBy("token", "label").agg(F.sum("weight").alias("n"))
     spark = domains.sparkSession
     prior_rows = [(f"rule:{d}", d, float(rule_prior)) for d in allowed]
     prior = spark.createDataFrame(prior_rows, "token string, label string, n double")
@@ -329,10 +330,10 @@ def learn_domain_classifier(domains: DataFrame, view_columns: DataFrame, holdout
                   .join(labelled.select("view_fqn"), "view_fqn", "left_anti")
                   .withColumn("held_out", F.lit(False)))
     targets = unlabelled.unionByName(labelled.filter("held_out").select("view_fqn", "held_out"))
-    n_tokens = targets.join(tokens.groupBy("view_fqn").agg(F.count(F.lit(1)).alias("k")), "view_fqn", "left") \
-        .select("view_fqn", F.coalesce("k", F.lit(0)).alias("k"))
+    n_tokens = targets.join(tokens.groupBy("view_fqn").agg(F.sum("weight").alias("k")), "view_fqn", "left") \
+        .select("view_fqn", F.coalesce("k", F.lit(0.0)).alias("k"))
     evidence = tokens.join(targets.select("view_fqn"), "view_fqn").join(weights, "token") \
-        .groupBy("view_fqn", "label").agg(F.sum("w").alias("w"))
+        .groupBy("view_fqn", "label").agg(F.sum(F.col("weight") * F.col("w")).alias("w"))
     label_rows = F.array(*[F.struct(F.lit(lab).alias("label"), F.lit(p).alias("log_prior"),
                                     F.lit(u).alias("log_unseen")) for lab, p, u, _ in info])
     base = targets.join(n_tokens, "view_fqn").select("view_fqn", "held_out", "k", F.inline(label_rows))

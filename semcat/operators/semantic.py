@@ -37,7 +37,7 @@ many times the size of the dimension it joins.
 from __future__ import annotations
 
 from collections import deque
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -216,6 +216,14 @@ class SemanticView:
 # --------------------------------------------------------------------------
 
 
+def _with_distinct_names(members: list[Member]) -> list[Member]:
+    """The members, each named ``table_member`` where two tables have a member of the same name."""
+    tables: dict[str, set[str]] = {}
+    for m in members:
+        tables.setdefault(m.name, set()).add(m.table)
+    return [replace(m, name=f"{m.table}_{m.name}") if len(tables[m.name]) > 1 else m for m in members]
+
+
 def _col_name(table: str, column: str) -> str:
     return f"{table}__{column}"
 
@@ -318,12 +326,13 @@ def query(view: SemanticView, dimensions: Sequence[str] = (), metrics: Sequence[
     before any join or aggregation (a period filter on an unselected
     dimension). Rows of child tables whose parent fails the predicate are left
     out, so every metric's table must be the filtered one or below it. ``where`` is applied to the aggregated result and sees only
-    selected members, so on a metric it acts as HAVING.
+    selected members, so on a metric it acts as HAVING. Members of two tables
+    that share a name come out as ``table_member``.
     """
     if not dimensions and not metrics:
         raise SemanticError("choose at least one dimension or metric")
-    dims = [view.dimension(d) for d in dimensions]
-    mets = [view.metric(m) for m in metrics]
+    members = _with_distinct_names([*map(view.dimension, dimensions), *map(view.metric, metrics)])
+    dims, mets = members[:len(dimensions)], members[len(dimensions):]
     filters = dict(filters or {})
     if not mets:
         root = view.finest_table([d.table for d in dims])
@@ -368,14 +377,14 @@ def _combine(parts: list[DataFrame], dims: list[str], metrics: list[str]) -> Dat
 def select_facts(view: SemanticView, facts: Sequence[str], dimensions: Sequence[str] = (),
                  filters: Mapping[str, Sequence[Column]] | None = None) -> DataFrame:
     """Row-level facts beside their dimensions: one row per row of the facts' table."""
-    fs = [view.fact(f) for f in facts]
+    members = _with_distinct_names([*map(view.fact, facts), *map(view.dimension, dimensions)])
+    fs, dims = members[:len(facts)], members[len(facts):]
     tables = {f.table for f in fs}
     if len(tables) != 1:
         raise SemanticError("facts must come from one table")
     root = tables.pop()
-    dims = [view.dimension(d) for d in dimensions]
     filters = dict(filters or {})
-    tree = view.join_tree(root, [d.table for d in dims])
+    tree = view.join_tree(root, [*(d.table for d in dims), *filters])
     keys_of: dict[str, set[str]] = {root: set()}
     for rel in tree:
         keys_of.setdefault(rel.child, set()).update(c for c, _ in rel.pairs)
@@ -385,7 +394,8 @@ def select_facts(view: SemanticView, facts: Sequence[str], dimensions: Sequence[
         parent_df = _table_frame(view, rel.parent, [d for d in dims if d.table == rel.parent],
                                  keys_of[rel.parent], filters)
         cond = [cur[_col_name(rel.child, c)] == parent_df[_col_name(rel.parent, p)] for c, p in rel.pairs]
-        cur = cur.join(parent_df, on=cond, how="inner" if rel.join_type == "inner" else "left")
+        how = "inner" if rel.join_type == "inner" or filters.get(rel.parent) else "left"
+        cur = cur.join(parent_df, on=cond, how=how)
     out = [F.col(f"`m::{f.name}`").alias(f.name) for f in fs]
     out += [F.col(f"`m::{d.name}`").alias(d.name) for d in dims]
     return cur.select(*out)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semcat.operators import access
+from semcat.operators import access, access_history
 from semcat.operators.domains import effective_domains
 from semcat.plans.orders_model import revenue_by_segment
 from semcat.session import new_work_dir
@@ -29,6 +29,17 @@ def current_entitlements(spark: SparkSession, folder: str) -> DataFrame:
     return access.current_entitlements(Tables(spark, folder).privilege_grants)
 
 
+def entitlement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each user could read each view."""
+    return access_history.entitlement_history(Tables(spark, folder).privilege_grants)
+
+
+def queries_without_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and view, the queries that ran while the user had no right to read the view."""
+    t = Tables(spark, folder)
+    return access_history.queries_without_access(t.query_log, t.view_registry, t.privilege_grants)
+
+
 def check_entitlements(spark: SparkSession, folder: str) -> DataFrame:
     """Entitlement status of every (user, view) pair tried in the explorer."""
     t = Tables(spark, folder)

@@ -348,3 +348,21 @@ SELECT c AS view_catalog, s AS view_schema, n AS view_name, dimensions, metrics,
        CAST(len(facts) AS INTEGER) AS fact_count, table_count
 FROM g
 """
+
+
+def orphan_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of source tables that no current view uses."""
+    t = Tables(spark, folder)
+    return catalog.orphan_columns(t.source_columns, t.view_columns, t.view_registry)
+
+
+ORPHAN_COLUMNS_SQL = """
+WITH heads AS (SELECT upper(view_catalog || '.' || view_schema || '.' || view_name) AS fqn, max(version_id) AS version_id
+               FROM view_registry WHERE status = 'DEPLOYED' GROUP BY 1),
+used AS (SELECT DISTINCT upper(c.source_table) AS t FROM view_columns c JOIN heads h
+         ON upper(c.view_catalog || '.' || c.view_schema || '.' || c.view_name) = h.fqn AND c.version_id = h.version_id),
+listed AS (SELECT upper(source_table) AS source_table, upper(column_name) AS column_name, true AS s, false AS v FROM source_columns
+           UNION ALL SELECT upper(source_table), upper(column_name), false, true FROM view_columns)
+SELECT source_table, column_name, bool_or(s) AS in_source, bool_or(v) AS in_views FROM listed
+WHERE source_table NOT IN (SELECT t FROM used WHERE t IS NOT NULL) GROUP BY 1, 2
+"""

@@ -195,22 +195,22 @@ def catalog_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_query_log(spark: SparkSession, folder: str, target: str | None = None,
-                     as_of: dt.datetime = END_OF_LOG, day_buckets: int = 8) -> DataFrame:
-    """Clean log partitioned by day: one row per query_id, rows after ``as_of`` quarantined.
+                     as_of: dt.datetime = END_OF_LOG) -> DataFrame:
+    """Clean log partitioned by day: one row per query_id; rows after ``as_of`` or without a start are quarantined.
 
     Re-delivered copies carry the same query_id and identical values, so one
     is kept. The clean table is written partitioned by ``query_date``, so
     later time-window jobs prune whole days at planning time.
     """
     raw = spark.read.schema(QUERY_LOG_SCHEMA).parquet(table_path(folder, "query_log"))
-    once = raw.dropDuplicates(["query_id"])
-    late = F.col("start_time") > usage.ts(as_of)
+    start = F.col("start_time")
+    reason = F.when(start.isNull(), "NO_START").when(start > usage.ts(as_of), "FUTURE_START")
     target = target or new_work_dir(spark, "query_log")
-    clean = once.filter(~late).withColumn("query_date", F.to_date("start_time"))
-    quarantine = once.filter(late).withColumn("reason", F.lit("FUTURE_START"))
-    # a day is spread over ``day_buckets`` writers so no single task writes a whole day
-    spread = clean.repartition("query_date", F.pmod(F.xxhash64("query_id"), F.lit(day_buckets)))
-    write_table(spread, f"{target}/clean", partition_by=["query_date"])
+    # copies are identical, so the few quarantined rows are set apart before copies are removed
+    clean = raw.filter(reason.isNull()).dropDuplicates(["query_id"]).withColumn("query_date", F.to_date(start))
+    quarantine = raw.withColumn("reason", reason).filter("reason IS NOT NULL").dropDuplicates(["query_id"])
+    # gathers each day for few files; adaptive execution splits large days over several writers
+    write_table(clean.hint("rebalance", F.col("query_date")), f"{target}/clean", partition_by=["query_date"])
     write_table(quarantine, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/clean").select(*QUERY_LOG_SCHEMA.fieldNames(), "query_date")
 

@@ -10,7 +10,7 @@ import re
 import duckdb
 
 TABLE_NAMES = (
-    "region nation customer supplier part orders lineitem view_registry view_columns view_relationships "
+    "region nation customer supplier part orders lineitem view_registry source_columns view_columns view_relationships "
     "view_domains access_requests privilege_grants query_log questions feedback model_replies "
     "catalog_actions test_results"
 ).split()

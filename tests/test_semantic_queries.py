@@ -191,3 +191,14 @@ def test_two_joins_can_share_a_key_column(spark):
     view = sq.SemanticView({"f": facts, "one": one, "two": two}, (
         sq.Relationship.of("f", "k", "one", "ak"), sq.Relationship.of("f", "k", "two", "bk")))
     assert {tuple(r) for r in sq.query(view, ["a", "b"], ["v_sum"]).collect()} == {("x", "p", 5), ("y", "p", 7)}
+
+
+def test_equal_member_names_of_two_tables_stay_apart(spark):
+    child = spark.createDataFrame([(1, "x", 2.0), (1, "y", 3.0), (None, "z", 5.0)], "k int, name string, v double")
+    parent = spark.createDataFrame([(1, "p")], "id int, name string")
+    view = sq.SemanticView({"c": child, "p": parent}, (sq.Relationship.of("c", "k", "p", "id"),))
+    got = sq.query(view, ["c.name", "p.name"], ["v_sum"])
+    assert got.columns == ["c_name", "p_name", "v_sum"]
+    assert {tuple(r) for r in got.collect()} == {("x", "p", 2.0), ("y", "p", 3.0), ("z", None, 5.0)}
+    facts = sq.select_facts(view, ["v"], filters={"p": [F.col("name") == "p"]})
+    assert sorted(r.v for r in facts.collect()) == [2.0, 3.0]

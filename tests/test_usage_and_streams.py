@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from semcat.operators import usage
+from semcat.operators.attribution import match_full_names
 from semcat.plans import stream_jobs as sj
 from semcat.plans import usage_jobs as uj
 from semcat.streaming.routing_stream import read_routes, start_routing_stream
@@ -210,3 +211,26 @@ def test_clock_parameters_do_not_depend_on_session_zone(spark, sf001):
         assert sorted(map(tuple, aj.expire_requests(spark, sf001).collect())) == expired_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_names_with_unusual_characters_are_found(spark):
+    """Quotes and blanks end a run of name characters unless a name holds them itself."""
+    names = ["A.B.V_1", "A.B.V_10", "A.B.ÜBER SICHT", "A.B.X-Y"]
+    texts = ["FROM A.B.V_10", "FROM XA.B.V_1,A.B.V_1", "(A.B.ÜBER SICHT)", "A.B.X-YZ A.B.X", '"A"."B"."V_1"', "", None,
+             "FROM A.B.V_10"]
+    log = spark.createDataFrame(list(enumerate(texts)), "q int, t string")
+    found = match_full_names(log, spark.createDataFrame([(n,) for n in names], "view_fqn string"), "t", ["q"])
+    assert {tuple(r) for r in found.collect()} == {
+        (0, "A.B.V_1", False), (0, "A.B.V_10", True), (1, "A.B.V_1", True), (2, "A.B.ÜBER SICHT", True),
+        (3, "A.B.X-Y", False), (7, "A.B.V_1", False), (7, "A.B.V_10", True)}
+
+
+def test_ingestion_quarantines_future_and_missing_starts(spark, tmp_path):
+    start = dt.datetime(2026, 10, 1, 8)
+    rows = [("a", start), ("a", start), ("b", dt.datetime(2026, 11, 2)), ("b", dt.datetime(2026, 11, 2)), ("c", None)]
+    log = spark.createDataFrame([(q, at, None, "u", "r", "t", None, None) for q, at in rows], uj.QUERY_LOG_SCHEMA)
+    log.write.parquet(str(tmp_path / "query_log.parquet"))
+    clean = uj.ingest_query_log(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [(r.query_id, str(r.query_date)) for r in clean.collect()] == [("a", "2026-10-01")]
+    late = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert {(r.query_id, r.reason) for r in late.collect()} == {("b", "FUTURE_START"), ("c", "NO_START")} and late.count() == 2
