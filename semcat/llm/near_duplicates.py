@@ -166,7 +166,14 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
 
 def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                        threshold: int = THRESHOLD) -> DataFrame:
-    """One document, all columns unchanged, of every near-duplicate group: the one with the smallest id."""
-    others = (group_near_duplicates(documents, id_col, text_col, shingle, threshold)
-              .where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_other_id")))
-    return documents.join(others, documents[id_col].eqNullSafe(others["_other_id"]), "left_anti")
+    """One document, all columns unchanged, of every near-duplicate group: the one with the smallest id.
+
+    Exactly one row per group stays, also where ids are null or repeated. A null
+    id counts as the largest, and among equal ids any one row is taken.
+    """
+    keyed = cut_lineage(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "documents")
+    doc_id = F.col("document")[id_col]
+    place = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row").alias("place")
+    kept = (group_near_duplicates(keyed.select(place, F.col("document")[text_col].alias("text")), "place", "text", shingle, threshold)
+            .where(F.col("place.row") == F.col("component_id.row")).select("place.row"))
+    return keyed.join(kept, "row", "left_semi").select("document.*")

@@ -74,6 +74,14 @@ def test_near_duplicate_groups(documents, odd_texts):
     assert fingerprint("A b") == fingerprint("a  B")
 
 
+def test_one_row_per_group_stays_whatever_the_ids(documents):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(50)) for _ in range(6))
+    rows = [(None, a), (1, a), (None, b), (7, c), (7, d), (3, d), (4, e), (4, e), (5, e), (None, f), (None, f)]
+    kept = keep_one_per_group(documents([t for _, t in rows], [i for i, _ in rows]))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (None, b), (7, c), (3, d), (4, e), (None, f)])
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64))
     levels = perfect_hash.build(keys)
