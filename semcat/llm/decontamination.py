@@ -44,14 +44,14 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", window: int = WINDOW, min_part: int = MIN_PART) -> DataFrame:
-    """(id, n_words, n_hit, items, contaminated, spans) of every document.
+    """(id, text_key, n_words, n_hit, items, contaminated, spans) of every document.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window,
     ``items`` lists the items found (as text, sorted) and ``spans`` the (start,
     length) of each occurrence in words. A document is contaminated if hits make
     up at least one in ``min_part`` of its words. There is one row per input row: repeated rows
     get equal results, and rows that share an id but not the text are told
-    apart. A null id is a value like any other. Items without an id or words
+    apart by ``text_key``, a hash of the text. A null id is a value like any other. Items without an id or words
     match nothing.
     """
     sought = benchmark_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, "text", window).persist()
@@ -72,12 +72,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
                   F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
              .withColumn("n_hit", covered(F.col("spans"))))
     return found.select(
-        F.col("id").alias(id_col), "n_words", "n_hit", "items",
+        F.col("id").alias(id_col), "text_key", "n_words", "n_hit", "items",
         ((F.col("n_hit") > 0) & (F.col("n_hit") * min_part >= F.col("n_words"))).alias("contaminated"), "spans",
         F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")).drop("copy")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns unchanged, that are not contaminated. Of rows that share an id, one that is removes all."""
-    bad = find_contamination(documents, benchmark, id_col, text_col).where("contaminated").select(F.col(id_col).alias("_bad_id")).distinct()
-    return documents.join(bad, documents[id_col].eqNullSafe(bad["_bad_id"]), "left_anti")
+    """The documents, all columns unchanged, that are not contaminated. Rows that share an id are judged each by its own text."""
+    bad = (find_contamination(documents, benchmark, id_col, text_col).where("contaminated")
+           .select(F.col(id_col).alias("_bad_id"), F.col("text_key").alias("_bad_text")).distinct())
+    return documents.join(bad, documents[id_col].eqNullSafe(bad["_bad_id"]) & (F.xxhash64(documents[text_col]) == bad["_bad_text"]),
+                          "left_anti")

@@ -135,6 +135,13 @@ def test_contamination_equals_a_plain_search(spark, documents, odd_texts):
     assert find_contamination(documents(["a", "a", "b"], [1, 1, None]), benchmark.limit(0)).count() == 3
 
 
+def test_clean_documents_stay_beside_contaminated_ones_with_the_same_id(spark, documents):
+    benchmark = spark.createDataFrame([(1, "secret passage")], "item_id long, text string")
+    rows = [(None, "a secret passage"), (None, "clean"), (None, None), (1, "Secret passage"), (1, "clean"), (1, "clean"), (2, "a secret passage")]
+    kept = drop_contaminated(documents([t for _, t in rows], [i for i, _ in rows]), benchmark)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, "clean"), (None, None), (1, "clean"), (1, "clean")])
+
+
 def test_shards_keep_their_documents_when_one_is_added(spark, documents, odd_texts, tmp_path):
     texts = odd_texts + [f"text {i}" for i in range(2000)]
     docs = documents(texts, [None, None, *range(len(texts) - 2)])
