@@ -10,9 +10,12 @@ passages of ``PASSAGE`` bytes, so a short insult in a long text counts as much
 as in a short one. A document's score is that of its most toxic passage, turned
 into a probability on labelled documents that the counts have not seen.
 
-All counting is a Spark aggregation over pattern counts. What is broadcast to
-score documents is an array of ``2 ** SLOT_BITS`` weights, whatever the size of
-the corpus.
+All counting is a Spark aggregation over pattern counts. Documents are scored
+with exact weights. A pattern that no labelled document has gets the same share
+of the common distribution from both models, so its weight depends on its
+context alone, and is 0 if no labelled document has that either. What is
+broadcast are therefore the patterns of the labelled sample only, whatever the
+size of the corpus.
 """
 
 from __future__ import annotations
@@ -31,7 +34,6 @@ from semcat.session import cut_lineage
 ORDER = 5
 PASSAGE = 12
 DISCOUNT = 0.75
-SLOT_BITS = 22
 SAMPLE_PER_CLASS = 20_000
 CALIBRATION_SHARE = 4
 MERGE_AT = 2_000_000
@@ -61,11 +63,6 @@ def pattern_keys(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return keys[np.cumsum(own[:-1], dtype=np.int8) > 0]
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    """Pattern keys spread over the slots of the weight array."""
-    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
-
-
 def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     return (keys, *(np.bincount(at, np.concatenate([p[k] for p in parts]), len(keys)).astype(np.int64) for k in (1, 2)))
@@ -102,43 +99,55 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield out(parts[0])
 
 
-def _slot_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weights by slot; patterns that share a slot are averaged by how often they were seen."""
-    for batch in batches:
-        seen = batch.column(2).to_numpy() + 0.1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(slots(batch.column(0).to_numpy()).astype(np.int32)), pa.array(batch.column(1).to_numpy() * seen),
-             pa.array(seen)], names=["slot", "weighted", "seen"])
-
-
 def pattern_weights(counts: DataFrame) -> DataFrame:
-    """(pattern, weight): log of the toxic over the ordinary Kneser-Ney probability of each pattern's last byte."""
+    """(pattern, weight, other) of every pattern in labelled documents.
+
+    ``weight`` is the log of the toxic over the ordinary Kneser-Ney probability
+    of the pattern's last byte, ``other`` that of any byte which no labelled
+    document has in the same context.
+    """
     context = Window.partitionBy("context")
     lower = (counts.groupBy(F.col("pattern").bitwiseAND((1 << 8 * (ORDER - 1)) - 1).alias("suffix"))
              .agg(F.count(F.lit(1)).alias("continuations")))
     lower = lower.withColumn("shared", F.col("continuations") / F.sum("continuations").over(
         Window.partitionBy(F.shiftright("suffix", 8))))
-    out = (counts.withColumn("context", F.shiftright("pattern", 8))
+    out = (counts.where("toxic + ordinary > 0").withColumn("context", F.shiftright("pattern", 8))
            .withColumn("suffix", F.col("pattern").bitwiseAND((1 << 8 * (ORDER - 1)) - 1))
            .join(lower.select("suffix", "shared"), "suffix"))
 
+    def backoff(n: str) -> Column:
+        kinds = F.sum((F.col(n) > 0).cast("long")).over(context)
+        total = F.sum(n).over(context)
+        return F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)
+
     def probability(n: str) -> Column:
         total = F.sum(n).over(context)
-        kinds = F.sum((F.col(n) > 0).cast("long")).over(context)
-        kept = F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
-        return F.when(total > 0, (kept + DISCOUNT * kinds * F.col("shared")) / total).otherwise(F.col("shared"))
+        kept = F.when(total > 0, F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0)
+        return kept + backoff(n) * F.col("shared")
 
     return out.select("pattern", (F.log(probability("toxic")) - F.log(probability("ordinary"))).alias("weight"),
-                      (F.col("toxic") + F.col("ordinary")).alias("seen"))
+                      (F.log(backoff("toxic")) - F.log(backoff("ordinary"))).alias("other"))
+
+
+def weight_steps(patterns: np.ndarray, weights: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of every possible pattern as a step function: where each step starts, in order, and its weight."""
+    contexts, first = np.unique(patterns >> 8, return_index=True)
+    # where steps start at the same pattern, the last one listed counts
+    starts = np.concatenate([[0], (contexts + 1) << 8, contexts << 8, patterns + 1, patterns])
+    values = np.concatenate([np.zeros(len(contexts) + 1), others[first], others, weights]).astype(np.float32)
+    inside = np.concatenate([np.ones(2 * len(contexts) + 1, bool), (patterns + 1) >> 8 == patterns >> 8, np.ones(len(patterns), bool)])
+    starts, last = np.unique(starts[inside][::-1], return_index=True)
+    return starts, values[inside][::-1][last]
 
 
-def passage_differences(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+def passage_differences(texts: pa.Array, steps: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Per text, the largest difference of the two log-likelihoods per byte in any passage; 0 at least."""
-    out = []
+    out, (begins, weights) = [], steps
     for flat, starts in text_blocks(texts):
         best = np.zeros(len(starts) - 1)
         if len(flat):
-            sums = np.concatenate([[0.0], np.cumsum(weights[slots(pattern_keys(flat, starts))], dtype=np.float64)])
+            at = np.searchsorted(begins, pattern_keys(flat, starts), "right") - 1
+            sums = np.concatenate([[0.0], np.cumsum(weights[at], dtype=np.float64)])
             lengths = np.diff(starts)
             begin = np.maximum(np.arange(1, len(sums)) - PASSAGE, np.repeat(starts[:-1], lengths))
             full = lengths > 0
@@ -166,12 +175,9 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, id_col: str = "doc_
         "text", F.coalesce("use", F.lit(UNLABELLED)).alias("use"))
     counts = (marked.mapInArrow(_count_patterns, "pattern long, toxic long, ordinary long")
               .groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    weighed = pattern_weights(cut_lineage(counts, "toxicity-counts"))
-    table = (weighed.mapInArrow(_slot_sums, "slot int, weighted double, seen double")
-             .groupBy("slot").agg((F.sum("weighted") / F.sum("seen")).cast("float").alias("weight"))).toArrow()
-    weights = np.zeros(1 << SLOT_BITS, np.float32)
-    weights[table["slot"].to_numpy()] = table["weight"].to_numpy()
-    shared = spark.sparkContext.broadcast(weights)
+    table = pattern_weights(cut_lineage(counts, "toxicity-counts")).toArrow()
+    steps = weight_steps(*(table[name].to_numpy() for name in ("pattern", "weight", "other")))
+    shared = spark.sparkContext.broadcast(steps)
 
     @F.arrow_udf("double")
     def compare(text: pa.Array) -> pa.Array:

@@ -44,6 +44,16 @@ def test_scores_without_labels_or_documents(spark, documents, score, column):
     assert score(documents([]), labels).count() == 0
 
 
+def test_unlabelled_texts_do_not_fade_the_evidence_of_labelled_ones(spark, documents):
+    rng = random.Random(4)
+    # invented texts: "zugblat" stands for an insult; the long one shares no pattern with the others
+    texts = [sentence(rng, ["zugblat"] * (i % 2)) for i in range(200)]
+    other = "".join(chr(rng.randrange(0x80, 0x800)) for _ in range(600_000))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    few, many = ({r.doc_id: r.score for r in score_toxicity(documents([*texts, t]), labels).collect()} for t in (other[:4], other))
+    assert all(many[i] == pytest.approx(few[i], abs=1e-6) for i in range(200))
+
+
 def plain_counts(text):
     words = [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", text or "") if w]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
