@@ -32,7 +32,7 @@ def windows(words: Column, length: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """(length, hash, sought, items): each distinct window and the items it occurs in; a shorter item is one window."""
+    """(length, hash, sought, items): each distinct window and the ids of the items it occurs in; a shorter item is one window."""
     worded = (benchmark.select(F.col(id_col).cast("string").alias("item"), normal_words(F.col(text_col)).alias("words"))
               .where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(window))))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("start")
@@ -51,10 +51,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     length) of each occurrence in words. A document is contaminated if hits make
     up at least one in ``min_part`` of its words. There is one row per input row: repeated rows
     get equal results, and rows that share an id but not the text are told
-    apart by ``text_key``, a hash of the text. A null id is a value like any other. Items without an id or words
-    match nothing.
+    apart by ``text_key``, a hash of the text. A null id is a value like any other. Items without an id are
+    searched like the others but not listed; items without words match nothing.
     """
-    sought = benchmark_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, "text", window).persist()
+    sought = benchmark_windows(benchmark, item_col, "text", window).persist()
     lengths = sorted(r[0] for r in sought.select("length").distinct().toLocalIterator())
     worded = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
                               normal_words(F.col(text_col)).alias("words"))

@@ -142,6 +142,12 @@ def test_clean_documents_stay_beside_contaminated_ones_with_the_same_id(spark, d
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, "clean"), (None, None), (1, "clean"), (1, "clean")])
 
 
+def test_benchmark_items_without_an_id_are_found(spark, documents):
+    benchmark = spark.createDataFrame([(None, "secret passage"), (None, "other words"), (3, "other words")], "item_id long, text string")
+    rows = {r.doc_id: r for r in find_contamination(documents(["a secret passage", "other words", "clean"]), benchmark).collect()}
+    assert [(rows[i].n_hit, rows[i].items, rows[i].contaminated) for i in range(3)] == [(2, [], True), (2, ["3"], True), (0, [], False)]
+
+
 def test_shards_keep_their_documents_when_one_is_added(spark, documents, odd_texts, tmp_path):
     texts = odd_texts + [f"text {i}" for i in range(2000)]
     docs = documents(texts, [None, None, *range(len(texts) - 2)])
