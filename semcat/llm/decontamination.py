@@ -1,8 +1,9 @@
 """Find and remove benchmark passages in training documents.
 
 The benchmark's word windows form a hash set that is broadcast (after a check of
-its size; a larger one is joined by shuffle). Every window of every document is
-hashed and looked up there, and a hit counts only if the words are equal, too.
+its size). Every window of every document is hashed and looked up there, and a
+hit counts only if the words are equal, too. For a larger benchmark the hashes
+are joined by shuffle, and words are compared only in documents with a hit.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semcat.llm.native import ascii_lower, covered, text_or_empty
-from semcat.session import broadcast_if_small
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
@@ -42,6 +42,23 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
             .select(F.size("sought").cast("long").alias("length"), F.xxhash64("sought").alias("hash"), "sought", "items"))
 
 
+def _hits_by_shuffle(texts: DataFrame, at: DataFrame, sought: DataFrame) -> DataFrame:
+    """(id, text_key, n_words, start, length, items) of each occurrence of a window; a window is shuffled as its hash, without words."""
+    hashes = sought.select(F.col("hash").alias("h"), F.col("length").alias("n")).distinct()
+    hits = (at.where("start > 0").select("id", "text_key", "start", "length", "hash")
+            .join(hashes, (F.col("hash") == F.col("h")) & (F.col("length") == F.col("n")), "left_semi")
+            .groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+            .agg(F.collect_set(F.struct("start", "length", "hash")).alias("hits")))
+    worded = (texts.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")))
+              .select("id", "text_key", normal_words(F.col("text")).alias("words"), "hits"))
+    passages = (worded.select("id", "text_key", "words", F.explode("hits").alias("hit")).select("id", "text_key", "words", "hit.*")
+                .select("id", "text_key", F.size("words").cast("long").alias("n_words"), "start", "length", "hash",
+                        F.slice("words", F.col("start").cast("int"), F.col("length").cast("int")).alias("passage")))
+    found = sought.select(F.col("hash").alias("h"), "sought", "items")
+    return (passages.join(found, (F.col("hash") == F.col("h")) & (F.col("passage") == F.col("sought")))
+            .select("id", "text_key", "n_words", "start", "length", "items"))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", window: int = WINDOW, min_part: int = MIN_PART) -> DataFrame:
     """(id, text_key, n_words, n_hit, items, contaminated, spans) of every document.
@@ -56,17 +73,23 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     """
     sought = benchmark_windows(benchmark, item_col, "text", window).persist()
     lengths = sorted(r[0] for r in sought.select("length").distinct().toLocalIterator())
-    worded = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
-                              normal_words(F.col(text_col)).alias("words"))
+    texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+    worded = texts.select("id", "text_key", normal_words(F.col("text")).alias("words"))
     row = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"),
                            F.lit(None).cast("long").alias("hash")))
     at = worded.select("id", "text_key", "words", F.explode(F.concat(row, *(windows(F.col("words"), n) for n in lengths))).alias("at"))
     at = at.select("id", "text_key", "words", "at.*")
-    hit = broadcast_if_small(sought.withColumnRenamed("length", "n"), MAX_BROADCAST_WINDOWS)
-    found = at.join(hit, (at["hash"] == hit["hash"]) & (at["length"] == hit["n"])
-                    & (F.slice("words", F.greatest(F.col("start").cast("int"), F.lit(1)), F.col("length").cast("int")) == F.col("sought")), "left")
-    found = (found.where((F.col("start") == 0) | F.col("n").isNotNull())
-             .groupBy("id", "text_key", F.size("words").cast("long").alias("n_words"))
+    if sought.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS:
+        hit = F.broadcast(sought.withColumnRenamed("length", "n"))
+        found = at.join(hit, (at["hash"] == hit["hash"]) & (at["length"] == hit["n"])
+                        & (F.slice("words", F.greatest(F.col("start").cast("int"), F.lit(1)), F.col("length").cast("int")) == F.col("sought")), "left")
+        found = found.where((F.col("start") == 0) | F.col("n").isNotNull()).withColumn("n_words", F.size("words").cast("long"))
+    else:
+        nothing = [F.lit(0).cast("long").alias(c) for c in ("start", "length")]
+        rows = worded.select("id", "text_key", F.size("words").cast("long").alias("n_words"), *nothing,
+                             F.lit(None).cast("array<string>").alias("items"))
+        found = rows.unionByName(_hits_by_shuffle(texts, at, sought))
+    found = (found.groupBy("id", "text_key", "n_words")
              .agg(F.count(F.when(F.col("start") == 0, 1)).alias("copies"),
                   F.collect_set(F.when(F.col("start") > 0, F.struct("start", "length"))).alias("spans"),
                   F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from semcat.llm import perfect_hash
+from semcat.llm import decontamination, perfect_hash
 from semcat.llm.components import connected_components
 from semcat.llm.decontamination import drop_contaminated, find_contamination
 from semcat.llm.line_dedup import drop_common_lines, replace_texts
@@ -148,6 +148,25 @@ def test_benchmark_items_without_an_id_are_found(spark, documents):
     assert [(rows[i].n_hit, rows[i].items, rows[i].contaminated) for i in range(3)] == [(2, [], True), (2, ["3"], True), (0, [], False)]
 
 
+def test_a_large_benchmark_is_searched_without_shuffling_all_words(spark, documents, odd_texts, monkeypatch):
+    items = [(1, "one"), (2, "word " * 13), (3, "ß ñ"), (None, "x y z"), (4, "y z")]
+    texts = [*odd_texts, "a x Y z", "a x Y z", "x y"]
+    docs = documents(texts, [None, None, *range(len(texts) - 5), 1, 1, None])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    plain = lambda found: sorted((repr((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated, sorted(r.spans))) for r in found.collect()))
+    expected = plain(find_contamination(docs, benchmark))
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 1)
+    found = find_contamination(docs, benchmark)
+    assert plain(found) == expected and len(expected) == len(texts)
+
+    def joins(node):
+        inputs = [node.children().apply(i) for i in range(node.children().size())]
+        return ([inputs] if node.nodeName() == "Join" else []) + [j for i in inputs for j in joins(i)]
+
+    sides = [side for join in joins(found._jdf.queryExecution().optimizedPlan()) for side in join]
+    assert sides and not any(re.search(r"\bwords#", side.output().toString()) for side in sides)
+
+
 def test_shards_keep_their_documents_when_one_is_added(spark, documents, odd_texts, tmp_path):
     texts = odd_texts + [f"text {i}" for i in range(2000)]
     docs = documents(texts, [None, None, *range(len(texts) - 2)])
