@@ -90,6 +90,30 @@ def loose_matches(text: str, strict: list[Span]) -> list[Span]:
     return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in strict)]
 
 
+def failed_candidates(text: str, failed: list[Span], strict: list[Span]) -> list[Span]:
+    """Strict matches that fail their check, and the shorter spans inside them that pass it, clear of all ``strict`` ones.
+
+    A phone number may be followed by other numbers, such as a date, whose parts
+    stay together; a card number may be surrounded by them. Numbers with fewer digits than any card are no candidates for cards.
+    """
+    found = []
+    for kind, start, end in failed:
+        groups = [m.span() for m in re.finditer("[0-9]+", text[start:end])] if kind != "ip" else []
+        if kind == "card" and sum(b - a for a, b in groups) < 13:
+            continue
+        found.append((kind, start, end))
+        for i, (a, _) in enumerate(groups if kind == "card" else groups[:1]):
+            first, digits = start + a if kind == "card" else start, 0
+            for c, d in groups[i:]:
+                digits += d - c
+                if digits > 19:
+                    break
+                parted = kind == "phone" and text[start + d:start + d + 1] == "-"
+                if (first, start + d) != (start, end) and not parted and valid(kind, text[first:start + d]):
+                    found.append((kind, first, start + d))
+    return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in strict)]
+
+
 def votes(text: str, span: Span, strict: bool) -> tuple[str, int, int, int, int]:
     """(kind, pattern vote, gazetteer vote, context vote, size class) of a candidate."""
     kind, start, end = span
@@ -114,7 +138,7 @@ def _vote_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             good, bad = strict_matches(text)
             counts.update(votes(text, s, True) for s in good)
-            counts.update(votes(text, s, False) for s in [*(s for s in bad if s[0] != "card"), *loose_matches(text, good)])
+            counts.update(votes(text, s, False) for s in [*failed_candidates(text, bad, good), *loose_matches(text, good)])
     rows = [(*k, n) for k, n in counts.items()]
     names = ["kind", "pattern", "gazetteer", "context", "size", "n"]
     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64() if i else pa.string()) for i in range(6)], names=names)
@@ -171,11 +195,19 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
         out = []
         for t in text:
             t = t.as_py() or ""
-            base, _ = strict_matches(t)
-            more = loose_matches(t, base)
-            if more:
-                likely = features([votes(t, s, False) for s in more]) @ model[:-1] + model[-1] > 0
-                more = [s for s, ok in zip(more, likely) if ok]
+            base, failed = strict_matches(t)
+            loose = loose_matches(t, base)
+            found = [*loose, *failed_candidates(t, failed, base)]
+            more = []
+            if found:
+                scores = features([votes(t, s, False) for s in found]) @ model[:-1] + model[-1]
+                more = [s for s, score in zip(loose, scores) if score > 0]
+                # of overlapping parts of failed matches, the likeliest counts, then the longest
+                parts = []
+                for score, _, s in sorted(((x, s[2] - s[1], s) for x, s in zip(scores[len(loose):], found[len(loose):]) if x > 0), reverse=True):
+                    if all(s[2] <= a or b <= s[1] for _, a, b in parts):
+                        parts.append(s)
+                more += parts
             row = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
             out.append({"base": row(base), "spans": row(sorted([*base, *more], key=lambda s: (KINDS.index(s[0]), s[1])))})
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

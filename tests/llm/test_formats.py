@@ -104,3 +104,13 @@ def test_personal_data_in_odd_and_invented_texts(documents, odd_texts):
     n = len(odd_texts)
     assert mask_personal_data(texts[n + 1], [tuple(s) for s in rows[n + 1].spans]) == "mail [email], phone [phone]"
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_numbers_beside_other_numbers_are_masked(documents):
+    # invented numbers: a phone number before a date, a card number before another number
+    usual = ["phone +49 30 1234567", "call +1 212 555 0100 now", "card 4111 1111 1111 1111", "mail a@b.com", "ip 10.1.2.3", "ip 999.1.2.3"] * 20
+    texts = [*usual, "phone +49 30 1234567 2024-05-01", "card 4111 1111 1111 1111 123"]
+    rows = {r.doc_id: r for r in find_personal_data(documents(texts)).collect()}
+    phone, card = (mask_personal_data(texts[i], [tuple(s) for s in rows[i].spans]) for i in (len(usual), len(usual) + 1))
+    assert (phone, card) == ("phone [phone] 2024-05-01", "card [card] 123")
+    assert not rows[len(usual)].base and not rows[len(usual) + 1].base
