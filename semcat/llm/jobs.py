@@ -7,13 +7,17 @@ that two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semcat.llm.archives import read_archives, write_archives
 from semcat.llm.byte_pairs import byte_pair_columns
+from semcat.llm.conversations import repair_conversations
 from semcat.llm.decontamination import find_contamination
 from semcat.llm.line_dedup import drop_common_lines
 from semcat.llm.near_duplicates import group_near_duplicates
@@ -21,14 +25,18 @@ from semcat.llm.personal_data import KINDS, find_personal_data
 from semcat.llm.quality_rules import judge_quality
 from semcat.llm.quality_vote import score_quality
 from semcat.llm.sharding import assign_shards
+from semcat.llm.token_counts import count_tokens
 from semcat.llm.toxicity import score_toxicity
 from semcat.session import new_work_dir
 from semcat.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+MAX_TOKENS = 4096
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, the byte-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +111,43 @@ def token_digests(documents: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Plain counts of every document and whether the quality rules keep it."""
     return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of every document in bytes and in pieces of the 32,000-piece vocabulary, and whether it exceeds a context of 4,096."""
+    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def _turn_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per conversation from its turns in order; a conversation may span batches."""
+    current, digest = None, None
+    for batch in batches:
+        done = []
+        for conv, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if digest is None or conv != current:
+                if digest is not None:
+                    done.append((current, digest.hexdigest()))
+                current, digest = conv, hashlib.sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+        yield _digest_rows(done)
+    yield _digest_rows([] if digest is None else [(current, digest.hexdigest())])
+
+
+def _digest_rows(rows: list[tuple[int, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())],
+                                      names=["conv_id", "repaired_sha256"])
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """The faults of every conversation, its lightest repair and a digest of the repaired ``role:text`` lines.
+
+    A task reads the turns of a conversation one after the other, so its memory does not grow with their number.
+    """
+    report, repaired = repair_conversations(conversations)
+    lines = repaired.select(F.col("conv_id").cast("long"), "place", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = (lines.repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "line")
+               .mapInArrow(_turn_digests, "conv_id long, repaired_sha256 string").withColumnRenamed("conv_id", "c"))
+    return (report.join(digests, F.col("conv_id").eqNullSafe(F.col("c")), "left").drop("c")
+            .withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256))))
