@@ -24,6 +24,8 @@ from semcat.llm.native import text_or_empty
 from semcat.session import cut_lineage
 
 MARK = "WARC/1.1\r\n"
+#: What records of versions 1.0 and 1.1 begin with, and how the line goes on.
+ANY_MARK, VERSIONS = "WARC/1.", ("0\r\n", "1\r\n")
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 4096
 FIELDS = ("WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Refers-To")
@@ -68,11 +70,12 @@ class _Candidate:
     """A possible record; takes in the bytes after its mark until its stated length is reached."""
 
     def __init__(self, start: int, head: bytes):
-        fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
-        length = fields.get("Content-Length", "")
+        lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))
+        fields = {name.lower(): value.strip() for name, colon, value in lines if colon}
+        length = fields.get("content-length", "")
         self.valid = length.isascii() and length.isdigit() and len(length) < 19
         self.length = self.missing = int(length) if self.valid else 0
-        self.row = [start, start + len(MARK) + len(head) + len(END) + self.length + len(END), *map(fields.get, FIELDS)]
+        self.row = [start, start + len(ANY_MARK) + len(head) + len(END) + self.length + len(END), *(fields.get(f.lower()) for f in FIELDS)]
         self.digest = hashlib.sha1()
 
     def take(self, data: bytes) -> None:
@@ -91,15 +94,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 file, at, open_ = name, 0, []
             else:
                 for candidate in open_:
-                    candidate.take(MARK.encode())
+                    candidate.take(ANY_MARK.encode())
                 head, end, rest = value.partition(END.encode())
-                new = [_Candidate(at, head)] if end else []
+                new = [_Candidate(at, head)] if end and head.startswith(tuple(v.encode() for v in VERSIONS)) else []
                 for candidate in open_:
                     candidate.take(value)
                 for candidate in new:
                     candidate.take(rest)
                 open_ += [c for c in new if c.valid]
-                at += len(MARK)
+                at += len(ANY_MARK)
             at += len(value)
             done += [[file, *c.row, c.length, base64.b32encode(c.digest.digest()).decode()] for c in open_ if not c.missing]
             open_ = [c for c in open_ if c.missing]
@@ -129,12 +132,12 @@ def reachable(candidates: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(file, start, type, record_id, uri, refers_to, payload_bytes, payload_digest) of every record under ``path``.
 
-    The digest is computed from the payload as read. A revisit has the length
+    Archives of versions 1.0 and 1.1 are read. The digest is computed from the payload as read. A revisit has the length
     and digest of the payload it refers to. Files must be gzip-compressed, so
     that one task streams each from its start; a cut-off last record is left
     out.
     """
-    cut = spark.read.option("lineSep", MARK).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
+    cut = spark.read.option("lineSep", ANY_MARK).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
     records = reachable(cut_lineage(cut.mapInArrow(_candidates, SCHEMA), "records"))
     records = records.withColumn("stated_digest", F.regexp_replace("stated_digest", "^sha1:", ""))
     known = records.where("type = 'response'").groupBy(F.col("payload_digest").alias("stated_digest")).agg(

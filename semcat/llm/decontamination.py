@@ -1,9 +1,10 @@
 """Find and remove benchmark passages in training documents.
 
 The benchmark's word windows form a hash set that is broadcast (after a check of
-its size). Every window of every document is hashed and looked up there, and a
+its size). Every window of every document is looked up there by its hash, and a
 hit counts only if the words are equal, too. For a larger benchmark the hashes
-are joined by shuffle, and words are compared only in documents with a hit.
+are joined by shuffle, and words are compared only in documents with a hit. The
+work grows in proportion to the length of a text.
 """
 
 from __future__ import annotations
@@ -25,37 +26,39 @@ def normal_words(text: Column) -> Column:
 
 
 def windows(words: Column, length: int) -> Column:
-    """(start, length, hash) of every run of ``length`` words; starts count from 1."""
+    """(start, length, passage) of every run of ``length`` words; starts count from 1, and a passage has one blank between words.
+
+    Each run takes its words one by one, since cutting a list copies all of it.
+    """
     return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(1), F.size(words) - (length - 1)), lambda i: F.struct(
         i.cast("long").alias("start"), F.lit(length).cast("long").alias("length"),
-        F.xxhash64(F.slice(words, i, length)).alias("hash")))).otherwise(F.array())
+        F.concat_ws(" ", *(F.get(words, i + (k - 1)) for k in range(length))).alias("passage")))).otherwise(F.array())
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """(length, hash, sought, items): each distinct window and the ids of the items it occurs in; a shorter item is one window."""
+    """(n, sought, items): each distinct window, its length and the ids of the items it occurs in; a shorter item is one window."""
     worded = (benchmark.select(F.col(id_col).cast("string").alias("item"), normal_words(F.col(text_col)).alias("words"))
-              .where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(window))))
-    starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("start")
-    return (worded.select("item", "length", "words", starts)
-            .groupBy(F.slice("words", F.col("start"), F.col("length")).alias("sought"))
-            .agg(F.collect_set("item").alias("items"))
-            .select(F.size("sought").cast("long").alias("length"), F.xxhash64("sought").alias("hash"), "sought", "items"))
+              .where(F.size("words") > 0))
+    whole = F.array(F.struct(F.lit(1).cast("long").alias("start"), F.size("words").cast("long").alias("length"),
+                             F.array_join("words", " ").alias("passage")))
+    runs = F.when(F.size("words") < window, whole).otherwise(windows(F.col("words"), window))
+    return (worded.select("item", F.explode(runs).alias("run"))
+            .groupBy(F.col("run.length").alias("n"), F.col("run.passage").alias("sought")).agg(F.collect_set("item").alias("items")))
 
 
 def _hits_by_shuffle(texts: DataFrame, at: DataFrame, sought: DataFrame) -> DataFrame:
     """(id, text_key, n_words, start, length, items) of each occurrence of a window; a window is shuffled as its hash, without words."""
-    hashes = sought.select(F.col("hash").alias("h"), F.col("length").alias("n")).distinct()
-    hits = (at.where("start > 0").select("id", "text_key", "start", "length", "hash")
-            .join(hashes, (F.col("hash") == F.col("h")) & (F.col("length") == F.col("n")), "left_semi")
+    hashes = sought.select(F.xxhash64("sought").alias("h")).distinct()
+    hits = (at.where("start > 0").select("id", "text_key", "start", "length", F.xxhash64("passage").alias("hash"))
+            .join(hashes, F.col("hash") == F.col("h"), "left_semi")
             .groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-            .agg(F.collect_set(F.struct("start", "length", "hash")).alias("hits")))
+            .agg(F.collect_set(F.struct("start", "length")).alias("hits")))
     worded = (texts.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")))
               .select("id", "text_key", normal_words(F.col("text")).alias("words"), "hits"))
-    passages = (worded.select("id", "text_key", "words", F.explode("hits").alias("hit")).select("id", "text_key", "words", "hit.*")
-                .select("id", "text_key", F.size("words").cast("long").alias("n_words"), "start", "length", "hash",
-                        F.slice("words", F.col("start").cast("int"), F.col("length").cast("int")).alias("passage")))
-    found = sought.select(F.col("hash").alias("h"), "sought", "items")
-    return (passages.join(found, (F.col("hash") == F.col("h")) & (F.col("passage") == F.col("sought")))
+    run = lambda h: F.transform(F.sequence(h["start"], h["start"] + h["length"] - 1), lambda i: F.get("words", i.cast("int") - 1))
+    passages = worded.select("id", "text_key", F.size("words").cast("long").alias("n_words"), F.explode(F.transform(
+        "hits", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"), F.array_join(run(h), " ").alias("passage")))).alias("hit"))
+    return (passages.select("id", "text_key", "n_words", "hit.*").join(sought, F.col("passage") == F.col("sought"))
             .select("id", "text_key", "n_words", "start", "length", "items"))
 
 
@@ -72,22 +75,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     searched like the others but not listed; items without words match nothing.
     """
     sought = benchmark_windows(benchmark, item_col, "text", window).persist()
-    lengths = sorted(r[0] for r in sought.select("length").distinct().toLocalIterator())
+    lengths = sorted(r[0] for r in sought.select("n").distinct().toLocalIterator())
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     worded = texts.select("id", "text_key", normal_words(F.col("text")).alias("words"))
-    row = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"),
-                           F.lit(None).cast("long").alias("hash")))
-    at = worded.select("id", "text_key", "words", F.explode(F.concat(row, *(windows(F.col("words"), n) for n in lengths))).alias("at"))
-    at = at.select("id", "text_key", "words", "at.*")
+    worded = worded.withColumn("n_words", F.size("words").cast("long"))
+    row = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"), F.lit(None).cast("string").alias("passage")))
+    at = worded.select("id", "text_key", "n_words", F.explode(F.concat(row, *(windows(F.col("words"), n) for n in lengths))).alias("at"))
+    at = at.select("id", "text_key", "n_words", "at.*")
     if sought.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS:
-        hit = F.broadcast(sought.withColumnRenamed("length", "n"))
-        found = at.join(hit, (at["hash"] == hit["hash"]) & (at["length"] == hit["n"])
-                        & (F.slice("words", F.greatest(F.col("start").cast("int"), F.lit(1)), F.col("length").cast("int")) == F.col("sought")), "left")
-        found = found.where((F.col("start") == 0) | F.col("n").isNotNull()).withColumn("n_words", F.size("words").cast("long"))
+        found = at.join(F.broadcast(sought), F.col("passage") == F.col("sought"), "left").where("start = 0 OR sought IS NOT NULL")
     else:
         nothing = [F.lit(0).cast("long").alias(c) for c in ("start", "length")]
-        rows = worded.select("id", "text_key", F.size("words").cast("long").alias("n_words"), *nothing,
-                             F.lit(None).cast("array<string>").alias("items"))
+        rows = worded.select("id", "text_key", "n_words", *nothing, F.lit(None).cast("array<string>").alias("items"))
         found = rows.unionByName(_hits_by_shuffle(texts, at, sought))
     found = (found.groupBy("id", "text_key", "n_words")
              .agg(F.count(F.when(F.col("start") == 0, 1)).alias("copies"),

@@ -96,16 +96,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as tokens of the byte-level vocabulary, and decoded again."""
-    return token_digests(read_table(spark, folder, "documents"))
+    return tokens_with_digests(read_table(spark, folder, "documents")).drop("ids")
 
 
-def token_digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document."""
+def tokens_with_digests(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids) of every document: its token ids, ready for training, and what identifies them."""
     encode, decode = byte_pair_columns(documents.sparkSession, tokenizer_path())
     ids = documents.select("doc_id", encode(F.col("text")).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+                      F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"), "ids")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from semcat.session import cut_lineage
 SHINGLE = 4
 THRESHOLD = 4
 SEED = 42
+BLOCK = 1 << 16
 CODE_LENGTH = 31
 HALVES = ((0, 1), (31, 2))
 COLUMNS = np.arange(CODE_LENGTH + 1)[1:]
@@ -42,7 +43,8 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     n = max(1, len(words) - shingle + 1)
     hashes = np.array([xxhash.xxh64_intdigest(flat[a:b], SEED) for a, b in zip(
         starts[:n].tolist(), (ends[min(shingle, len(words)) - 1:] - 1).tolist())], np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    ones = sum(np.unpackbits(hashes[i:i + BLOCK].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+               for i in range(0, n, BLOCK))
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.uint64)[0])
 
 

@@ -12,6 +12,7 @@ driver; there are at most a few hundred kinds of them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -83,11 +84,35 @@ def strict_matches(text: str) -> tuple[list[Span], list[Span]]:
     return [s for s, ok in zip(found, passed) if ok], [s for s, ok in zip(found, passed) if not ok]
 
 
+def clear_of(found: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans of ``found`` that overlap none of ``taken``."""
+    starts, ends = [], []
+    for _, a, b in sorted(taken, key=lambda s: s[1]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    before = ((s, bisect_left(starts, s[2]) - 1) for s in found)
+    return [s for s, i in before if i < 0 or ends[i] <= s[1]]
+
+
+def likeliest(scored: list[tuple[float, Span]]) -> list[Span]:
+    """The spans with the highest scores that do not overlap each other; of equal scores, the longest counts first."""
+    starts, chosen = [], []
+    for _, _, s in sorted(((score, s[2] - s[1], s) for score, s in scored), reverse=True):
+        i = bisect_left(starts, s[2])
+        if not i or chosen[i - 1][2] <= s[1]:
+            starts.insert(i, s[1])
+            chosen.insert(i, s)
+    return chosen
+
+
 def loose_matches(text: str, strict: list[Span]) -> list[Span]:
     """Candidates that the strict patterns miss and that overlap none of their matches."""
     found = [(kind, *m.span()) for kind, pattern, sign in (("email", WRITTEN_EMAIL, "at"), ("phone", LOCAL_PHONE, None))
              if sign is None or sign + "]" in text or sign + ")" in text for m in pattern.finditer(text)]
-    return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in strict)]
+    return clear_of(found, strict)
 
 
 def failed_candidates(text: str, failed: list[Span], strict: list[Span]) -> list[Span]:
@@ -111,7 +136,7 @@ def failed_candidates(text: str, failed: list[Span], strict: list[Span]) -> list
                 parted = kind == "phone" and text[start + d:start + d + 1] == "-"
                 if (first, start + d) != (start, end) and not parted and valid(kind, text[first:start + d]):
                     found.append((kind, first, start + d))
-    return [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in strict)]
+    return clear_of(found, strict)
 
 
 def votes(text: str, span: Span, strict: bool) -> tuple[str, int, int, int, int]:
@@ -203,11 +228,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
                 scores = features([votes(t, s, False) for s in found]) @ model[:-1] + model[-1]
                 more = [s for s, score in zip(loose, scores) if score > 0]
                 # of overlapping parts of failed matches, the likeliest counts, then the longest
-                parts = []
-                for score, _, s in sorted(((x, s[2] - s[1], s) for x, s in zip(scores[len(loose):], found[len(loose):]) if x > 0), reverse=True):
-                    if all(s[2] <= a or b <= s[1] for _, a, b in parts):
-                        parts.append(s)
-                more += parts
+                more += likeliest([(x, s) for x, s in zip(scores[len(loose):], found[len(loose):]) if x > 0])
             row = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
             out.append({"base": row(base), "spans": row(sorted([*base, *more], key=lambda s: (KINDS.index(s[0]), s[1])))})
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -55,5 +55,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, id_col: str = "doc
 
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, id_col: str = "doc_id",
                  shard_col: str = "shard") -> None:
-    """Write the documents to ``path`` as Parquet, one folder ``shard_col=k`` per shard."""
+    """Write the documents to ``path`` as Parquet, one folder ``shard_col=k`` per shard. No column may have that name already."""
+    if shard_col.lower() in map(str.lower, documents.columns):
+        raise ValueError(f"the documents have a column {shard_col!r}; choose another shard_col")
     documents.withColumn(shard_col, jump_shard(F.col(id_col), shards)).write.partitionBy(shard_col).parquet(path)
