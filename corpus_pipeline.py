@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from semcat.llm.decontamination import drop_contaminated
-from semcat.llm.jobs import token_digests
+from semcat.llm.jobs import tokens_with_digests
 from semcat.llm.line_dedup import replace_texts
 from semcat.llm.near_duplicates import keep_one_per_group
 from semcat.llm.quality_vote import keep_good
@@ -40,8 +40,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the remaining documents."""
-    return token_digests(docs)
+    """The token ids of the remaining documents, with their counts and digests."""
+    return tokens_with_digests(docs)
 
 
 STAGES = [
