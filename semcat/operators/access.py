@@ -278,7 +278,8 @@ def apply_reviews(requests: DataFrame, grants: DataFrame, events: DataFrame) ->
     approved = F.col("_new_status") == "APPROVED"
     has_decision = F.col("_new_status").isNotNull()
     notes = F.when(has_decision, F.col("_notes")).otherwise(F.col("reviewer_notes"))
-    notes = F.when(F.col("_fail_notes").isNotNull(),
+    # a decision replaces the notes; reasons of failed grants are kept only while the request waits
+    notes = F.when(F.col("_fail_notes").isNotNull() & ~has_decision,
                    F.concat_ws("; ", notes, F.col("_fail_notes"))).otherwise(notes)
     new_requests = r.select(
         "request_id", "requestor_user", *VIEW_PARTS, "justification", "sensitivity_level",

@@ -8,6 +8,7 @@ Python.
 
 from __future__ import annotations
 
+import logging
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from semcat.functions import rules
 from semcat.functions.names import VIEW_PARTS, upper_parts
 from semcat.operators.catalog import latest_version_per_view
+from semcat.session import broadcast_if_small
 from semcat.sources.actions import STRICT_JSON
 
+log = logging.getLogger(__name__)
+
 COLUMN_KEY = (*VIEW_PARTS, "version_id", "source_table", "column_name")
 
 
@@ -27,6 +31,7 @@ def generate_descriptions(view_columns: DataFrame, complete: Callable | None = N
     ``complete`` optionally names a pandas function (Series of prompts to
     Series of replies) that asks a language model; it runs batch-wise with
     ``mapInPandas`` and its stripped reply replaces the fallback when non-empty.
+    A call that fails leaves its batch with the fallback.
     """
     missing = (upper_parts(view_columns)
                .filter(F.col("ai_description").isNull() | (F.trim(F.col("ai_description")) == ""))
@@ -41,9 +46,13 @@ def generate_descriptions(view_columns: DataFrame, complete: Callable | None = N
 
         def ask(batches):
             for pdf in batches:
-                reply = complete(pdf["_prompt"]).astype("string").str.strip().str.strip('"')
-                usable = reply.notna() & (reply.str.len() > 0)
-                pdf["ai_description"] = reply.where(usable, pdf["ai_description"])
+                try:
+                    reply = complete(pdf["_prompt"]).astype("string").str.strip().str.strip('"')
+                except Exception as error:  # whatever the caller's function raises, the job goes on
+                    log.warning("no descriptions for %d columns: %s", len(pdf), error)
+                else:
+                    usable = reply.notna() & (reply.str.len() > 0)
+                    pdf["ai_description"] = reply.where(usable, pdf["ai_description"])
                 yield pdf
 
         out = out.mapInPandas(ask, schema).drop("_prompt")
@@ -111,7 +120,8 @@ def apply_column_edits(view_columns: DataFrame, edits: DataFrame) -> DataFrame:
     view_fqn, source_table, column_name, human_description, semantic_role.
     A NULL payload value leaves its field. An edit changes a row when its
     description differs (NULL equals empty) or its role differs; changed rows
-    get HUMAN_EDITED, the editor and the time. Later edits win.
+    get HUMAN_EDITED, the editor and the time. Later edits win. All columns of
+    the catalog stay, in their order, with ``changed`` at the end.
     """
     cols = upper_parts(view_columns)
     target = cols.withColumn("_fqn", F.concat_ws(".", *VIEW_PARTS)) \
@@ -139,16 +149,10 @@ def apply_column_edits(view_columns: DataFrame, edits: DataFrame) -> DataFrame:
                    .where(F.col("_c.acted_at").isNotNull()))
     out = cols.join(last_change, row_key, "left")
     changed = F.col("_c").isNotNull()
-    return out.select(
-        *COLUMN_KEY,
-        F.when(changed, F.col("_c._new_role")).otherwise(F.col("semantic_role")).alias("semantic_role"),
-        "ai_description",
-        F.when(changed, F.col("_c._new_hd")).otherwise(F.col("human_description")).alias("human_description"),
-        F.when(changed, F.lit("HUMAN_EDITED")).otherwise(F.col("description_source")).alias("description_source"),
-        F.when(changed, F.col("_c.actor")).otherwise(F.col("last_edited_by")).alias("last_edited_by"),
-        F.when(changed, F.col("_c.acted_at")).otherwise(F.col("last_edited_at")).alias("last_edited_at"),
-        changed.alias("changed"),
-    )
+    edited = {"semantic_role": F.col("_c._new_role"), "human_description": F.col("_c._new_hd"), "description_source": F.lit("HUMAN_EDITED"),
+              "last_edited_by": F.col("_c.actor"), "last_edited_at": F.col("_c.acted_at")}
+    return out.select(*(F.when(changed, edited[c]).otherwise(F.col(c)).alias(c) if c in edited else c for c in cols.columns),
+                      changed.alias("changed"))
 
 
 def synonym_table(spark: SparkSession) -> DataFrame:
@@ -161,7 +165,7 @@ def resolve_synonyms(questions: DataFrame, synonyms: DataFrame) -> DataFrame:
 
     Each piece is trimmed, lower-cased and has inner white space collapsed.
     Status is MATCHED (one member), AMBIGUOUS (several) or UNKNOWN (none).
-    The synonym table is rule data of bounded size and is broadcast.
+    The synonym table is broadcast if it is small.
     """
     pieces = (questions.filter(F.col("intent_text").isNotNull())
               .select(F.explode(F.split("intent_text", ",", -1)).alias("p"))
@@ -170,7 +174,7 @@ def resolve_synonyms(questions: DataFrame, synonyms: DataFrame) -> DataFrame:
               .filter(F.col("phrase") != ""))
     counted = pieces.groupBy("phrase").agg(F.count(F.lit(1)).alias("occurrences"))
     syn = synonyms.select(F.lower("phrase").alias("phrase"), "member").distinct()
-    joined = counted.join(F.broadcast(syn), "phrase", "left")
+    joined = counted.join(broadcast_if_small(syn), "phrase", "left")
     out = joined.groupBy("phrase", "occurrences").agg(
         F.array_sort(F.collect_set("member")).alias("members"))
     n = F.size("members")

@@ -232,13 +232,15 @@ FROM view_columns
 
 
 def apply_column_edits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Apply the app's column edits to the column catalog and write the updated catalog."""
+    """Apply the app's column edits to the column catalog, write the updated catalog with all its columns, and return what edits may touch."""
     t = Tables(spark, folder)
     edits = act.actions_of(act.parse_actions(t.catalog_actions)[0], "EDIT_COLUMN")
     updated = descriptions.apply_column_edits(t.view_columns, edits)
     target = target or new_work_dir(spark, "view_columns")
     write_table(updated, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(
+        *descriptions.COLUMN_KEY, "semantic_role", "ai_description", "human_description", "description_source", "last_edited_by",
+        "last_edited_at", "changed")
 
 
 def resolve_synonyms(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from semcat.functions.clock import ntz
 from semcat.operators import semantic as sq
+from semcat.operators import stored_questions
 from semcat.sources.tables import Tables
 from semcat.sources.sinks import export_csv
 
@@ -308,6 +309,27 @@ def stored_question_checks(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("status", F.when(F.col("row_count") > 0, "PASS").otherwise("FAIL"))
 
 
+def trade_view(spark: SparkSession, folder: str) -> sq.SemanticView:
+    """The sales tables up to nation and region, and shipments by destination nation."""
+    t = Tables(spark, folder)
+    return sq.SemanticView(
+        tables={n: t.get(n) for n in ("lineitem", "orders", "customer", "shipments", "nation", "region")},
+        relationships=(
+            sq.Relationship.of("lineitem", "l_orderkey", "orders", "o_orderkey"),
+            sq.Relationship.of("orders", "o_custkey", "customer", "c_custkey"),
+            sq.Relationship.of("customer", "c_nationkey", "nation", "n_nationkey"),
+            sq.Relationship.of("shipments", "sh_nationkey", "nation", "n_nationkey"),
+            sq.Relationship.of("nation", "n_regionkey", "region", "r_regionkey"),
+        ),
+        name="TRADE",
+    )
+
+
+def run_stored_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every stored question of the trade model, with one scan per metric table."""
+    return stored_questions.run_stored_questions(trade_view(spark, folder), Tables(spark, folder).stored_questions)
+
+
 def metric_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each model metric passes when its grand total is neither NULL nor zero."""
     t = Tables(spark, folder)
