@@ -13,6 +13,11 @@ METRIC_KEYWORDS = (
     "total", "qty", "quantity", "cnt", "count", "volume",
 )
 
+# Standalone rules: a metric whose lower-cased column name contains one of these is summed, any other is averaged.
+ADDITIVE_KEYWORDS = (
+    "price", "amt", "amount", "cost", "revenue", "sales", "quantity", "qty", "cnt", "count", "volume", "total", "balance",
+)
+
 # Builder rules: type-name fragments (upper case) of each type family.
 TIME_TYPE_WORDS = ("DATE", "TIMESTAMP", "TIME")
 STRING_TYPE_WORDS = ("VARCHAR", "CHAR", "TEXT", "STRING")

@@ -429,9 +429,13 @@ def order_and_limit(result: DataFrame, keys: Sequence[str], descending: bool = T
 
 
 def view_from_catalog(tables: Mapping[str, DataFrame], relationships: DataFrame, view_fqn: str,
-                      version_id: int | None = None) -> SemanticView:
+                      version_id: int | None = None, registry: DataFrame | None = None) -> SemanticView:
     """The semantic view of one catalogued version, bound to ``tables`` by alias.
 
+    Without a ``version_id``, it is the highest deployed version in ``registry``, or
+    without a registry the highest version that has relationships. A
+    registered view may have a single table and no relationships.
+
     A table's alias is the last part of its three-part name, lower-cased.
     Only the edges of this one view version are read to the driver (a
     definition, not data); edges between the same two tables form one
@@ -440,10 +444,10 @@ def view_from_catalog(tables: Mapping[str, DataFrame], relationships: DataFrame,
     fqn = F.upper(F.concat_ws(".", "view_catalog", "view_schema", "view_name"))
     rel = relationships.filter(fqn == view_fqn.upper())
     if version_id is None:
-        top = rel.agg(F.max("version_id")).first()[0]
-        if top is None:
-            raise SemanticError(f"no relationships recorded for {view_fqn}")
-        version_id = top
+        versions = rel if registry is None else registry.filter((fqn == view_fqn.upper()) & (F.col("status") == "DEPLOYED"))
+        version_id = versions.agg(F.max("version_id")).first()[0]
+        if version_id is None:
+            raise SemanticError(f"no {'relationships recorded' if registry is None else 'deployed version'} for {view_fqn}")
     rows = (rel.filter(F.col("version_id") == version_id)
             .select("from_table", "from_column", "to_table", "to_column", "join_type").distinct()
             .orderBy("from_table", "to_table", "from_column").collect())

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semcat.functions.clock import day, ntz
-from semcat.functions.names import VIEW_PARTS
+from semcat.functions.names import VIEW_PARTS, view_fqn
 from semcat.operators.attribution import match_bare_names, match_full_names
 from semcat.operators.catalog import deployed_view_names
+from semcat.session import cut_lineage
 
 USAGE_COLUMNS = (*VIEW_PARTS, "version_id", "query_date", "query_count", "unique_users",
                  "answered_count", "unanswered_count", "avg_human_score")
@@ -46,8 +47,14 @@ def lookback_start(as_of: dt.datetime, days: int = 7) -> dt.datetime:
 
 def scan_query_log(log: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None,
                    end_inclusive: bool = True) -> DataFrame:
-    """Log rows with ``start <= start_time`` and ``start_time <= end`` (or ``<`` when exclusive)."""
+    """Log rows with ``start <= start_time`` and ``start_time <= end`` (or ``<`` when exclusive).
+
+    A log stored by ``query_date`` is also cut by that column, so that only the days of the window are opened.
+    """
     out = log
+    if "query_date" in log.columns:
+        out = out if start is None else out.filter(F.col("query_date") >= day(start.date()))
+        out = out if end is None else out.filter(F.col("query_date") <= day(end.date()))
     if start is not None:
         out = out.filter(F.col("start_time") >= ts(start))
     if end is not None:
@@ -122,11 +129,36 @@ def refresh_usage(usage: DataFrame, registry: DataFrame, log: DataFrame, run_at:
     return kept.select(*USAGE_COLUMNS).unionByName(fresh.select(*USAGE_COLUMNS))
 
 
-def empty_usage(spark) -> DataFrame:
-    return spark.createDataFrame([], (
-        "view_catalog string, view_schema string, view_name string, version_id bigint, query_date date, "
-        "query_count bigint, unique_users bigint, answered_count bigint, unanswered_count bigint, "
-        "avg_human_score double"))
+USAGE_SCHEMA = ("view_catalog string, view_schema string, view_name string, version_id bigint, query_date date, query_count bigint, "
+                "unique_users bigint, answered_count bigint, unanswered_count bigint, avg_human_score double")
+
+
+def empty_usage(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], USAGE_SCHEMA)
+
+
+def read_usage_table(spark: SparkSession, path: str) -> DataFrame:
+    """The usage table stored by day under ``path``."""
+    return spark.read.schema(USAGE_SCHEMA).parquet(path).where("view_name IS NOT NULL").select(*USAGE_COLUMNS)
+
+
+def refresh_usage_table(spark: SparkSession, path: str, registry: DataFrame, log: DataFrame, run_at: dt.datetime, days: int = 7) -> None:
+    """``refresh_usage`` on the table stored by day under ``path``, rewriting only the days of the window.
+
+    The first refresh creates the table. A day of the window that is left
+    without usage gets one row without a name, which readers skip, since only
+    days with rows are replaced.
+    """
+    empty_usage(spark).write.mode("append").partitionBy("query_date").parquet(path)
+    start = lookback_start(run_at, days)
+    held = read_usage_table(spark, path).where(F.col("query_date") >= day(start.date()))
+    # written before the days are replaced, since they are read for it
+    fresh = cut_lineage(refresh_usage(held, registry, log, run_at, days), "usage-window")
+    window = spark.createDataFrame([(start.date() + dt.timedelta(i),) for i in range(days + 1)], "query_date date")
+    idle = window.unionByName(held.select("query_date")).distinct().join(fresh, "query_date", "left_anti")
+    unnamed = idle.select(*("query_date" if f.name == "query_date" else F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema))
+    rows = fresh.unionByName(unnamed)
+    rows.repartition("query_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("query_date").parquet(path)
 
 
 def usage_by_name(log: DataFrame, registry: DataFrame, start: dt.datetime, end: dt.datetime,
@@ -235,14 +267,17 @@ def top_queried_views(log: DataFrame, registry: DataFrame, k: int = 20) -> DataF
 
 
 def stale_views(log: DataFrame, registry: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    """Deployed views with no linked query in the ``days`` before ``as_of``, with their last query time."""
-    linked = attribute_queries(scan_query_log(log, None, as_of), registry)
-    last = linked.groupBy("view_fqn").agg(F.max("start_time").alias("last_query_at"))
-    views = deployed_view_names(registry).select("view_fqn")
-    cutoff = ts(as_of - dt.timedelta(days=days))
-    return (views.join(last, "view_fqn", "left")
-            .filter(F.col("last_query_at").isNull() | (F.col("last_query_at") < cutoff))
-            .select("view_fqn", "last_query_at"))
+    """Deployed views with no linked query in the ``days`` before ``as_of``, with their last query time.
+
+    The recent days are searched for all views, older ones only for the views not found there.
+    """
+    cutoff = as_of - dt.timedelta(days=days)
+    recent = attribute_queries(scan_query_log(log, cutoff, as_of), registry).select("view_fqn").distinct()
+    stale = cut_lineage(deployed_view_names(registry).select("view_fqn").join(recent, "view_fqn", "left_anti"), "stale-views")
+    unused = registry.join(stale, view_fqn() == F.col("view_fqn"), "left_semi")
+    older = attribute_queries(scan_query_log(log, None, cutoff, end_inclusive=False), unused)
+    last = older.groupBy("view_fqn").agg(F.max("start_time").alias("last_query_at"))
+    return stale.join(last, "view_fqn", "left").select("view_fqn", "last_query_at")
 
 
 def usage_by_role(log: DataFrame, registry: DataFrame) -> DataFrame:

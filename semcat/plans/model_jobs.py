@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from semcat.functions.names import VIEW_PARTS
-from semcat.operators import catalog, descriptions, inference
+from semcat.operators import catalog, descriptions, inference, table_profile, view_models
 from semcat.session import new_work_dir
 from semcat.sources import actions as act
 from semcat.sources.describe import describe_tables
@@ -368,3 +368,22 @@ listed AS (SELECT upper(source_table) AS source_table, upper(column_name) AS col
 SELECT source_table, column_name, bool_or(s) AS in_source, bool_or(v) AS in_views FROM listed
 WHERE source_table NOT IN (SELECT t FROM used WHERE t IS NOT NULL) GROUP BY 1, 2
 """
+
+
+SOURCE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "shipments", "nation", "region")
+
+
+def discover_joins(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the source tables share values with which others."""
+    return table_profile.discover_joins({n: Tables(spark, folder).get(n) for n in SOURCE_TABLES})
+
+
+def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal key of up to three columns of the source tables."""
+    return table_profile.discover_table_keys({n: Tables(spark, folder).get(n) for n in SOURCE_TABLES})
+
+
+def publish_view_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The definition of every view's deployed version under the standalone rules."""
+    t = Tables(spark, folder)
+    return view_models.publish_view_models(t.view_registry, t.view_columns, t.view_relationships)

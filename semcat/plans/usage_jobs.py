@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS
-from semcat.operators import catalog, scorecard, usage
-from semcat.session import cut_lineage, new_work_dir
+from semcat.operators import active_users, catalog, scorecard, usage
+from semcat.session import new_work_dir
 from semcat.sources.sinks import write_table
 from semcat.sources.tables import Tables, table_path
 
@@ -83,22 +83,18 @@ FROM l JOIN v ON contains(upper(l.query_text), v.fqn)
 """
 
 
-def refreshed_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """The usage table after the hourly refresh ran at the two sample run times, from empty."""
+def refresh_usage_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the usage refresh twice on the table stored by day under ``target``, a new one by default, and return the table."""
     log, reg = _log_and_registry(spark, folder)
-    table = usage.empty_usage(spark)
+    target = target or new_work_dir(spark, "usage")
     for run_at in (FIRST_REFRESH, END_OF_LOG):
-        table = usage.refresh_usage(table, reg, log, run_at)
-    return table
+        usage.refresh_usage_table(spark, target, reg, log, run_at)
+    return usage.read_usage_table(spark, target)
 
 
-def refresh_usage_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the usage refresh twice from an empty table and write the resulting usage table."""
-    log, reg = _log_and_registry(spark, folder)
-    target = target or new_work_dir(spark, "usage")
-    first = cut_lineage(usage.refresh_usage(usage.empty_usage(spark), reg, log, FIRST_REFRESH), "usage-first-run")
-    write_table(usage.refresh_usage(first, reg, log, END_OF_LOG), target)
-    return spark.read.parquet(target)
+def stored_usage(spark: SparkSession, folder: str, stored: str | None) -> DataFrame:
+    """The usage table under ``stored``; without one, that of a first refresh."""
+    return usage.read_usage_table(spark, stored) if stored else refresh_usage_job(spark, folder)
 
 
 REFRESH_USAGE_JOB_SQL = DAILY_USAGE_SQL.replace(
@@ -138,14 +134,14 @@ FROM m GROUP BY c, s, n, CAST(start_time AS DATE)
 """
 
 
-def usage_history(spark: SparkSession, folder: str) -> DataFrame:
+def usage_history(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """Usage rows with the full view name, newest day first."""
-    return usage.usage_history(refreshed_usage(spark, folder))
+    return usage.usage_history(stored_usage(spark, folder, stored))
 
 
-def usage_trend(spark: SparkSession, folder: str) -> DataFrame:
+def usage_trend(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """Daily totals across views, summing per-view user counts."""
-    return usage.usage_trend(refreshed_usage(spark, folder))
+    return usage.usage_trend(stored_usage(spark, folder, stored))
 
 
 def usage_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,13 +180,13 @@ WHERE last.last_query_at IS NULL OR last.last_query_at < TIMESTAMP '2026-10-01 2
 """
 
 
-def catalog_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the catalog tables and of the refreshed usage table."""
+def catalog_health(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Row counts of the catalog tables and of the usage table."""
     t = Tables(spark, folder)
     names = ["view_registry", "view_columns", "view_relationships", "test_results", "feedback", "view_domains",
              "access_requests"]
     tables = {n: t.get(n) for n in names}
-    tables["usage"] = refreshed_usage(spark, folder)
+    tables["usage"] = stored_usage(spark, folder, stored)
     return catalog.catalog_health(tables)
 
 
@@ -274,3 +270,11 @@ SELECT u.view_catalog, u.view_schema, u.view_name, u.query_date, u.query_count,
 FROM ({DAILY_USAGE_SQL}) u LEFT JOIN r ON r.c = u.view_catalog AND r.s = u.view_schema AND r.n = u.view_name
                                       AND r.d = u.query_date
 """
+
+
+def active_users_by_domain(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users per business domain, counted from user summaries stored by day under ``target``."""
+    log, reg = _log_and_registry(spark, folder)
+    target = target or new_work_dir(spark, "user-summaries")
+    write_table(active_users.user_summaries(log, reg), target, partition_by=["query_date"])
+    return active_users.active_users_by_domain(spark.read.parquet(target), reg, Tables(spark, folder).view_domains)
