@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from semcat.session import cut_lineage
 
 
-SOME_ROWS = 20_000
+SOME_ROWS = 5_000
 
 
 def _joinable(df: DataFrame) -> list[tuple[str, str]]:
@@ -82,24 +82,24 @@ def _comparable(field: T.StructField) -> Column:
     return c + F.lit(0.0).cast(field.dataType) if isinstance(field.dataType, T.FractionalType) else c
 
 
-def _unique_sets(df: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+def _unique_sets(df: DataFrame, sets: list[tuple[str, ...]], one_in: int = 1) -> list[tuple[str, ...]]:
     """Those column sets on which no two rows agree, from one pass over ``df``.
 
-    Rows are dealt to all sets as hashes first. A set whose hashes are all
-    different is a key; only the few sets with almost no equal hashes are
-    compared in full.
+    Rows are compared by 128-bit hashes. With ``one_in``, only one in so many
+    values of a set's first column is looked at: all rows that share such a value
+    are there, so repeated rows show as soon as there are more than a few, at a fraction of the work.
     """
-    cells = [F.struct(F.lit(i).alias("set"), F.xxhash64(*(F.col(f"`{c}`") for c in s)).alias("hash")) for i, s in enumerate(sets)]
-    counts = (df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.set", "c.hash").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("set").agg(F.sum(F.col("n") - 1).alias("again"), F.sum("n").alias("rows")).collect())
-    unique = {sets[r.set] for r in counts if not r.again}
-    # equal hashes of different values are rare: about rows^2 / 2^65 of them are expected
-    for r in counts:
-        if 0 < r.again <= 8 + r.rows * r.rows / 2**62:
-            exact = df.groupBy(*(F.col(f"`{c}`") for c in sets[r.set])).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            if exact.isEmpty():
-                unique.add(sets[r.set])
-    return unique
+    size, names = len(sets[0]), sorted({c for s in sets for c in s})
+    hashed = df.select(*(F.array(*(F.xxhash64(F.lit(seed), F.col(f"`{c}`")) for c in names)).alias(f"h{seed}") for seed in (0, 1)))
+    # the sets as places in the lists of hashes, each with its number at the end: data, so that the plan stays small
+    listed = F.expr(f"array({', '.join(f'array({', '.join(map(str, [*map(names.index, s), i]))})' for i, s in enumerate(sets))})")
+    if one_in > 1:
+        listed = F.filter(listed, lambda s: F.pmod(F.get("h0", s[0]), F.lit(one_in)) == 0)
+    both = lambda s: [F.xxhash64(*(F.get(h, s[k]) for k in range(size))).alias(h) for h in ("h0", "h1")]
+    cells = F.transform(listed, lambda s: F.struct(s[size].alias("set"), *both(s)))
+    again = (hashed.select(F.explode(cells).alias("c")).groupBy("c.set", "c.h0", "c.h1").agg(F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("set").distinct().collect())
+    return [s for i, s in enumerate(sets) if i not in {r.set for r in again}]
 
 
 def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
@@ -126,11 +126,13 @@ def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
                 room *= 1.2 * seen[f"d{i}"] + 1
             if room >= seen["rows"] and not any(set(k) <= set(s) for k in keys):
                 sets.append(s)
-        if sets:
-            name = lambda s: tuple(fields[i].name for i in s)
-            unique = _unique_sets(some, [name(s) for s in sets])
-            unique = _unique_sets(df, sorted(unique)) if unique else unique
-            keys += [s for s in sets if name(s) in unique]
+        # the column with most values leads, so that looking at some of its values tells most
+        lead = lambda s: tuple(fields[i].name for i in sorted(s, key=lambda i: -seen[f"d{i}"]))
+        by_name = {lead(s): s for s in sets}
+        left = list(by_name)
+        for rows, one_in in ((some, 1), (df, 64), (df, 1)) if seen["rows"] > 8 * SOME_ROWS else ((df, 1),):
+            left = _unique_sets(rows, left, one_in) if left else []
+        keys += [by_name[s] for s in left]
     return [tuple(fields[i].name for i in k) for k in keys]
 
 
