@@ -40,25 +40,32 @@ def live_grants(grants: DataFrame) -> DataFrame:
 
 
 def role_closure(grants: DataFrame) -> DataFrame:
-    """(role, ancestor, distance): every role a role inherits, itself at distance 0."""
+    """(role, ancestor, distance): every role a role inherits, itself at distance 0.
+
+    Each step doubles the distance covered: the shortest way to a role more than
+    h links away passes a role exactly h links away, from where the rest is
+    known already. A chain of 1,000 roles takes ten steps.
+    """
     edges = (live_grants(grants)
              .filter((F.col("granted_on") == "ROLE") & (F.col("grantee_type") == "ROLE"))
              .select(F.col("grantee_name").alias("role"), F.col("name").alias("ancestor")).distinct()
              .filter(F.col("role") != F.col("ancestor")))
-    edges = broadcast_if_small(cut_lineage(edges, "role-edges"))
-
-    def extend(frontier, known, level):
-        return (frontier.alias("f").join(edges.alias("e"), F.col("f.ancestor") == F.col("e.role"))
-                .select(F.col("f.role").alias("role"), F.col("e.ancestor").alias("ancestor"))
-                .filter(F.col("role") != F.col("ancestor")).distinct()
+    edges = cut_lineage(edges, "role-edges")
+
+    def double(frontier, known, level):
+        half = 2 ** (level - 2)
+        far = frontier.filter(F.col("distance") == half).select("role", F.col("ancestor").alias("via"))
+        onward = known.select(F.col("role").alias("via"), "ancestor", (F.col("distance") + half).alias("distance"))
+        return (far.join(onward, "via").filter(F.col("role") != F.col("ancestor"))
+                .groupBy("role", "ancestor").agg(F.min("distance").alias("distance"))
                 .join(known.select("role", "ancestor"), ["role", "ancestor"], "left_anti"))
 
-    reached = expand_to_fixpoint(edges, extend, "role-closure")
+    reached = expand_to_fixpoint(edges.withColumn("distance", F.lit(1)), double, "role-closure")
     public = grants.sparkSession.createDataFrame([(PUBLIC,)], "role string")
     roles = (live_grants(grants).filter(F.col("granted_on") == "ROLE").select(F.col("name").alias("role"))
              .unionByName(edges.select("role")).unionByName(public).distinct())
     selves = roles.select("role", F.col("role").alias("ancestor"), F.lit(0).alias("distance"))
-    return selves.unionByName(reached.select("role", "ancestor", F.col("level").cast("int").alias("distance")))
+    return selves.unionByName(reached.select("role", "ancestor", "distance"))
 
 
 def direct_user_roles(grants: DataFrame, upper_users: bool = False) -> DataFrame:

@@ -16,8 +16,8 @@ size bound). Beyond the bound, a q-gram index does the same as joins:
 * the equi-join of token keys with document grams yields few candidates,
   which are verified with ``instr``.
 
-Distinct question texts then join the (token, view) matches on the token, and
-the top views per text come from a window with a group limit. Every question
+The matches then serve as posting lists, from which ``top_matches`` finds the best
+views of each distinct question text without scoring every pair. Every question
 takes the ranks of its text, so a question asked a thousand times is scored once.
 """
 
@@ -27,13 +27,14 @@ import hashlib
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from semcat.functions.names import VIEW_PARTS, view_fqn
 from semcat.operators.attribution import name_automaton, spread_for_python
 from semcat.operators.domains import chosen_domain_rows
+from semcat.operators.top_matches import top_matches
 from semcat.session import cut_lineage
 
 GRAM = 3
@@ -158,12 +159,6 @@ def question_tokens(questions: DataFrame) -> DataFrame:
             .filter(F.length("token") > 2))
 
 
-def top_per_question(scored: DataFrame, k: int) -> DataFrame:
-    """Rank (question, view) scores per question: score descending, then view name; keep ``k``."""
-    w = Window.partitionBy("question_id").orderBy(F.col("match_score").desc(), F.col("view_fqn").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-
 def rank_texts_once(questions: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``rank`` applied to the distinct question texts, with its rows given to every question that asks them."""
     asked = questions.filter(F.col("intent_text").isNotNull()).select(
@@ -180,19 +175,21 @@ def discover_views(questions: DataFrame, documents: DataFrame, k: int = 5) -> Da
 
 
 def _rank_documents(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    qt = question_tokens(questions)
-    # the documents feed the gram index, the verification and the output; build them once
+    asked = cut_lineage(question_tokens(questions), "question-tokens")
+    # the documents feed the search for tokens and the output; build them once
     documents = cut_lineage(documents.select("view_fqn", "domain", "document"))
     docs = documents.select(F.col("view_fqn").alias("doc_id"), F.col("document").alias("text"))
-    hits = contained_tokens(qt.select("token"), docs).withColumnRenamed("doc_id", "view_fqn")
-    linked = qt.join(hits, "token")
-    scored = linked.groupBy("question_id", "view_fqn").agg(
-        F.count(F.lit(1)).cast("int").alias("match_score"),
+    postings = cut_lineage(contained_tokens(asked.select("token"), docs).withColumn("points", F.lit(1)), "postings")
+    terms = asked.groupBy(F.col("question_id").alias("text_id"), "token").agg(F.count(F.lit(1)).alias("weight"))
+    top = top_matches(terms, postings, k).withColumnsRenamed({"text_id": "question_id", "doc_id": "view_fqn"})
+    found = top.join(asked, "question_id").join(
+        postings.select("token", F.col("doc_id").alias("view_fqn")), ["token", "view_fqn"])
+    named = found.groupBy("question_id", "rank", "view_fqn", "match_score").agg(
         F.transform(F.slice(F.array_sort(F.collect_list(F.struct("pos", "token"))), 1, 6),
                     lambda s: s["token"]).alias("matched_tokens"))
-    top = top_per_question(scored, k)
-    return top.join(documents.select("view_fqn", "domain"), "view_fqn").select(
-        "question_id", F.col("rank").cast("int"), "view_fqn", "domain", "match_score", "matched_tokens")
+    return named.join(documents.select("view_fqn", "domain"), "view_fqn").select(
+        "question_id", F.col("rank").cast("int"), "view_fqn", "domain", F.col("match_score").cast("int"),
+        "matched_tokens")
 
 
 def discover_views_by_field(questions: DataFrame, registry: DataFrame, columns: DataFrame,
@@ -217,23 +214,27 @@ def _rank_fields(questions: DataFrame, registry: DataFrame, columns: DataFrame,
                 .groupBy("view_fqn").agg(F.array_join(F.collect_set("t"), "\n").alias("text"))
                 .select(F.concat(F.col("view_fqn"), F.lit("|k")).alias("doc_id"), "text"))
     docs = cut_lineage(comment.unionByName(col_docs))
-    qt = (questions.filter(F.col("intent_text").isNotNull())
-          .select("question_id", F.explode(F.array_distinct(
-              F.regexp_extract_all(F.lower("intent_text"), F.lit(r"(?U)\w+"), 0))).alias("token")))
-    hits = contained_tokens(qt.select("token"), docs)
-    hits = hits.select("token", F.substring_index("doc_id", "|", 1).alias("view_fqn"),
+    asked = cut_lineage(
+        questions.filter(F.col("intent_text").isNotNull())
+        .select(F.col("question_id").alias("text_id"), F.explode(F.array_distinct(
+            F.regexp_extract_all(F.lower("intent_text"), F.lit(r"(?U)\w+"), 0))).alias("token"))
+        .withColumn("weight", F.lit(1)), "question-words")
+    hits = contained_tokens(asked.select("token"), docs)
+    hits = hits.select("token", F.substring_index("doc_id", "|", 1).alias("doc_id"),
                        F.substring_index("doc_id", "|", -1).alias("_kind"))
-    per = hits.groupBy("token", "view_fqn").agg(
+    per = hits.groupBy("token", "doc_id").agg(
         F.bool_or(F.col("_kind") == "c").alias("_in_comment"), F.bool_or(F.col("_kind") == "k").alias("_in_cols"))
     points = ((F.col("_in_cols") & (F.col("_in_comment") | (F.length("token") > 3))).cast("int")
               + F.col("_in_comment").cast("int"))
-    scored_tokens = qt.join(per, "token").withColumn("_p", points).filter(F.col("_p") > 0)
-    scored = scored_tokens.groupBy("question_id", "view_fqn").agg(
-        F.sum("_p").cast("int").alias("match_score"),
-        F.array_sort(F.collect_set("token")).alias("matched_tokens"))
-    top = top_per_question(scored, k)
+    postings = cut_lineage(per.select("token", "doc_id", points.alias("points")).filter(F.col("points") > 0),
+                           "postings")
+    top = top_matches(asked, postings, k)
+    named = (top.join(asked.select("text_id", "token"), "text_id").join(postings.drop("points"), ["token", "doc_id"])
+             .groupBy("text_id", "rank", "doc_id", "match_score")
+             .agg(F.array_sort(F.collect_set("token")).alias("matched_tokens")))
     dom = chosen_domain_rows(domains).select(
-        "view_fqn", F.coalesce("human_confirmed_domain", "ai_suggested_domain", F.lit("Unknown")).alias("domain"))
-    return top.join(dom, "view_fqn", "left").select(
-        "question_id", F.col("rank").cast("int"), "view_fqn",
-        F.coalesce("domain", F.lit("Unknown")).alias("domain"), "match_score", "matched_tokens")
+        F.col("view_fqn").alias("doc_id"),
+        F.coalesce("human_confirmed_domain", "ai_suggested_domain", F.lit("Unknown")).alias("domain"))
+    return named.join(dom, "doc_id", "left").select(
+        F.col("text_id").alias("question_id"), F.col("rank").cast("int"), F.col("doc_id").alias("view_fqn"),
+        F.coalesce("domain", F.lit("Unknown")).alias("domain"), F.col("match_score").cast("int"), "matched_tokens")

@@ -104,6 +104,34 @@ def test_role_closure_on_made_up_chain(spark):
     assert got == {("PUBLIC", 0), ("P1", 1), ("R1", 1), ("R2", 2), ("R3", 3)}
 
 
+def test_long_role_chains_take_few_steps(spark, monkeypatch):
+    # made-up chain of 300 roles with a short cut from R0 to R200 and a loop back to R0
+    links = [(f"R{i}", f"R{i + 1}") for i in range(299)] + [("R0", "R200"), ("R299", "R0")]
+    grants = spark.createDataFrame([("USAGE", "ROLE", b, "ROLE", a, "admin", None) for a, b in links],
+                                   "privilege string, granted_on string, name string, grantee_type string, "
+                                   "grantee_name string, granted_by string, deleted_on timestamp_ntz")
+    levels = []
+    expand = access.expand_to_fixpoint
+
+    def counted(seed, step, purpose):
+        return expand(seed, lambda frontier, known, level: levels.append(level) or step(frontier, known, level), purpose)
+
+    monkeypatch.setattr(access, "expand_to_fixpoint", counted)
+    got = {(r.role, r.ancestor): r.distance for r in access.role_closure(grants).collect()}
+    onward = {}
+    for a, b in links:
+        onward.setdefault(a, []).append(b)
+    for start in ("R0", "R1", "R150", "R299"):
+        want, queue = {start: 0}, [start]
+        for role in queue:
+            for b in onward.get(role, []):
+                if b not in want:
+                    want[b] = want[role] + 1
+                    queue.append(b)
+        assert {b: d for (a, b), d in got.items() if a == start} == want
+    assert len(levels) <= 10
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_check_entitlements_matches_rules(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
