@@ -4,9 +4,12 @@ Strict patterns with their checks (digit counts, Luhn) always count. Looser
 candidates, such as phone numbers without a country code or written-out e-mail
 addresses, are decided by weak supervision: a pattern labeler, a gazetteer
 labeler and a context labeler vote on every candidate of the corpus, expectation
-maximisation estimates how reliable each of them is, and a span classifier is
-trained on the resulting probabilities. Only counts of vote patterns reach the
-driver; there are at most a few hundred kinds of them.
+maximisation estimates how reliable each of them is on each kind of data, and a
+span classifier is trained on the resulting probabilities. Besides the votes it
+sees the text around a span: the word before it and the character after it.
+Only counts of equal candidates reach the driver, whatever the size of the
+corpus: words are put into ``WORD_GROUPS`` groups, which leaves at most 69,120
+different candidates, and far fewer in practice.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +42,34 @@ CONTEXT = {
     "card": re.compile(r"\b(card|visa|mastercard|amex|karte|carte|tarjeta|payment)\b", re.I),
     "phone": re.compile(r"\b(phone|tel|call|fax|mobile|telefon|anruf|téléphone|appel|teléfono|llame)\b", re.I),
 }
-#: Common top-level domains.
-DOMAINS = frozenset("com org net edu gov info io co de fr es uk eu us ca ch at it nl example".split())
+#: Words that announce numbers of another sort, in the same languages.
+OTHER_NUMBERS = re.compile(r"\b(order|invoice|part|version|isbn|item|article|page|total|serial|bestellung|rechnung|artikel"
+                           r"|seite|commande|facture|pedido|factura|página)\b", re.I)
+#: Generic top-level domains in common use. Every ending of two letters counts as a country's.
+DOMAINS = frozenset("com org net edu gov mil int info biz name pro mobi jobs travel museum aero coop asia cat tel post "
+                    "app dev cloud online shop site store tech xyz blog example".split())
+#: The country calling codes in use, by their first digits.
+CALLING_CODE = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+                          "|(?:2[1-69]|3[578]|42|5[09]|6[789]|8[0578]|9[679])[0-9]")
+#: Numbers without a country code: with the leading 0 of most countries, or by the North American plan.
+NATIONAL_NUMBER = re.compile("0[1-9][0-9]{7,10}|[2-9][0-8][0-9][2-9][0-9]{6}")
+#: Lengths and first digits of payment cards, by issuer.
+CARD_NUMBER = re.compile(
+    "4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})"  # Visa
+    "|(?:5[1-5]|2[2-7])[0-9]{14}"  # Mastercard
+    "|3[47][0-9]{13}"  # American Express
+    "|3(?:0[0-5]|[689][0-9])[0-9]{11,16}"  # Diners Club
+    "|35[0-9]{14}"  # JCB
+    "|6(?:011|4[4-9][0-9]|5[0-9]{2})[0-9]{12,15}"  # Discover
+    "|62[0-9]{14,17}"  # UnionPay
+    "|(?:5[0678]|6[0-9])[0-9]{10,17}")  # Maestro
+LAST_WORD = re.compile(r"([^\W\d_]+)\W*$")
+WORD_GROUPS = 32
+#: How many votes the rates over all kinds count for in those of one kind.
+SHARED_VOTES = 10
 CONTEXT_CHARS = 40
 ABSTAIN, NO, YES = 0, 1, 2
+CANDIDATE = ("kind", "pattern", "gazetteer", "context", "size", "word", "follows")
 Span = tuple[str, int, int]
 
 
@@ -139,21 +167,31 @@ def failed_candidates(text: str, failed: list[Span], strict: list[Span]) -> list
     return clear_of(found, strict)
 
 
-def votes(text: str, span: Span, strict: bool) -> tuple[str, int, int, int, int]:
-    """(kind, pattern vote, gazetteer vote, context vote, size class) of a candidate."""
+def known_number(kind: str, value: str) -> bool:
+    """Whether a list of domains, networks, card issuers or calling codes knows the value."""
+    digits = _digits(value)
+    if kind == "email":
+        ending = re.split(r"[^a-z]+", value.lower())[-1]
+        return len(ending) == 2 or ending in DOMAINS
+    if kind == "ip":
+        # 0 and 127 never leave a machine; 224 and above are no single machine's
+        return digits[:1] != "0" and value.split(".")[0] != "127" and int(value.split(".")[0][:4]) < 224
+    if kind == "card":
+        return CARD_NUMBER.fullmatch(digits) is not None
+    return (CALLING_CODE.match(digits) if value[0] == "+" else NATIONAL_NUMBER.fullmatch(digits)) is not None
+
+
+def votes(text: str, span: Span, strict: bool) -> tuple[str, int, int, int, int, int, int]:
+    """(kind, pattern vote, gazetteer vote, context vote, size class, group of the word before, character after) of a candidate."""
     kind, start, end = span
-    value, digits = text[start:end], _digits(text[start:end])
+    value, near = text[start:end], max(0, start - CONTEXT_CHARS)
     pattern = YES if strict else ABSTAIN if valid(kind, value) else NO
-    if kind == "email":
-        gazetteer = YES if re.split(r"[^a-z]+", value.lower())[-1] in DOMAINS else ABSTAIN
-    elif kind == "ip":
-        gazetteer = NO if digits[:1] == "0" or value.startswith(("127.", "255.")) else ABSTAIN
-    elif kind == "card":
-        gazetteer = YES if digits[0] in "3456" and 15 <= len(digits) <= 16 else NO
-    else:
-        gazetteer = YES if len(digits) in (10, 11, 12) else ABSTAIN
-    context = YES if CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start) else ABSTAIN
-    return kind, pattern, gazetteer, context, min(3, (end - start) // 8)
+    gazetteer = YES if known_number(kind, value) else NO
+    context = YES if CONTEXT[kind].search(text, near, start) else NO if OTHER_NUMBERS.search(text, near, start) else ABSTAIN
+    word, after = LAST_WORD.search(text, near, start), text[end:end + 1]
+    group = crc32(word[1].lower().encode("utf-8", "replace")) % (WORD_GROUPS - 1) + 1 if word else 0
+    follows = 0 if after in ("", "\n") else 1 if after.isspace() else 2 if after.isalpha() else 3 if after.isdigit() else 4
+    return kind, pattern, gazetteer, context, min(3, (end - start) // 8), group, follows
 
 
 def _vote_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,44 +203,53 @@ def _vote_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.update(votes(text, s, True) for s in good)
             counts.update(votes(text, s, False) for s in [*failed_candidates(text, bad, good), *loose_matches(text, good)])
     rows = [(*k, n) for k, n in counts.items()]
-    names = ["kind", "pattern", "gazetteer", "context", "size", "n"]
-    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64() if i else pa.string()) for i in range(6)], names=names)
+    columns = [pa.array([r[i] for r in rows], pa.int64() if i else pa.string()) for i in range(len(CANDIDATE) + 1)]
+    yield pa.RecordBatch.from_arrays(columns, names=[*CANDIDATE, "n"])
 
 
-def estimate(seen: np.ndarray, n: np.ndarray, steps: int = 100) -> np.ndarray:
-    """Probability that each vote pattern (rows of votes) marks real data, by expectation maximisation.
+def estimate(kinds: np.ndarray, seen: np.ndarray, n: np.ndarray, steps: int = 100) -> np.ndarray:
+    """Probability that each candidate marks real data, by expectation maximisation.
 
-    Each labeler has its own chances of each vote on real and on other
-    candidates; the first guess is the majority of the votes.
+    ``kinds`` numbers the kinds, ``seen`` has the votes on each candidate and
+    ``n`` how often it occurs. Each labeler has its own chances of each vote on
+    real and on other candidates of a kind; kinds with few candidates lean on
+    the rates over all of them. The first guess is the majority of the votes.
+    Where the pattern labeler abstains, only the other two count.
     """
     real = np.clip(0.5 + ((seen == YES).sum(1) - (seen == NO).sum(1)) / (2 * seen.shape[1]), 0.05, 0.95)
     for _ in range(steps):
-        chance = np.log([(real * n).sum() + 1, ((1 - real) * n).sum() + 1])[:, None] * np.ones(len(n))
-        for labeler in seen.T:
-            for k, weight in enumerate((real * n, (1 - real) * n)):
-                share = np.bincount(labeler, weight, 3) + 0.5
-                chance[k] += np.log(share / share.sum())[labeler]
+        chance = np.zeros((2, len(n)))
+        for k, weight in enumerate((real * n, (1 - real) * n)):
+            chance[k] = np.log(np.bincount(kinds, weight, len(KINDS)) + 1)[kinds]
+            for i, labeler in enumerate(seen.T):
+                use = weight * ((i > 0) | (labeler != ABSTAIN))
+                share = np.bincount(labeler, use, 3) + 0.5
+                own = np.bincount(3 * kinds + labeler, use, 3 * len(KINDS)).reshape(-1, 3) + SHARED_VOTES * share / share.sum()
+                rates = np.log(own / own.sum(1, keepdims=True))[kinds, labeler]
+                chance[k] += np.where((i > 0) | (labeler != ABSTAIN), rates, 0)
         real = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -30, 30)))
     return real
 
 
 def features(rows: list[tuple]) -> np.ndarray:
-    """A classifier's view of candidates: the kind, every labeler's vote and the size class."""
-    return np.array([[*(kind == k for k in KINDS), *(v == x for v in vs for x in (NO, YES)), *(size == s for s in range(4))]
-                     for kind, *vs, size in rows], float).reshape(len(rows), 14)
+    """A classifier's view of candidates: every labeler's vote by kind, the size class and the text around."""
+    values = np.array([[KINDS.index(kind), *rest] for kind, *rest in rows], int).reshape(len(rows), len(CANDIDATE))
+    kind, sizes = values[:, 0], (len(KINDS), 3 * len(KINDS), 3 * len(KINDS), 3 * len(KINDS), 4, WORD_GROUPS, 5)
+    values[:, 1:4] += 3 * kind[:, None]
+    return np.concatenate([np.eye(size)[column] for size, column in zip(sizes, values.T)], axis=1)
 
 
 def train_span_classifier(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     """Coefficients of the span classifier, learned from all candidates of the documents."""
     seen = (documents.select(F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(_vote_counts, "kind string, pattern long, gazetteer long, context long, size long, n long")
-            .groupBy("kind", "pattern", "gazetteer", "context", "size").agg(F.sum("n").alias("n"))
-            .orderBy("kind", "pattern", "gazetteer", "context", "size").toLocalIterator())
+            .mapInArrow(_vote_counts, "kind string, " + ", ".join(f"{c} long" for c in (*CANDIDATE[1:], "n")))
+            .groupBy(*CANDIDATE).agg(F.sum("n").alias("n")).orderBy(*CANDIDATE).toLocalIterator())
     rows = [tuple(r) for r in seen]
     if not rows:
-        return np.append(np.zeros(14), -1.0)
+        return np.append(np.zeros(features([]).shape[1]), -1.0)
     n = np.array([r[-1] for r in rows], float)
-    real = estimate(np.array([r[1:4] for r in rows]), n)
+    kinds = np.array([KINDS.index(r[0]) for r in rows])
+    real = estimate(kinds, np.array([r[1:4] for r in rows]), n)
     return fit_logistic(features([r[:-1] for r in rows]), real, weights=np.sqrt(n))
 
 
