@@ -273,9 +273,9 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
             more = []
             if found:
                 scores = features([votes(t, s, False) for s in found]) @ model[:-1] + model[-1]
-                more = [s for s, score in zip(loose, scores) if score > 0]
                 # of overlapping parts of failed matches, the likeliest counts, then the longest
-                more += likeliest([(x, s) for x, s in zip(scores[len(loose):], found[len(loose):]) if x > 0])
+                more = likeliest([(x, s) for x, s in zip(scores[len(loose):], found[len(loose):]) if x > 0])
+                more += clear_of([s for s, score in zip(loose, scores) if score > 0], more)
             row = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
             out.append({"base": row(base), "spans": row(sorted([*base, *more], key=lambda s: (KINDS.index(s[0]), s[1])))})
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

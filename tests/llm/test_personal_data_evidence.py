@@ -39,8 +39,11 @@ def test_finds_local_numbers_and_leaves_other_numbers_alone(documents):
     failed = [f"The invoice says +{digits(2)} {digits(3)} on order {digits(4)}." for _ in range(60)]
     local = [f"Please call {rng.choice(['me', 'us', 'Ann'])} at 030 {rng.randrange(1000, 9999)} {digits(4)} today." for _ in range(100)]
     orders = [f"The invoice for part 1{digits(1)}-{digits(3)}-{digits(4)} is paid." for _ in range(100)]
-    texts = known + failed + local + orders
+    # a phone number before another number: one span, not one with and one without its country code
+    both = [f"Please call us at +1 (826) 555-40{digits(2)} 190.137.223.{rng.randrange(10, 99)} today." for _ in range(20)]
+    texts = known + failed + local + orders + both
     found = {r.doc_id: [s for s in r.spans if s not in r.base] for r in find_personal_data(documents(texts)).collect()}
     first = len(known) + len(failed)
     assert sum(bool(found[i]) for i in range(first, first + 100)) >= 95
     assert sum(bool(found[i]) for i in range(first + 100, first + 200)) <= 2
+    assert all(len([s for s in found[i] if s.kind == "phone"]) <= 1 for i in range(first + 200, len(texts)))
