@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from semcat.session import cut_lineage
 
 FIRST_LOOK = 20
+SCORE_ALL_BELOW = 1_000_000
 
 
 def rank_matches(scored: DataFrame, k: int) -> DataFrame:
@@ -62,14 +63,23 @@ def pairs_to_score(terms: DataFrame, postings: DataFrame, k: int, first_look: in
     return more.select("text_id", "doc_id").unionByName(best.select("text_id", "doc_id")).distinct()
 
 
-def top_matches(terms: DataFrame, postings: DataFrame, k: int, first_look: int = FIRST_LOOK) -> DataFrame:
+def top_matches(terms: DataFrame, postings: DataFrame, k: int, first_look: int = FIRST_LOOK,
+                score_all_below: int = SCORE_ALL_BELOW) -> DataFrame:
     """(text_id, doc_id, match_score, rank): the ``k`` documents with the highest scores above 0 for each text.
 
     ``terms`` has one row per text and distinct token: (text_id, token, weight).
     ``postings`` has (token, doc_id, points) with points above 0, each pair once.
     Both are read several times, so pass written tables. ``first_look``, at least
-    ``k``, is how much of each list is scored at first; it changes the work, not
-    the result. Equal scores rank by doc_id.
+    ``k``, is how much of each list is scored at first. Where all lists of all
+    texts together have fewer than ``score_all_below`` entries, every pair is
+    scored at once, which takes fewer steps. Both change the work, not the
+    result. Equal scores rank by doc_id.
     """
+    uses, lengths = (t.groupBy("token").agg(F.count(F.lit(1)).alias(n)) for t, n in ((terms, "_uses"), (postings, "_length")))
+    entries = uses.join(lengths, "token").agg(F.sum(F.col("_uses") * F.col("_length"))).first()[0] or 0
+    if entries < score_all_below:
+        scored = terms.join(postings, "token").groupBy("text_id", "doc_id").agg(
+            F.sum(F.col("weight") * F.col("points")).alias("match_score"))
+        return rank_matches(scored, k)
     pairs = pairs_to_score(terms, postings, k, max(k, first_look))
     return rank_matches(score_pairs(pairs, terms, postings), k)

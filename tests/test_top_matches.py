@@ -26,14 +26,14 @@ def tables(spark, terms, postings):
             cut_lineage(spark.createDataFrame(postings, "token string, doc_id string, points int")))
 
 
-@pytest.mark.parametrize("first_look", [1, 20])
-def test_equals_scoring_every_pair(spark, first_look):
+@pytest.mark.parametrize("first_look, score_all_below", [(1, 0), (20, 0), (20, 10**9)])
+def test_equals_scoring_every_pair(spark, first_look, score_all_below):
     # made-up tokens from rare to very frequent, with repeated words, two-point matches and unknown tokens
     rnd = random.Random(5)
     docs = [f"D{i:03}" for i in range(150)]
     postings = [(f"t{t}", d, rnd.choice((1, 1, 2))) for t in range(40) for d in docs if rnd.random() < (t / 40) ** 3]
     terms = [(q, f"t{t}", rnd.choice((1, 1, 1, 3))) for q in range(300) for t in rnd.sample(range(42), rnd.randint(1, 8))]
-    got = {tuple(r) for r in top_matches(*tables(spark, terms, postings), 5, first_look)
+    got = {tuple(r) for r in top_matches(*tables(spark, terms, postings), 5, first_look, score_all_below)
            .select("text_id", "doc_id", "match_score", "rank").collect()}
     assert got == brute_force(terms, postings, 5)
 
@@ -47,7 +47,7 @@ def test_common_words_do_not_pair_every_text_with_every_document(spark):
     terms += [(q, f"topic{t}", 1) for q in texts for t in {q % 200, q * 3 % 200}]
     t, p = tables(spark, terms, postings)
     assert pairs_to_score(t, p, 5).count() < 30 * len(texts)
-    got = {tuple(r) for r in top_matches(t, p, 5).select("text_id", "doc_id", "match_score", "rank").collect()}
+    got = {tuple(r) for r in top_matches(t, p, 5, score_all_below=0).select("text_id", "doc_id", "match_score", "rank").collect()}
     assert got == brute_force(terms, postings, 5)
 
 
