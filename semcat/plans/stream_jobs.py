@@ -17,13 +17,17 @@ from semcat.streaming.routing_stream import read_routes, start_routing_stream
 from semcat.streaming.usage_stream import read_usage_sink, start_usage_stream
 
 
+#: Every micro-batch has fixed costs, so a stored table is read in large ones, however many files it has.
+BATCH_BYTES = 2 << 30
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A file stream over the stored table ``name`` of ``folder``, one file per micro-batch.
+    """A file stream over the stored table ``name`` of ``folder``, about ``BATCH_BYTES`` per micro-batch.
 
     The table may be one file or a folder of them; only a pattern path accepts both.
     """
     pattern = table_path(folder, f"[{name[0]}]{name[1:]}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
 def stream_daily_usage(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

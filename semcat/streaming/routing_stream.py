@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from semcat.operators import discovery, routing
+from semcat.session import cut_lineage
 
 
 def start_routing_stream(question_stream: DataFrame, documents: DataFrame, registry: DataFrame,
                          grants: DataFrame, requests: DataFrame, sink: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Route streamed questions into ``sink`` with progress in ``checkpoint``."""
-    docs = documents
+    # built once, not by every batch
+    docs = cut_lineage(documents, "search-documents")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = discovery.discover_views(batch, docs, 1)
