@@ -31,6 +31,7 @@ from semcat.operators.usage import LOG_KEEP, USAGE_COLUMNS
 
 KEY = (*VIEW_PARTS, "query_date")
 COUNTS = ("query_count", "answered_count", "unanswered_count")
+USER_SLICES = 8
 SINK_SCHEMA = ("view_catalog string, view_schema string, view_name string, user_name string, query_count long, answered_count long, "
                "unanswered_count long, batch_id long, query_date date")
 
@@ -67,6 +68,8 @@ def start_usage_stream(log_stream: DataFrame, registry: DataFrame, sink: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(views, "view_fqn").select(*KEY, "user_name", *(F.col(c).cast("long") for c in COUNTS))
+        # gathered by day, since otherwise every task writes a file for every day; slices of users spread a busy day
+        rows = rows.repartition("query_date", F.pmod(F.xxhash64("user_name"), F.lit(USER_SLICES)))
         rows.write.mode("overwrite").partitionBy("query_date").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
