@@ -34,20 +34,29 @@ WORD_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 _AUTOMATA: dict[str, object] = {}
 
 
+def kept_index(key: str, build: Callable[[], object]):
+    """What ``build`` returns, built once per Python worker and key."""
+    index = _AUTOMATA.get(key)
+    if index is None:
+        index = build()
+        if len(_AUTOMATA) > 8:
+            _AUTOMATA.clear()
+        _AUTOMATA[key] = index
+    return index
+
+
 def name_automaton(names: Sequence[str], key: str):
     """Aho-Corasick automaton over ``names`` (value = index), built once per Python worker and key."""
-    automaton = _AUTOMATA.get(key)
-    if automaton is None:
+    def build():
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
         for i, name in enumerate(names):
             automaton.add_word(name, i)
         automaton.make_automaton()
-        if len(_AUTOMATA) > 8:
-            _AUTOMATA.clear()
-        _AUTOMATA[key] = automaton
-    return automaton
+        return automaton
+
+    return kept_index(key, build)
 
 
 def _digest(names: Sequence[str]) -> str:
@@ -103,49 +112,57 @@ def _substring_matcher(names: list[str], text_col: str, keep: Sequence[str], out
     return run
 
 
-def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_schema: T.StructType,
-                      wildcard: str = "_"):
-    """Case-insensitive match where ``wildcard`` in a name matches any one character.
+def wildcard_index(names: Sequence[str], wildcard: str) -> tuple[object | None, list[int]]:
+    """An automaton that leads from a part of a text to the names that fit there, and the names without any fixed character.
 
     Each name is anchored on the wildcard-free segment that it shares with the
-    fewest other names (the longest of these); the automaton finds anchor hits
-    and the remaining characters are checked in place.
+    fewest other names (the longest of these). The names of an anchor are kept
+    by shape: where they begin, how long they are and where their wildcards
+    stand. One lookup per shape finds the names that fit, however many share the anchor.
     """
+    import ahocorasick
+
     lowered = [n.lower() for n in names]
     segments = [list(_segments(n, wildcard)) for n in lowered]
     shared = Counter(part for segs in segments for part in {s for _, s in segs})
-    anchors = [min(segs, key=lambda x: (shared[x[1]], -len(x[1])), default=(0, "")) for segs in segments]
+    anchors: dict[str, dict[tuple, dict[str, list[int]]]] = {}
+    free = []
+    for i, (name, segs) in enumerate(zip(lowered, segments)):
+        if not segs:
+            free.append(i)
+            continue
+        at, part = min(segs, key=lambda x: (shared[x[1]], -len(x[1])))
+        shape = (at + len(part), len(name), tuple(k for k, c in enumerate(name) if c == wildcard))
+        anchors.setdefault(part, {}).setdefault(shape, {}).setdefault(name, []).append(i)
+    if not anchors:
+        return None, free
+    automaton = ahocorasick.Automaton()
+    for part, shapes in anchors.items():
+        automaton.add_word(part, list(shapes.items()))
+    automaton.make_automaton()
+    return automaton, free
 
-    def fits(text: str, start: int, pattern: str) -> bool:
-        if start < 0 or start + len(pattern) > len(text):
-            return False
-        return all(p == wildcard or text[start + k] == p for k, p in enumerate(pattern))
 
-    def run(batches):
-        import ahocorasick
+def _wildcard_matcher(names: list[str], text_col: str, keep: Sequence[str], out_schema: T.StructType,
+                      wildcard: str = "_"):
+    """Case-insensitive match where ``wildcard`` in a name matches any one character."""
+    key = f"wildcard {wildcard} {_digest(names)}"
 
-        automaton = ahocorasick.Automaton()
-        by_anchor: dict[str, list[int]] = {}
-        free = []
-        for i, (off, seg) in enumerate(anchors):
-            if seg:
-                by_anchor.setdefault(seg, []).append(i)
-            else:
-                free.append(i)
-        for seg, ids in by_anchor.items():
-            automaton.add_word(seg, ids)
-        if by_anchor:
-            automaton.make_automaton()
+    def run(batches):
+        automaton, free = kept_index(key, lambda: wildcard_index(names, wildcard))
 
         def find(text: str) -> list[int]:
             text = text.lower()
-            hit = set(i for i in free if len(text) >= len(lowered[i]))
-            if by_anchor:
-                for end, ids in automaton.iter(text):
-                    for i in ids:
-                        off, seg = anchors[i]
-                        if i not in hit and fits(text, end - len(seg) + 1 - off, lowered[i]):
-                            hit.add(i)
+            hit = {i for i in free if len(text) >= len(names[i])}
+            for end, shapes in automaton.iter(text) if automaton else ():
+                for (before, length, wild), fitting in shapes:
+                    start = end + 1 - before
+                    if start < 0 or start + length > len(text):
+                        continue
+                    part = text[start:start + length]
+                    for k in wild:
+                        part = f"{part[:k]}{wildcard}{part[k + 1:]}"
+                    hit.update(fitting.get(part, ()))
             return sorted(hit)
 
         for pdf in batches:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from semcat.operators import usage
-from semcat.operators.attribution import match_full_names
+from semcat.operators.attribution import match_full_names, wildcard_index
 from semcat.plans import stream_jobs as sj
 from semcat.plans import usage_jobs as uj
 from semcat.streaming.routing_stream import read_routes, start_routing_stream
@@ -234,3 +234,10 @@ def test_ingestion_quarantines_future_and_missing_starts(spark, tmp_path):
     assert [(r.query_id, str(r.query_date)) for r in clean.collect()] == [("a", "2026-10-01")]
     late = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert {(r.query_id, r.reason) for r in late.collect()} == {("b", "FUTURE_START"), ("c", "NO_START")} and late.count() == 2
+
+
+def test_names_that_share_a_number_take_one_lookup():
+    """Same-length names with the same rare part are looked up together, however many there are."""
+    names = [f"{a}{b}{c}_77" for a in "ABCDEFGH" for b in "ABCDEFGH" for c in "ABCDEFGH"]
+    automaton, free = wildcard_index(names, "_")
+    assert not free and [len(shapes) for _, shapes in automaton.iter("from abc_77 where")] == [1]
