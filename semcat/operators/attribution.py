@@ -198,6 +198,15 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_window(df: DataFrame) -> DataFrame:
+    """Spread the rows of a time window over all cores before a Python stage.
+
+    A log is stored in order of arrival, so a window often lies in one or two of
+    its files, whose tasks would search all of its texts.
+    """
+    return df if df.isStreaming else df.repartition(3 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _name_lists(names: DataFrame, column: str, per_list: int) -> Iterator[list[str]]:
     """The distinct names in sorted lists of about ``per_list``, so that a task never holds a larger automaton."""
     distinct = names.select(column).filter(F.col(column).isNotNull() & (F.length(column) > 0)).distinct()

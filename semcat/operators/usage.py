@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from semcat.functions.clock import day, ntz
 from semcat.functions.names import VIEW_PARTS, view_fqn
-from semcat.operators.attribution import match_bare_names, match_full_names
+from semcat.operators.attribution import match_bare_names, match_full_names, spread_window
 from semcat.operators.catalog import deployed_view_names
 from semcat.session import cut_lineage
 
@@ -170,7 +170,7 @@ def usage_by_name(log: DataFrame, registry: DataFrame, start: dt.datetime, end:
     window = scan_query_log(log, start, end, end_inclusive=False)
     views = deployed_view_names(registry)
     names = views.select(F.col("view_name").alias("view_key")).distinct()
-    matched = match_bare_names(window.select(*LOG_KEEP, "query_text"), names, "query_text", LOG_KEEP)
+    matched = match_bare_names(spread_window(window.select(*LOG_KEEP, "query_text")), names, "query_text", LOG_KEEP)
     matched = matched.dropDuplicates(["query_id", "view_key"])
     per_view = matched.join(views.withColumnRenamed("view_name", "view_key"), "view_key") \
         .withColumnRenamed("view_key", "view_name")

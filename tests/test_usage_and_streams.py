@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from semcat.operators import usage
-from semcat.operators.attribution import match_full_names, wildcard_index
+from semcat.operators.attribution import match_full_names, spread_window, wildcard_index
 from semcat.plans import stream_jobs as sj
 from semcat.plans import usage_jobs as uj
 from semcat.streaming.routing_stream import read_routes, start_routing_stream
@@ -236,6 +236,19 @@ def test_ingestion_quarantines_future_and_missing_starts(spark, tmp_path):
     assert {(r.query_id, r.reason) for r in late.collect()} == {("b", "FUTURE_START"), ("c", "NO_START")} and late.count() == 2
 
 
+def test_window_in_one_file_is_searched_by_all_cores(spark, tmp_path):
+    """A log in order of arrival holds its last days in its last file."""
+    day, path = dt.datetime(2026, 9, 1), str(tmp_path / "log")
+    for i in range(8):
+        rows = [(f"{i}-{k}", str(day + dt.timedelta(days=7 * i)), f"u{k}", "select * from a.b.v_1", "SUCCESS") for k in range(400)]
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(path)
+    window = usage.scan_query_log(spark.read.parquet(path), day + dt.timedelta(days=49))
+    sizes = spread_window(window).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 400 and max(sizes) <= 100
+    plan = usage.usage_by_name(spark.read.parquet(path), _registry(spark), day, day + dt.timedelta(days=60))._jdf.queryExecution()
+    assert "MapInPandas" in (text := plan.optimizedPlan().toString()) and "Repartition" in text[text.index("MapInPandas"):]
+
+
 def test_names_that_share_a_number_take_one_lookup():
     """Same-length names with the same rare part are looked up together, however many there are."""
     names = [f"{a}{b}{c}_77" for a in "ABCDEFGH" for b in "ABCDEFGH" for c in "ABCDEFGH"]
