@@ -19,6 +19,7 @@ rating columns that the refresh leaves NULL.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,11 +246,17 @@ def usage_with_ratings(usage: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def approx_daily_unique_users(log: DataFrame, registry: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact query counts and HyperLogLog++ distinct users per view and day over the whole log."""
+    """Exact query counts and HyperLogLog distinct users per view and day over the whole log.
+
+    Most views have few users a day. Their sketches hold just these users; only
+    those of busy views grow to the full size that ``rsd``, the relative standard error, needs.
+    """
     linked = attribute_queries(log, registry)
+    # the error of merged sketches is 1.04 by the root of their size, a power of two
+    precision = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     counts = linked.groupBy("view_fqn", F.to_date("start_time").alias("query_date")).agg(
         F.count(F.lit(1)).alias("query_count"),
-        F.approx_count_distinct("user_name", rsd).alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", precision)).alias("approx_users"))
     views = deployed_view_names(registry)
     return counts.join(views, "view_fqn").select(*VIEW_PARTS, "query_date", "query_count", "approx_users")
 

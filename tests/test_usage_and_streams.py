@@ -254,3 +254,11 @@ def test_names_that_share_a_number_take_one_lookup():
     names = [f"{a}{b}{c}_77" for a in "ABCDEFGH" for b in "ABCDEFGH" for c in "ABCDEFGH"]
     automaton, free = wildcard_index(names, "_")
     assert not free and [len(shapes) for _, shapes in automaton.iter("from abc_77 where")] == [1]
+
+
+def test_approximate_users_keep_only_the_users_seen(spark):
+    """A view with three users a day has a sketch of three, not of full size."""
+    log = _log(spark, [(f"q{i}", "2026-10-30 10:00:00", u, "from a.b.v_1", "SUCCESS") for i, u in enumerate(["a", "b", "c", "a", None])])
+    found = usage.approx_daily_unique_users(log, _registry(spark))
+    assert {(r.view_name, r.query_count, r.approx_users) for r in found.collect()} == {("V_1", 5, 3)}
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
