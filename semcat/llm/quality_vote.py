@@ -23,7 +23,7 @@ LATENT = 48
 NEIGHBOURS = 15
 SAMPLE_PER_CLASS = 2_000
 BLOCK_ROWS = 1024
-PAIR_FEATURE = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int64)
+PAIR_FEATURE = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int32)
 
 
 def pair_counts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -31,8 +31,8 @@ def pair_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     for first in range(0, len(texts), BLOCK_ROWS):
         for flat, starts in text_blocks(texts.slice(first, BLOCK_ROWS)):
             n = len(starts) - 1
-            of = np.repeat(np.arange(n) * FEATURES, np.diff(starts))
-            pairs = PAIR_FEATURE[(flat[:-1].astype(np.int64) << 8) | flat[1:]]
+            of = np.repeat(np.arange(n, dtype=np.int32) * np.int32(FEATURES), np.diff(starts))
+            pairs = PAIR_FEATURE[(flat[:-1].astype(np.uint16) << 8) | flat[1:]]
             inside = of[:-1] == of[1:]
             yield np.bincount((of[:-1] + pairs)[inside], minlength=n * FEATURES).reshape(n, FEATURES)
 

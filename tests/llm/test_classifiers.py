@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from semcat.llm import quality_vote
 from semcat.llm.quality_rules import binomial_tail, judge_quality, text_counts
 from semcat.llm.quality_vote import score_quality
 from semcat.llm.toxicity import score_toxicity
@@ -87,3 +89,17 @@ def test_rules_reject_junk_and_few_good_documents(spark, documents, odd_texts):
     assert not any(r.kept for r in rows if r.doc_id % 40 == 0 and r.doc_id < 8000)
     assert sum(not r.kept for r in rows if r.doc_id % 40 and r.doc_id < 8000) <= 0.02 * 7800
     assert judge_quality(documents([]), labels).count() == 0
+
+
+def test_pair_counts_take_little_memory():
+    """Temporary arrays are a small multiple of a block, however long the texts are together."""
+    import tracemalloc
+
+    texts = pa.array([f"{i} some words of a text " * 400 for i in range(1024)])
+    tracemalloc.start()
+    try:
+        pairs = sum(int(counts.sum()) for counts in quality_vote.pair_counts(texts))
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+    assert pairs == sum(len(t) - 1 for t in texts.to_pylist())
