@@ -17,6 +17,7 @@ from semcat.session import cut_lineage
 
 
 SOME_ROWS = 5_000
+CELLS_PER_TASK = 2_000_000
 
 
 def _joinable(df: DataFrame) -> list[tuple[str, str]]:
@@ -102,6 +103,39 @@ def _unique_sets(df: DataFrame, sets: list[tuple[str, ...]], one_in: int = 1) ->
     return [s for i, s in enumerate(sets) if i not in {r.set for r in again}]
 
 
+def _bits(field: T.StructField) -> Column:
+    """64 bits that tell values apart: whole numbers as they are, others by a hash, which is one to one up to eight bytes."""
+    c = F.col(f"`{field.name}`")
+    return c.cast("long") if isinstance(field.dataType, T.IntegralType) else F.xxhash64(F.lit(1), c)
+
+
+def _repeated_sets(df: DataFrame, sets: list[tuple[str, ...]], n_rows: int) -> DataFrame:
+    """(set): the numbers of those ``sets`` on which some rows agree; all sets begin with the same column.
+
+    Rows that agree on a set agree on its first column. So the rows are dealt out
+    once by that column and compared where they lie, instead of sending every row
+    once for every set. A task compares about ``CELLS_PER_TASK`` rows and sets.
+    """
+    lead, names = sets[0][0], sorted({c for s in sets for c in s})
+    fields = {f.name: f for f in df.schema.fields}
+    rows = df.select(F.xxhash64(F.col(f"`{lead}`")).alias("lead"), F.array(*(_bits(fields[c]) for c in names)).alias("bits"))
+    rows = rows.repartition(n_rows * len(sets) // CELLS_PER_TASK + 1, "lead")
+    listed = F.array(*(F.struct(F.lit(i).alias("set"), *(F.get("bits", F.lit(names.index(c))).alias(f"b{k}") for k, c in enumerate(s)))
+                       for i, s in enumerate(sets)))
+    return (rows.select("lead", F.explode(listed).alias("c")).groupBy("lead", "c.set", *(f"c.b{k}" for k in range(len(sets[0]))))
+            .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("set"))
+
+
+def _keys_among(df: DataFrame, sets: list[tuple[str, ...]], n_rows: int) -> list[tuple[str, ...]]:
+    """Those column sets of one size on which no two of all rows agree."""
+    left = []
+    for lead in dict.fromkeys(s[0] for s in sets):
+        led = [s for s in sets if s[0] == lead]
+        again = {r.set for r in _repeated_sets(df, led, n_rows).distinct().collect()}
+        left += [s for i, s in enumerate(led) if i not in again]
+    return left
+
+
 def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
     """Every minimal set of at most ``max_columns`` columns without nulls that tells all rows apart.
 
@@ -130,8 +164,9 @@ def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
         lead = lambda s: tuple(fields[i].name for i in sorted(s, key=lambda i: -seen[f"d{i}"]))
         by_name = {lead(s): s for s in sets}
         left = list(by_name)
-        for rows, one_in in ((some, 1), (df, 64), (df, 1)) if seen["rows"] > 8 * SOME_ROWS else ((df, 1),):
+        for rows, one_in in ((some, 1), (df, 64)) if seen["rows"] > 8 * SOME_ROWS else ():
             left = _unique_sets(rows, left, one_in) if left else []
+        left = _keys_among(df, left, seen["rows"])
         keys += [by_name[s] for s in left]
     return [tuple(fields[i].name for i in k) for k in keys]
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
-from semcat.operators.table_profile import discover_joins, discover_table_keys
+from semcat.operators.table_profile import _repeated_sets, discover_joins, discover_table_keys
 from semcat.plans import model_jobs
 
 
@@ -56,3 +56,10 @@ def test_keys_of_odd_tables(spark):
     assert {tuple(r.key_columns) for r in discover_table_keys({"w": wide}).collect()} == {("c",), ("a", "b")}
     joins = {(r.from_column, r.to_column): (r.shared_values, r.to_unique) for r in discover_joins({"One": table}).collect()}
     assert joins == {("i", "n"): (3, False), ("n", "i"): (3, True)}
+
+
+def test_sets_with_the_same_first_column_share_one_exchange(spark):
+    rows = spark.range(1_000).selectExpr("id div 2 a", "id % 2 b", "cast(id % 4 as string) c", "1 d")
+    repeated = _repeated_sets(rows, [("a", "b"), ("a", "c"), ("a", "d")], 2_000_000)
+    assert {r.set for r in repeated.collect()} == {2}
+    assert repeated._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
