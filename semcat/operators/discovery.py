@@ -35,7 +35,7 @@ from semcat.functions.names import VIEW_PARTS, view_fqn
 from semcat.operators.attribution import name_automaton, spread_for_python
 from semcat.operators.domains import chosen_domain_rows
 from semcat.operators.top_matches import top_matches
-from semcat.session import cut_lineage
+from semcat.session import broadcast_if_small, cut_lineage
 
 GRAM = 3
 MAX_BROADCAST_TOKENS = 200_000
@@ -164,7 +164,8 @@ def rank_texts_once(questions: DataFrame, rank: Callable[[DataFrame], DataFrame]
     asked = questions.filter(F.col("intent_text").isNotNull()).select(
         "question_id", "intent_text", F.sha2("intent_text", 256).alias("_text"))
     texts = asked.groupBy(F.col("_text").alias("question_id")).agg(F.first("intent_text").alias("intent_text"))
-    ranked = rank(texts).withColumnRenamed("question_id", "_text")
+    # the ranks of the texts are the small side, however small the stored questions look
+    ranked = broadcast_if_small(cut_lineage(rank(texts).withColumnRenamed("question_id", "_text"), "ranked-texts"))
     found = asked.select("question_id", "_text").distinct().join(ranked, "_text")
     return found.select("question_id", *(c for c in ranked.columns if c != "_text"))
 
@@ -210,7 +211,9 @@ def _rank_fields(questions: DataFrame, registry: DataFrame, columns: DataFrame,
     col_rows = columns.select(view_fqn().alias("view_fqn"),
                               F.lower(F.concat(F.coalesce("column_name", F.lit("")), F.lit(" "),
                                                F.coalesce("ai_description", F.lit("")))).alias("t"))
-    col_docs = (col_rows.join(heads.select("view_fqn"), "view_fqn")
+    # the texts compress well: judged by their stored size, all would be broadcast or gathered in one task
+    tasks = int(columns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    col_docs = (col_rows.repartition(tasks, "view_fqn").join(heads.select("view_fqn").hint("merge"), "view_fqn")
                 .groupBy("view_fqn").agg(F.array_join(F.collect_set("t"), "\n").alias("text"))
                 .select(F.concat(F.col("view_fqn"), F.lit("|k")).alias("doc_id"), "text"))
     docs = cut_lineage(comment.unionByName(col_docs))

@@ -51,6 +51,16 @@ def test_common_words_do_not_pair_every_text_with_every_document(spark):
     assert got == brute_force(terms, postings, 5)
 
 
+def test_texts_of_one_common_word_read_only_the_start_of_its_list(spark):
+    # made-up: the few documents worth two points come late by name
+    postings = [("revenue", f"D{d:04}", 2 if d > 900 else 1) for d in range(1_000)]
+    terms = [(q, "revenue", 1 + q % 3) for q in range(500)]
+    t, p = tables(spark, terms, postings)
+    assert pairs_to_score(t, p, 5).count() <= 5 * len(terms)
+    got = {tuple(r) for r in top_matches(t, p, 5, score_all_below=0).select("text_id", "doc_id", "match_score", "rank").collect()}
+    assert got == brute_force(terms, postings, 5)
+
+
 def test_no_matches_give_no_rows(spark):
     t, p = tables(spark, [(1, "a", 1)], [])
     assert top_matches(t, p, 5).count() == 0
