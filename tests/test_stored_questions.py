@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from semcat.functions.clock import day
 from semcat.operators import semantic as sq
-from semcat.operators.stored_questions import run_stored_questions
+from semcat.operators.stored_questions import run_stored_questions, shared_sets
 from semcat.plans.orders_model import trade_view
 
 QUESTIONS = ("stored_question_id long, dimensions array<string>, metrics array<string>, period_column string, period_from date, period_to date")
@@ -71,3 +71,13 @@ def test_scans_do_not_grow_with_the_questions(spark, sf0001):
     plans = [run_stored_questions(view, spark.createDataFrame(rows[:n], QUESTIONS))._jdf.queryExecution().optimizedPlan().toString() for n in (1, 40)]
     scans = [plan.count("l_tax#") and sum("Relation" in line and "l_orderkey" in line for line in plan.splitlines()) for plan in plans]
     assert scans == [1, 1]
+
+
+def test_questions_share_sums_of_few_groups():
+    few = {"segment": 5, "status": 3, "priority": 5, "nation": 25, "month": 80, "ordered": 30}
+    pairs = {frozenset(p) for p in (*((a, b) for a in few for b in few), ("customer",), ("customer", "nation"))}
+    sets = shared_sets(pairs, few | {"customer": 1_000_000}, 100_000)
+    assert all(any(p <= s for s in sets) for p in pairs)
+    # a dimension of many values is summed alone, so that the others are not repeated for each of its values
+    assert [s for s in sets if "customer" in s] == [{"customer", "nation"}, {"customer"}]
+    assert len(sets) <= 6 < len(pairs)
